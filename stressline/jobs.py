@@ -172,3 +172,181 @@ def stress_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parent_geo_stress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.parent_geo_stress(overall_stress_index(spark, tables_dir), _t(spark, tables_dir).geo_units)
+
+
+# --------------------------------------------------------------------------- stand-in regional index
+
+
+def _standin_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.plans import standin as S
+
+    t = _t(spark, tables_dir)
+    panel = S.standin_panel(t.lineitem, t.orders, t.customer, t.supplier, t.nation, t.region)
+    return S.standin_stress_frame(panel)
+
+
+def standin_region_stress_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.plans import standin as S
+
+    return S.standin_region_stress_index(_standin_frame(spark, tables_dir))
+
+
+def standin_region_lead_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.plans import standin as S
+
+    return S.standin_region_lead_lag(_standin_frame(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- releases and revisions
+
+
+def _current(table: str):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        from stressline.plans import revisions as R
+
+        return R.current_table(table, getattr(_t(spark, tables_dir), table))
+
+    job.__name__ = f"{table}_current"
+    job.__doc__ = f"Current version of every observation of {table}."
+    return job
+
+
+price_index_upsert = _current("price_index_obs")
+labour_force_upsert = _current("labour_force_obs")
+gdp_industry_upsert = _current("gdp_industry_obs")
+sdmx_upsert = _current("sdmx_obs")
+market_daily_upsert = _current("market_daily_obs")
+
+
+def cpi_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.plans import revisions as R
+
+    return R.cpi_revision_history(_t(spark, tables_dir).price_index_obs)
+
+
+def cpi_inflation_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2015-01-01 00:00:00") -> DataFrame:
+    return I.cpi_inflation_yoy(_t(spark, tables_dir).price_index_obs, as_of=as_of)
+
+
+def release_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.plans import revisions as R
+
+    t = _t(spark, tables_dir)
+    return R.release_composition({n: getattr(t, n) for n in R.STATISTICAL_TABLES})
+
+
+# --------------------------------------------------------------------------- diagnostics
+
+
+def _observation_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    from stressline.sources.tables import OBSERVATION_TABLES
+
+    t = _t(spark, tables_dir)
+    return {n: getattr(t, n) for n in OBSERVATION_TABLES}
+
+
+def dimension_label_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.plans import diagnostics as D
+
+    return D.dimension_label_profile(_observation_tables(spark, tables_dir))
+
+
+def dimension_cardinality_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.plans import diagnostics as D
+
+    return D.dimension_cardinality_approx(_observation_tables(spark, tables_dir))
+
+
+def unmatched_geo_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.plans import diagnostics as D
+
+    return D.unmatched_geo_labels(_observation_tables(spark, tables_dir), _t(spark, tables_dir).geo_units)
+
+
+def observation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.plans import diagnostics as D
+
+    return D.observation_quarantine(_observation_tables(spark, tables_dir))
+
+
+def duplicate_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.plans import diagnostics as D
+
+    t = _t(spark, tables_dir)
+    return D.duplicate_periods(t.price_index_obs, t.labour_force_obs, t.gdp_industry_obs, t.sdmx_obs)
+
+
+def missing_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.plans import diagnostics as D
+
+    return D.missing_indicators(_t(spark, tables_dir).geo_units, indicator_series(spark, tables_dir))
+
+
+def indicator_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.plans import diagnostics as D
+
+    return D.indicator_coverage(indicator_series(spark, tables_dir))
+
+
+def confidence_filter_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.plans import diagnostics as D
+
+    return D.confidence_filter_funnel(_t(spark, tables_dir).sdmx_obs)
+
+
+# --------------------------------------------------------------------------- landed payloads
+
+
+def payload_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.sources import payloads as P
+
+    return P.payload_kinds(_t(spark, tables_dir).landed_payloads)
+
+
+def envelope_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.sources import payloads as P
+
+    return P.envelope_links(_t(spark, tables_dir).landed_payloads)
+
+
+def chosen_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.sources import payloads as P
+
+    return P.chosen_attempts(_t(spark, tables_dir).landed_payloads)
+
+
+def zip_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.sources import payloads as P
+
+    return P.zip_members(_t(spark, tables_dir).landed_payloads)
+
+
+def zip_csv_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.sources import payloads as P
+
+    return P.zip_csv_cells(_t(spark, tables_dir).landed_payloads)
+
+
+def sectioned_csv_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.sources import payloads as P
+
+    return P.sectioned_csv_cells(_t(spark, tables_dir).landed_payloads)
+
+
+def positional_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.sources import payloads as P
+
+    return P.positional_csv_rows(_t(spark, tables_dir).landed_payloads)
+
+
+def csv_column_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.sources import payloads as P
+
+    return P.csv_column_conform(_t(spark, tables_dir).landed_payloads)
+
+
+def ingest_landed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.sources import payloads as P
+
+    report, _ = P.ingest_landed_payloads(_t(spark, tables_dir).landed_payloads)
+    return report
