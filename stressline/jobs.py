@@ -350,3 +350,46 @@ def ingest_landed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     report, _ = P.ingest_landed_payloads(_t(spark, tables_dir).landed_payloads)
     return report
+
+
+# --------------------------------------------------------------------------- runs and streams
+
+
+def _state_for(spark: SparkSession, name: str, tables_dir: str) -> str:
+    import hashlib
+    import os
+
+    from stressline.streaming.store import state_root
+
+    return os.path.join(state_root(spark, name), hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12])
+
+
+def stress_index_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The monthly run; outputs go to ``out_dir`` (default: under the session's checkpoint folder)."""
+    from stressline.plans import runs
+
+    return runs.stress_index_run(spark, tables_dir, out_dir or _state_for(spark, "stress_index_run", tables_dir))
+
+
+def stress_index_refresh(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    from stressline.plans import runs
+
+    return runs.stress_index_refresh(spark, tables_dir, state_dir or _state_for(spark, "stress_index_refresh", tables_dir))
+
+
+def stream_price_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.streaming import jobs as S
+
+    return S.stream_price_upsert(spark, tables_dir)
+
+
+def stream_market_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.streaming import jobs as S
+
+    return S.stream_market_monthly(spark, tables_dir)
+
+
+def stream_payload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.streaming import jobs as S
+
+    return S.stream_payload_ingest(spark, tables_dir)
