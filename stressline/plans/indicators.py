@@ -52,6 +52,9 @@ POLICY_DAILY = "V39079"
 YIELD_10Y = "BD.CDN.10YR.DQ.YLD"
 YIELD_2Y = "BD.CDN.2YR.DQ.YLD"
 VOLATILITY = "VIXCLS"
+# Every series the market indicators read. They all deduplicate this same selection, so one
+# plan computes the current rows once and Spark reuses that exchange for all three.
+INDICATOR_MARKET_SERIES = (POLICY_MONTH_END, POLICY_DAILY, YIELD_10Y, YIELD_2Y, VOLATILITY)
 
 # Headline unemployment label rules: (column, preferred labels in order, fallback pattern).
 UNEMPLOYMENT_LABEL_RULES = (
@@ -266,7 +269,7 @@ def market_current(market_obs: DataFrame, series=None) -> DataFrame:
 
 def policy_rate_monthly(market_obs: DataFrame) -> DataFrame:
     """Each market's month-end policy rate, preferring the month-end series over the daily one."""
-    cur = market_current(market_obs, [POLICY_MONTH_END, POLICY_DAILY])
+    cur = market_current(market_obs, INDICATOR_MARKET_SERIES).where(F.col("series_id").isin(POLICY_MONTH_END, POLICY_DAILY))
     source = cur.groupBy("market").agg(
         F.when(F.max(F.col("series_id") == POLICY_MONTH_END), F.lit(POLICY_MONTH_END))
         .otherwise(F.lit(POLICY_DAILY))
@@ -279,7 +282,9 @@ def policy_rate_monthly(market_obs: DataFrame) -> DataFrame:
 
 def yield_slope_monthly(market_obs: DataFrame) -> DataFrame:
     """10-year minus 2-year benchmark yield on each month's latest day that has both."""
-    cur = market_current(market_obs, [YIELD_10Y, YIELD_2Y]).where(F.col("number").isNotNull())
+    cur = market_current(market_obs, INDICATOR_MARKET_SERIES).where(
+        F.col("series_id").isin(YIELD_10Y, YIELD_2Y) & F.col("number").isNotNull()
+    )
     days = cur.groupBy("market", "day").agg(
         F.max(F.when(F.col("series_id") == YIELD_10Y, F.col("number"))).alias("y10"),
         F.max(F.when(F.col("series_id") == YIELD_2Y, F.col("number"))).alias("y2"),
@@ -296,7 +301,9 @@ def volatility_monthly(market_obs: DataFrame, how: str = "avg") -> DataFrame:
     (``eom``). Empty months inside a market's span stay as rows with NULL."""
     if how not in VOLATILITY_METHODS:
         raise ValueError(f"unknown method {how!r}; expected one of {VOLATILITY_METHODS}")
-    cur = market_current(market_obs, [VOLATILITY]).where(F.col("number").isNotNull())
+    cur = market_current(market_obs, INDICATOR_MARKET_SERIES).where(
+        (F.col("series_id") == VOLATILITY) & F.col("number").isNotNull()
+    )
     if how == "avg":
         monthly = monthly_mean(cur, ["market"], "day", "number")
     else:
