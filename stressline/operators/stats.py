@@ -1,8 +1,8 @@
 """Statistics over entity histories: moments, z-scores, Pearson correlation, lead-lag
 profiles and stacked component edges.
 
-Moments are whole-history aggregates over an unordered per-entity window, so one exchange on
-the entity keys serves every column. Division uses ``try_divide`` so a flat series gives
+Moments are whole-history aggregates over a per-entity window (one frame spanning the
+entity's rows in date order), so one exchange on the entity keys serves every column. Division uses ``try_divide`` so a flat series gives
 NULL rather than an error or an infinity.
 """
 
@@ -18,12 +18,16 @@ def _entity_window(keys: Sequence[str]):
     return Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
 
 
-def zscore(df: DataFrame, keys: Sequence[str], columns: Sequence[str], prefix: str = "z_") -> DataFrame:
+def zscore(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], prefix: str = "z_", order: str = "date"
+) -> DataFrame:
     """``(x - mean) / population sd`` per entity over its whole history.
 
-    NULL where ``x`` is NULL or the entity's column is flat (sd exactly 0).
+    NULL where ``x`` is NULL or the entity's column is flat (sd exactly 0). The moments are
+    summed over the entity's rows in ``order``, so the result is the same to the last bit
+    however the input is ordered or partitioned.
     """
-    w = _entity_window(keys)
+    w = _entity_window(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     out = df
     for c in columns:
         sd = F.stddev_pop(c).over(w)

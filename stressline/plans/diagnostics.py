@@ -86,10 +86,13 @@ def dimension_label_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts).select("table_name", "column_name", "label", "rows", "places")
 
 
-def dimension_cardinality_approx(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Non-NULL count and HyperLogLog distinct estimate of each dimension and identifier column.
+def dimension_cardinality_approx(tables: Mapping[str, DataFrame], rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+    """Non-NULL count and distinct estimate of each dimension and identifier column.
 
-    Each table is scanned once; the sketches are fixed-size, so memory does not grow with the data.
+    A first pass per table computes fixed-size HyperLogLog sketches, so memory does not grow
+    with the data. Sketches are not exact for small sets, so columns estimated below
+    ``exact_below`` get an exact distinct count in a second pass over those columns only;
+    their few distinct values aggregate map-side into a handful of rows.
     """
     parts = []
     for name in ("price_index_obs", "labour_force_obs", "gdp_industry_obs", "sdmx_obs", "market_daily_obs"):
@@ -105,10 +108,25 @@ def dimension_cardinality_approx(tables: Mapping[str, DataFrame], rsd: float = 0
                 for i, c in enumerate(cols)
             ]
         )
-        parts.append(
-            wide.select(F.inline(F.array(*[F.col(f"_c{i}") for i in range(len(cols))]))).withColumn("table_name", F.lit(name))
+        sketch = wide.select(F.inline(F.array(*[F.col(f"_c{i}") for i in range(len(cols))]))).withColumn(
+            "table_name", F.lit(name)
         )
-    return _union(parts).select("table_name", "column_name", "rows", "approx_distinct")
+        # One row per column of this table: a short list, used to pick the second pass.
+        small = [r["column_name"] for r in sketch.where(F.col("approx_distinct") < exact_below).select("column_name").collect()]
+        if small:
+            exact = (
+                df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in small])).alias("_e"))
+                .select("_e.column_name", "_e.v")
+                .where(F.col("v").isNotNull())
+                .groupBy("column_name")
+                .agg(F.count_distinct("v").alias("_exact"))
+            )
+            sketch = sketch.join(exact, "column_name", "left").withColumn(
+                "approx_distinct",
+                F.when(F.col("column_name").isin(small), F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("approx_distinct")),
+            ).drop("_exact")
+        parts.append(sketch)
+    return _union(parts).select("table_name", "column_name", "rows", F.col("approx_distinct").cast("long").alias("approx_distinct"))
 
 
 def unmatched_geo_labels(tables: Mapping[str, DataFrame], geo_units: DataFrame) -> DataFrame:
