@@ -255,14 +255,25 @@ def index_row_counts(frame: DataFrame) -> DataFrame:
     )
 
 
-def stress_rank_by_month(overall: DataFrame, top: int = 10) -> DataFrame:
-    """Each month's most stressed geographies; ties at the boundary are all kept."""
+def stress_rank_by_month(overall: DataFrame, top: int = 10, buckets: int = 64) -> DataFrame:
+    """Each month's most stressed geographies; ties at the boundary are all kept.
+
+    rank = 1 + the number of geographies with a strictly greater index that month. Ranking runs
+    in two phases so no task holds a whole month: geographies are hashed into ``buckets`` per
+    month and ranked there; only bucket ranks within ``top`` survive, and those are ranked per
+    month. A geography with fewer than ``top`` greater values in its month has fewer in its
+    bucket too, and everything greater than it also survives, so the final ranks are exact.
+    """
     from pyspark.sql import Window
 
-    w = Window.partitionBy("date").orderBy(F.col("overall_stress_index").desc())
+    rows = overall.select("date", "geo_id", "overall_stress_index").withColumn(
+        "_b", F.pmod(F.xxhash64("geo_id"), F.lit(buckets))
+    )
+    local = Window.partitionBy("date", "_b").orderBy(F.col("overall_stress_index").desc())
+    candidates = rows.withColumn("_r", F.rank().over(local)).where(F.col("_r") <= top)
+    month = Window.partitionBy("date").orderBy(F.col("overall_stress_index").desc())
     return (
-        overall.select("date", "geo_id", "overall_stress_index")
-        .withColumn("rank", F.rank().over(w).cast("int"))
+        candidates.withColumn("rank", F.rank().over(month).cast("int"))
         .where(F.col("rank") <= top)
         .select("date", "geo_id", "rank", "overall_stress_index")
     )

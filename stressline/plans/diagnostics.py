@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stressline.functions import is_monthly_period, parse_day, parse_number
@@ -177,8 +177,16 @@ def observation_quarantine(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.col(published).cast("timestamp").alias("published"),
         )
         rules = df.select(base.alias("_r"), F.explode(reasons).alias("reason")).select("_r.*", "reason")
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
-        repeats = copies.select(base.alias("_r"), F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_k")).select(
+        # Copies of a row are counted per input partition first, so even a row repeated across
+        # a third of the table is expanded back into rows by many tasks, each at most one
+        # partition's worth. The copy kept as the original is one in the lowest partition.
+        part = F.spark_partition_id()
+        per_part = df.groupBy(*df.columns, part.alias("_p")).agg(F.count(F.lit(1)).alias("_copies"))
+        first_part = F.min("_p").over(Window.partitionBy(*df.columns))
+        extra = per_part.withColumn("_extra", F.col("_copies") - (F.col("_p") == first_part).cast("long")).where(
+            F.col("_extra") > 0
+        )
+        repeats = extra.select(base.alias("_r"), F.explode(F.sequence(F.lit(1), F.col("_extra"))).alias("_k")).select(
             "_r.*", F.lit("repeat").alias("reason")
         )
         parts += [rules, repeats]
