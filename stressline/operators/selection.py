@@ -152,3 +152,31 @@ def missing_series(expected: DataFrame, found: DataFrame, keys: Sequence[str]) -
 def duplicate_periods(df: DataFrame, keys: Sequence[str], date: str = "date") -> DataFrame:
     """Periods that occur more than once per entity, with their count ``n``."""
     return df.groupBy(*keys, date).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+
+
+def filter_since(df: DataFrame, start: str, date: str = "date") -> DataFrame:
+    """Rows on or after ``start`` (inclusive); a plain predicate, so it reaches the scan."""
+    return df.where(F.col(date) >= F.lit(start).cast("date"))
+
+
+def first_nonempty_tier(df: DataFrame, keys: Sequence[str], tiers: Sequence[Column], tier_name: str = "tier") -> DataFrame:
+    """Per entity, the rows of the first tier (in priority order) that has any row.
+
+    Tiers may overlap: a row is tagged with every tier it meets, the entity's best tier is an
+    aggregate joined back, and rows of that tier are kept, tagged with its 1-based number.
+    """
+    flags = df.withColumns({f"_t{i}": F.coalesce(t, F.lit(False)) for i, t in enumerate(tiers)})
+    first = None
+    for i in range(len(tiers)):
+        first = F.when(F.col(f"_t{i}"), F.lit(i + 1)) if first is None else first.when(F.col(f"_t{i}"), F.lit(i + 1))
+    best = flags.where(first.isNotNull()).groupBy(*keys).agg(F.min(first).alias("_best"))
+    chosen = None
+    for i in range(len(tiers)):
+        cond = (F.col("_best") == i + 1) & F.col(f"_t{i}")
+        chosen = cond if chosen is None else chosen | cond
+    return (
+        flags.join(best, list(keys))
+        .where(chosen)
+        .withColumn(tier_name, F.col("_best").cast("int"))
+        .drop("_best", *[f"_t{i}" for i in range(len(tiers))])
+    )

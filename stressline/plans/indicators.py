@@ -17,6 +17,7 @@ from stressline.operators.selection import (
     MissingColumnError,
     carries_labels,
     find_column_by_content,
+    first_nonempty_tier,
     labels_wide,
     latest_variant,
     pick_labels,
@@ -162,12 +163,7 @@ def _unemployment_tiers(labour_obs: DataFrame) -> DataFrame:
 def unemployment_feed_rows(labour_obs: DataFrame) -> DataFrame:
     """Rows of each geo's used tier, before a repeated month is collapsed."""
     tiers = _unemployment_tiers(labour_obs)
-    used = tiers.groupBy("geo").agg(F.max("t1").alias("has_t1"))
-    return (
-        tiers.join(used, "geo")
-        .where(F.when(F.col("has_t1"), F.col("t1")).otherwise(F.col("t2")))
-        .select("geo", "date", "number", F.when(F.col("has_t1"), 1).otherwise(2).alias("tier"))
-    )
+    return first_nonempty_tier(tiers, ["geo"], [F.col("t1"), F.col("t2")]).select("geo", "date", "number", "tier")
 
 
 def unemployment_rate_sa(labour_obs: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stressline.operators.timeseries import series_order
 from stressline.plans import composite as C
 from stressline.plans import indicators as I
+from stressline.sources.files import write_csv
 from stressline.sources.tables import LandedTables
 from stressline.streaming.store import PARTITION, merge_partitions, read_live, state_root
 
@@ -32,14 +33,6 @@ SERIES_ENTITY = {
 }
 
 
-def write_csv(df: DataFrame, path: str, order_by: list, single_file: bool = False) -> None:
-    """Overwrites ``path`` with a CSV table with a header, rows in ``order_by`` order."""
-    out = df.orderBy(*order_by)
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
-
-
 def stress_index_run(spark: SparkSession, tables_dir: str, out_dir: str, strict: bool = False) -> DataFrame:
     """Runs the seven indicators, the panel and the long export, writing each under ``out_dir``.
 
