@@ -86,11 +86,13 @@ def dimension_label_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts).select("table_name", "column_name", "label", "rows", "places")
 
 
-def dimension_cardinality_approx(tables: Mapping[str, DataFrame], rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def dimension_cardinality_approx(tables: Mapping[str, DataFrame], lg_config_k: int = 14, exact_below: int = 200) -> DataFrame:
     """Non-NULL count and distinct estimate of each dimension and identifier column.
 
-    A first pass per table computes fixed-size HyperLogLog sketches, so memory does not grow
-    with the data. Sketches are not exact for small sets, so columns estimated below
+    A first pass per table computes fixed-size HyperLogLog sketches (``2**lg_config_k``
+    buckets, relative error about ``1.04 / 2**(lg_config_k / 2)``, 0.8% at the default), so
+    memory does not grow with the data and partial sketches merge across tasks. Sketches are
+    not guaranteed exact for small sets, so columns estimated below
     ``exact_below`` get an exact distinct count in a second pass over those columns only;
     their few distinct values aggregate map-side into a handful of rows.
     """
@@ -103,7 +105,7 @@ def dimension_cardinality_approx(tables: Mapping[str, DataFrame], rsd: float = 0
                 F.struct(
                     F.lit(c).alias("column_name"),
                     F.count(c).alias("rows"),
-                    F.approx_count_distinct(c, rsd).alias("approx_distinct"),
+                    F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).alias("approx_distinct"),
                 ).alias(f"_c{i}")
                 for i, c in enumerate(cols)
             ]
