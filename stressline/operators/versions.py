@@ -62,7 +62,7 @@ def current_versions(
     if with_versions:
         aggs.append(F.count(F.lit(1)).alias("versions"))
     if with_corrected:
-        aggs.append((F.min(value) < F.max(value)).alias("corrected"))
+        aggs.append(F.coalesce(F.min(value) < F.max(value), F.lit(False)).alias("corrected"))
     out = keyed.groupBy(*group_cols).agg(*aggs)
     extra = [c for c in ("versions", "corrected") if c in out.columns]
     return out.select(
