@@ -10,5 +10,5 @@ WITH r AS (
 SELECT s.vector, s.ref_date, s.versions, s.first_released_at, s.last_released_at, f.number AS first_number, l.number AS last_number,
   l.number - f.number AS revision
 FROM s
-JOIN r f ON f.vector = s.vector AND f.ref_date = s.ref_date AND f.released_at = s.first_released_at
-JOIN r l ON l.vector = s.vector AND l.ref_date = s.ref_date AND l.released_at = s.last_released_at
+JOIN r f ON f.vector IS NOT DISTINCT FROM s.vector AND f.ref_date IS NOT DISTINCT FROM s.ref_date AND f.released_at = s.first_released_at
+JOIN r l ON l.vector IS NOT DISTINCT FROM s.vector AND l.ref_date IS NOT DISTINCT FROM s.ref_date AND l.released_at = s.last_released_at
