@@ -345,10 +345,14 @@ def csv_column_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.csv_column_conform(_t(spark, tables_dir).landed_payloads)
 
 
-def ingest_landed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_landed_payloads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parses each dataset's chosen download, writes the per-feed tables and the failure report
+    under ``out_dir`` (default: under the session's checkpoint folder) and returns the report."""
     from stressline.sources import payloads as P
 
-    report, _ = P.ingest_landed_payloads(_t(spark, tables_dir).landed_payloads)
+    report, parsed = P.ingest_landed_payloads(_t(spark, tables_dir).landed_payloads)
+    report = report.checkpoint()
+    P.write_parsed_tables(parsed, report, out_dir or _state_for(spark, "ingest_landed_payloads", tables_dir))
     return report
 
 

@@ -456,24 +456,33 @@ def ingest_landed_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return report, parsed
 
 
-def write_parsed_tables(spark, parsed: DataFrame, report: DataFrame, out_dir: str) -> None:
-    """Writes one text table per feed (header columns as fields) and the failure report.
-
-    Each feed's columns are the union of its payload headers, fetched as a small distinct
-    list; rows lacking a column get NULL. Outputs are overwritten on rerun.
+def write_parsed_tables(parsed: DataFrame, report: DataFrame, out_dir: str) -> None:
+    """Writes one text table per feed under ``out_dir/parsed/<feed>`` and the failure report
+    under ``out_dir/failures``; both are overwritten on rerun.
+
+    A feed table's columns are the union of its payloads' header names, in header order; a
+    row lacking a column gets NULL, and a name repeated in one header takes its first field.
+    The parsed records are checkpointed once, so the archives are split only once however
+    many feeds are written. The list of header names per feed is small and read on the driver.
     """
     import os
 
-    feeds = parsed.withColumn("feed", F.substring_index("dataset", "/", 1))
-    header_sets = feeds.select("feed", F.explode("header").alias("h")).distinct().collect()
+    feeds = parsed.withColumn("feed", F.substring_index("dataset", "/", 1)).checkpoint()
+    names = (
+        feeds.select("feed", F.posexplode("header").alias("pos", "h"))
+        .groupBy("feed", "h")
+        .agg(F.min("pos").alias("pos"))
+        .orderBy("feed", "pos", "h")
+        .collect()
+    )
     by_feed: dict[str, list[str]] = {}
-    for r in header_sets:
+    for r in names:
         by_feed.setdefault(r["feed"], []).append(r["h"])
-    for feed, cols in sorted(by_feed.items()):
-        cols = sorted(set(cols))
-        m = F.map_from_arrays("header", F.slice(F.concat("fields", F.array_repeat(F.lit(None).cast("string"), F.size("header"))), 1, F.size("header")))
-        table = feeds.where(F.col("feed") == feed).select(
-            "dataset", "source_attempt_id", "fetched_at", "row_no", *[F.nullif(m[c], F.lit("")).alias(c) for c in cols]
-        )
+    for feed, cols in by_feed.items():
+        fields = []
+        for c in cols:
+            pos = F.array_position("header", F.lit(c))
+            fields.append(F.nullif(F.when(pos > 0, F.try_element_at("fields", pos.cast("int"))), F.lit("")).alias(c))
+        table = feeds.where(F.col("feed") == feed).select("dataset", "source_attempt_id", "fetched_at", "row_no", *fields)
         table.write.mode("overwrite").parquet(os.path.join(out_dir, "parsed", feed))
     report.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(os.path.join(out_dir, "failures"))

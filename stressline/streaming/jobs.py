@@ -158,7 +158,7 @@ def stream_payload_ingest(
     attempts so far, so a better attempt arriving late replaces the earlier choice and its
     parsed rows, and an envelope and its linked download may arrive in different batches.
     """
-    from stressline.sources.payloads import ingest_landed_payloads
+    from stressline.sources.payloads import ingest_landed_payloads, write_parsed_tables
 
     root = _default_state(spark, "payload_ingest", tables_dir, state_dir)
     attempts_path = os.path.join(root, "attempts")
@@ -200,7 +200,12 @@ def stream_payload_ingest(
         )
 
     _run(landed_stream(spark, tables_dir, "landed_payloads", max_files_per_trigger), os.path.join(root, "checkpoint"), handler)
-    return read_live(spark, report_path)
+    report = read_live(spark, report_path)
+    parsed = read_live(spark, parsed_path)
+    if report is not None and parsed is not None:
+        # The per-feed text tables and the failure report, rebuilt from the curated stores.
+        write_parsed_tables(parsed, report, os.path.join(root, "tables"))
+    return report
 
 
 def stream_price_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

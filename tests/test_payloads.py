@@ -137,3 +137,21 @@ def test_ingest_report(landed):
     assert r["18100004/B"]["error"] == "no_csv_member"
     assert {x["dataset"] for x in parsed.select("dataset").distinct().collect()} == {
         "14100287/A", "VIXCLS/F", "bond_yields_benchmark/D", "ATABLE_POLICY_INSTRUMENT/E"}
+
+
+def test_parsed_tables_are_written_per_feed(spark, landed):
+    import os
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    report, parsed = P.ingest_landed_payloads(landed)
+    P.write_parsed_tables(parsed, report, out)
+    stat = spark.read.parquet(os.path.join(out, "parsed", "14100287"))
+    assert stat.columns == ["dataset", "source_attempt_id", "fetched_at", "row_no", "REF_DATE", "GEO", "Sex", "VALUE"]
+    rows = sorted((r["row_no"], r["VALUE"]) for r in stat.collect())
+    assert rows == [(1, "5.5"), (2, None)]
+    vix = spark.read.parquet(os.path.join(out, "parsed", "VIXCLS"))
+    assert vix.count() == 3 and set(vix.select("dataset").distinct().collect()[0]) == {"VIXCLS/F"}
+    failures = {r["dataset"] for r in spark.read.parquet(os.path.join(out, "failures")).collect()}
+    assert {"18100004/B", "36100434/C", "14100287/H", "VIXCLS/G"} <= failures
+    assert "14100287/A" not in failures

@@ -28,7 +28,7 @@ def _split_copy(table: str, parts: int, seed: int = 7) -> str:
 
 
 def _same(a, b):
-    a = a.select(*b.columns)
+    a = a.select(*[f"`{c}`" for c in b.columns])
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0
     assert b.exceptAll(a).count() == 0
@@ -76,4 +76,7 @@ def test_payload_ingest_stream_equals_batch_when_links_arrive_later(spark):
     landed = _split_copy("landed_payloads", 3, seed=5)
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     streamed = S.stream_payload_ingest(spark, landed, state, max_files_per_trigger=1)
-    _same(streamed, jobs.ingest_landed_payloads(spark, landed))
+    batch_out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _same(streamed, jobs.ingest_landed_payloads(spark, landed, batch_out))
+    for feed in os.listdir(os.path.join(batch_out, "parsed")):
+        _same(spark.read.parquet(os.path.join(state, "tables", "parsed", feed)), spark.read.parquet(os.path.join(batch_out, "parsed", feed)))
