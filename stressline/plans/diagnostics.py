@@ -222,8 +222,15 @@ INDICATOR_ENTITIES = {
 }
 
 
-def missing_indicators(geo_units: DataFrame, series: Mapping[str, DataFrame]) -> DataFrame:
-    """``(geo_id, indicator)`` for every geography an indicator produced no row for."""
+class MissingIndicatorError(RuntimeError):
+    """Strict mode: some geography has no rows for some indicator."""
+
+
+def missing_indicators(geo_units: DataFrame, series: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
+    """``(geo_id, indicator)`` for every geography an indicator produced no row for.
+
+    With ``strict`` the call raises when any such row exists (checked with a one-row probe).
+    """
     parts = []
     for name, (entity, ref, _) in INDICATOR_ENTITIES.items():
         present = series[name].select(F.col(entity).alias("_e")).distinct()
@@ -232,7 +239,12 @@ def missing_indicators(geo_units: DataFrame, series: Mapping[str, DataFrame]) ->
             .join(present, "_e", "left_anti")
             .select("geo_id", F.lit(name).alias("indicator"))
         )
-    return _union(parts)
+    out = _union(parts)
+    if strict:
+        first = out.limit(1).collect()
+        if first:
+            raise MissingIndicatorError(f"geography {first[0]['geo_id']} has no rows for {first[0]['indicator']}")
+    return out
 
 
 def indicator_coverage(series: Mapping[str, DataFrame]) -> DataFrame:

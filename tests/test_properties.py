@@ -99,3 +99,15 @@ def test_flat_indicator_empties_its_block(spark):
     assert C.macro_stress_index(frame).count() > 0
     report = C.flat_series_report(C.panel_moments(flat)).collect()
     assert {(r["stress_column"], r["block"]) for r in report} == {("policy_stress", "financial")}
+
+
+def test_missing_indicators_strict_mode_fails(spark):
+    import pytest
+
+    from stressline.plans import diagnostics as D
+
+    series = jobs.indicator_series(spark, data_dir("sf0.01"))
+    geo = jobs._t(spark, data_dir("sf0.01")).geo_units
+    assert D.missing_indicators(geo, series).count() > 0
+    with pytest.raises(D.MissingIndicatorError):
+        D.missing_indicators(geo, series, strict=True)
