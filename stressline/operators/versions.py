@@ -72,7 +72,7 @@ def current_versions(
     )
 
 
-def statcan_group_columns(df: DataFrame, revision_cols: Sequence[str] = ("value", "status", "symbol", "released_at")) -> list[str]:
+def identifying_columns(df: DataFrame, revision_cols: Sequence[str] = ("value", "status", "symbol", "released_at")) -> list[str]:
     """Identifying columns of a statistical table: everything but the revisable ones."""
     skip = set(revision_cols)
     return [c for c in df.columns if c not in skip]

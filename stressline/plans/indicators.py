@@ -29,10 +29,10 @@ from stressline.operators.timeseries import (
     monthly_mean,
     pct_change,
 )
-from stressline.operators.versions import current_versions, statcan_group_columns
+from stressline.operators.versions import current_versions, identifying_columns
 
 # Columns a statistical-table release may revise; every other column identifies the observation.
-STATCAN_REVISABLE = ("value", "status", "symbol", "released_at")
+STATISTICAL_REVISABLE = ("value", "status", "symbol", "released_at")
 SDMX_REVISABLE = ("obs_value", "obs_status", "released_at")
 
 # Confidence series codes of the coded extract (besides the reference area).
@@ -68,11 +68,11 @@ UNEMPLOYMENT_LABEL_RULES = (
 SEASONAL_CANDIDATES = ("seasonal_adjustment", "statistics", "data_type")
 
 
-def statcan_current(df: DataFrame, prefilter=None) -> DataFrame:
+def statistical_current(df: DataFrame, prefilter=None) -> DataFrame:
     """Current versions of a statistical table, with ``number`` and ``date`` (NULL if malformed)."""
     if prefilter is not None:
         df = df.where(prefilter)
-    cur = current_versions(df, statcan_group_columns(df, STATCAN_REVISABLE), "released_at", "value", "status")
+    cur = current_versions(df, identifying_columns(df, STATISTICAL_REVISABLE), "released_at", "value", "status")
     return cur.withColumn("date", parse_month("ref_date"))
 
 
@@ -86,7 +86,7 @@ def _cpi_eligible(price_obs: DataFrame) -> DataFrame:
         & F.col("terminated").isNull()
         & F.col("ref_date").rlike(MONTH_PATTERN)
     )
-    return statcan_current(price_obs, pre).where(F.col("number").isNotNull())
+    return statistical_current(price_obs, pre).where(F.col("number").isNotNull())
 
 
 def cpi_base_choice(price_obs: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def cpi_inflation_yoy(price_obs: DataFrame, as_of=None) -> DataFrame:
 
 def price_yoy_all_series(price_obs: DataFrame) -> DataFrame:
     """Year-on-year change of every price series ``(geo, product, uom)``, terminated ones included."""
-    cur = statcan_current(price_obs, F.col("ref_date").rlike(MONTH_PATTERN)).where(F.col("number").isNotNull())
+    cur = statistical_current(price_obs, F.col("ref_date").rlike(MONTH_PATTERN)).where(F.col("number").isNotNull())
     keys = ["geo", "products_and_product_groups", "uom"]
     monthly = collapse_duplicates(cur, keys, "number")
     return pct_change(monthly, keys, "number", 12, "yoy_pct").select(*keys, "date", "yoy_pct")
@@ -134,7 +134,7 @@ def seasonal_column_probe(labour_obs: DataFrame) -> str:
 
 
 def _unemployment_current(labour_obs: DataFrame) -> DataFrame:
-    return statcan_current(labour_obs, contains_ci("labour_force_characteristics", "Unemployment rate"))
+    return statistical_current(labour_obs, contains_ci("labour_force_characteristics", "Unemployment rate"))
 
 
 def unemployment_labels(labour_obs: DataFrame, seasonal_column: str = "data_type", current: DataFrame | None = None) -> DataFrame:
@@ -205,7 +205,7 @@ def gdp_feed_rows(gdp_obs: DataFrame) -> DataFrame:
         & contains_ci("estimates", "Gross domestic product at basic prices")
         & F.col("ref_date").rlike(MONTH_PATTERN)
     )
-    return statcan_current(gdp_obs, pre).where(F.col("number").isNotNull()).select("geo", "date", "number")
+    return statistical_current(gdp_obs, pre).where(F.col("number").isNotNull()).select("geo", "date", "number")
 
 
 def gdp_growth_mom(gdp_obs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stressline.functions import month_floor, parse_number
 from stressline.operators.versions import current_versions
-from stressline.plans.indicators import SDMX_REVISABLE, STATCAN_REVISABLE
+from stressline.plans.indicators import SDMX_REVISABLE, STATISTICAL_REVISABLE
 
 # Identifying columns of each landed observation table (everything its releases never revise).
 UPSERT_KEYS = {
@@ -93,7 +93,7 @@ def release_composition(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name in STATISTICAL_TABLES:
         df = tables[name]
-        revisable = SDMX_REVISABLE if name == "sdmx_obs" else STATCAN_REVISABLE
+        revisable = SDMX_REVISABLE if name == "sdmx_obs" else STATISTICAL_REVISABLE
         group = [c for c in df.columns if c not in set(revisable)]
         distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
         earliest = F.min("released_at").over(Window.partitionBy(*group))
