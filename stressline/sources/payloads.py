@@ -387,12 +387,11 @@ def _logical_rows(feeds: Mapping[str, Mapping[str, tuple]]):
     )
 
 
-def csv_column_conform(payloads: DataFrame) -> DataFrame:
-    """Which header column serves each logical column of a payload's feed, and which are missing."""
-    heads = payload_headers(payloads).withColumn("_feed", feed_of())
-    spec = heads.select("attempt_id", "header", "_feed", F.inline(_logical_rows(LOGICAL_COLUMNS))).where(
-        F.col("_feed") == F.col("feed")
-    )
+def _conform(heads: DataFrame) -> DataFrame:
+    """Logical-column resolution for ``(attempt_id, dataset, header)`` rows."""
+    spec = heads.withColumn("_feed", feed_of()).select(
+        "attempt_id", "header", "_feed", F.inline(_logical_rows(LOGICAL_COLUMNS))
+    ).where(F.col("_feed") == F.col("feed"))
     present = F.filter("candidates", lambda c: F.array_contains(F.col("header"), c))
     return spec.select(
         "attempt_id",
@@ -402,24 +401,31 @@ def csv_column_conform(payloads: DataFrame) -> DataFrame:
     )
 
 
-def ingest_landed_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def csv_column_conform(payloads: DataFrame) -> DataFrame:
+    """Which header column serves each logical column of a payload's feed, and which are missing."""
+    return _conform(payload_headers(payloads))
+
+
+def ingest_landed_payloads(payloads: DataFrame, materialize: bool = True) -> tuple[DataFrame, DataFrame]:
     """Parse each dataset's chosen source by its feed.
 
     Returns ``(report, records)``: the per-dataset report ``(dataset, attempt_id,
     source_attempt_id, kind, data_rows, error)`` and the parsed records of error-free
     datasets, tagged with ``dataset``, ``source_attempt_id`` and ``fetched_at``.
+
+    With ``materialize`` the attempt choice and the parsed records are checkpointed (under the
+    session's checkpoint folder), so archives are listed and split once even though the
+    report, the header check and the records all read them.
     """
     chosen = chosen_attempts(payloads)
-    sources = payloads.join(
+    if materialize:
+        chosen = chosen.checkpoint()
+    # A linked download belongs to the dataset of its envelope; parse it under that dataset's feed.
+    src_rows = payloads.drop("dataset").join(
         chosen.where(F.col("source_attempt_id").isNotNull()).select(
-            F.col("source_attempt_id").alias("attempt_id"), F.col("dataset").alias("_chosen_for")
+            F.col("source_attempt_id").alias("attempt_id"), "dataset"
         ),
         "attempt_id",
-        "left_semi",
-    )
-    # A linked download belongs to the dataset of its envelope; parse it under that dataset's feed.
-    src_rows = sources.drop("dataset").join(
-        chosen.select(F.col("source_attempt_id").alias("attempt_id"), "dataset"), "attempt_id"
     )
     records = csv_records(src_rows, by_feed=True)
     feed = F.substring_index(F.col("dataset"), "/", 1)
@@ -427,9 +433,13 @@ def ingest_landed_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     recs = recs.where(
         ~feed.isin(*SECTIONED_FEEDS) | F.array_contains("header", "date")
     ).where(~feed.isin(*POSITIONAL_FEEDS) | (F.size("header") == 2))
+    if materialize:
+        recs = recs.checkpoint()
     counts = recs.groupBy("attempt_id").agg(F.count(F.lit(1)).alias("_rows"))
-    conform = csv_column_conform(src_rows.withColumn("attempt_no", F.lit(None).cast("int")))
-    missing = conform.where("missing").select("attempt_id").distinct().withColumn("_missing", F.lit(True))
+    # A source without data rows is a parse error whatever its header, so the header check
+    # only needs the headers carried by the parsed records.
+    heads = recs.groupBy("attempt_id", "dataset").agg(F.first("header").alias("header"))
+    missing = _conform(heads).where("missing").select("attempt_id").distinct().withColumn("_missing", F.lit(True))
     kinds = payload_kinds(payloads).withColumnRenamed("attempt_id", "source_attempt_id")
     report = (
         chosen.join(kinds, "source_attempt_id", "left")
@@ -462,8 +472,9 @@ def write_parsed_tables(parsed: DataFrame, report: DataFrame, out_dir: str) -> N
 
     A feed table's columns are the union of its payloads' header names, in header order; a
     row lacking a column gets NULL, and a name repeated in one header takes its first field.
-    The parsed records are checkpointed once, so the archives are split only once however
-    many feeds are written. The list of header names per feed is small and read on the driver.
+    The records are checkpointed once before the per-feed writes, so each write reads stored
+    rows instead of re-deriving them. The list of header names per feed is small and read on
+    the driver.
     """
     import os
 
