@@ -184,19 +184,21 @@ def stream_payload_ingest(
                 .drop(PARTITION, "live_row")
             )
 
+        # One ingestion of the touched datasets feeds both stores; its parse is materialised once.
+        report, parsed = ingest_landed_payloads(touched_attempts())
         merge_partitions(
             spark,
             report_path,
             os.path.join(root, "staging_report", tag),
             touched,
-            lambda _s: ingest_landed_payloads(touched_attempts())[0].withColumn(PARTITION, F.col("dataset")),
+            lambda _s: report.withColumn(PARTITION, F.col("dataset")),
         )
         merge_partitions(
             spark,
             parsed_path,
             os.path.join(root, "staging_parsed", tag),
             touched,
-            lambda _s: ingest_landed_payloads(touched_attempts())[1].withColumn(PARTITION, F.col("dataset")),
+            lambda _s: parsed.withColumn(PARTITION, F.col("dataset")),
         )
 
     _run(landed_stream(spark, tables_dir, "landed_payloads", max_files_per_trigger), os.path.join(root, "checkpoint"), handler)
