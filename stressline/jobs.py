@@ -397,3 +397,8 @@ def stream_payload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from stressline.streaming import jobs as S
 
     return S.stream_payload_ingest(spark, tables_dir)
+
+
+def latest_stress_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest index month per geography with its change since the previous index month."""
+    return C.latest_stress_snapshot(_frame(spark, tables_dir))

@@ -299,3 +299,29 @@ def parent_geo_stress(overall: DataFrame, geo_units: DataFrame) -> DataFrame:
         .groupBy("parent_geo_id", "date")
         .agg(F.count(F.lit(1)).alias("children"), F.avg("overall_stress_index").alias("mean_overall"))
     )
+
+
+def latest_stress_snapshot(frame: DataFrame) -> DataFrame:
+    """Per ``geo_id``, the latest month of the overall index with the three indices and the
+    change of the overall index since the geography's previous index month.
+
+    One aggregation per geography over its index rows (``max_by`` on the date), so no window
+    holds a geography's history beyond the two latest rows it keeps.
+    """
+    rows = overall_stress_index(frame).select("geo_id", "date", *INDEX_SERIES)
+    last = rows.groupBy("geo_id").agg(
+        F.max_by(F.struct("date", *INDEX_SERIES), "date").alias("_l"),
+        F.max("date").alias("_d"),
+    )
+    prev = (
+        rows.join(last.select("geo_id", "_d"), "geo_id")
+        .where(F.col("date") < F.col("_d"))
+        .groupBy("geo_id")
+        .agg(F.max_by("overall_stress_index", "date").alias("_prev"))
+    )
+    return last.join(prev, "geo_id", "left").select(
+        "geo_id",
+        F.col("_l.date").alias("date"),
+        *[F.col(f"_l.{c}").alias(c) for c in INDEX_SERIES],
+        (F.col("_l.overall_stress_index") - F.col("_prev")).alias("overall_change"),
+    )
