@@ -96,3 +96,39 @@ def test_refresh_replaces_changed_geos_and_drops_vanished_ones(spark):
     stored = runs.stress_index_refresh(spark, data_dir("sf0.001"), state)
     assert stored.count() == smaller.count()
     assert stored.select(*smaller.columns).exceptAll(smaller).count() == 0
+
+
+def test_unknown_volatility_method_is_rejected(spark):
+    import pytest
+
+    from stressline.plans import indicators as I
+
+    market = spark.read.parquet(os.path.join(data_dir("sf0.001"), "market_daily_obs.parquet"))
+    with pytest.raises(ValueError):
+        I.volatility_monthly(market, "median")
+
+
+def test_a_failing_indicator_fails_the_run_before_the_panel(spark):
+    """A labour table without any seasonally adjusted label cannot give the unemployment rate."""
+    import shutil
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+    import pytest
+
+    from stressline.operators.selection import MissingColumnError
+
+    landed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = data_dir("sf0.001")
+    for name in os.listdir(src):
+        if name != "labour_force_obs.parquet":
+            shutil.copy(os.path.join(src, name), os.path.join(landed, name))
+    labour = pq.read_table(os.path.join(src, "labour_force_obs.parquet"))
+    for col in ("data_type", "statistics"):
+        i = labour.schema.get_field_index(col)
+        labour = labour.set_column(i, col, pc.replace_substring(labour[col], "Seasonally adjusted", "Adjusted"))
+    pq.write_table(labour, os.path.join(landed, "labour_force_obs.parquet"))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with pytest.raises(MissingColumnError):
+        runs.stress_index_run(spark, landed, out)
+    assert not os.path.exists(os.path.join(out, "indicator_panel"))
