@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from stressline.llm.text_rows import text_groups
 from stressline.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -97,19 +98,6 @@ PIECE = "piece int, start bigint, length bigint, token_ids binary"
 _TOKENS: dict[int, WordTokens] = {}
 
 
-def _text_groups(texts: pa.Array, most_bytes: int = 4_000_000) -> Iterator[tuple[int, list[bytes]]]:
-    """Runs of rows of bounded size: the first row's number and the texts, NULL as empty."""
-    first, size, group = 0, 0, []
-    for i, text in enumerate(texts.cast(pa.large_binary())):
-        group.append(text.as_py() or b"")
-        size += len(group[-1])
-        if size >= most_bytes:
-            yield first, group
-            first, size, group = i + 1, 0, []
-    if group:
-        yield first, group
-
-
 def tokenize(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Documents as pieces of at most ``capacity`` tokens: (key, piece, start, length, token_ids).
 
@@ -123,7 +111,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: st
         tokens = _TOKENS.setdefault(hash(tokenizer_json), None) or WordTokens(tokenizer_json)
         _TOKENS[hash(tokenizer_json)] = tokens
         for batch in batches:
-            for first, texts in _text_groups(batch.column(1)):
+            for first, texts in text_groups(batch.column(1)):
                 ids, counts = tokens.encode(texts)
                 of = -(-counts // capacity)
                 doc = np.repeat(np.arange(len(texts)), of)
