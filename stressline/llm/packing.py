@@ -6,10 +6,8 @@ remaining gap add up to least. That keeps the gaps varied, so later pieces find
 
 from __future__ import annotations
 
+import json
 import os
-import re
-import unicodedata
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,74 +21,75 @@ from stressline.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 
-# A full stop or comma between a letter and a blank is a token of its own, so a blank may go before it.
-STOP = re.compile(rb"(?<=[a-z])([.,])(?=[\x20\x09-\x0D]|\Z)")
 
 
 class WordTokens:
     """Token ids of texts, with each distinct word tokenised once.
 
-    The tokenizer never joins characters across ASCII blanks, so a text's ids are those of its words
-    in turn. ``most_words`` bounds the memory: beyond it, the words are forgotten and learned anew.
+    For tokenizers that lower-case text, split it at blanks and at the edges of runs of letters, and mark
+    the last token of a word. The ids of a text are then those of its words in turn. ``most_words`` bounds
+    the memory: beyond it, the words are forgotten and learned anew.
     """
 
     def __init__(self, tokenizer_json: str, most_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        settings = json.loads(tokenizer_json)
+        mark = settings["model"]["end_of_word_suffix"]
+        if not mark:
+            raise ValueError("the tokenizer doesn't mark the ends of words")
+        # For words of lower-case letters, most of the tokenizer's own preparation changes nothing.
+        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        steps = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, byte_level]}
+        self.letters = Tokenizer.from_str(json.dumps(settings | {"normalizer": None, "pre_tokenizer": steps, "added_tokens": []}))
+        vocabulary = self.letters.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
         self.most_words = most_words
-        self.forget()
+        self.known: dict[bytes, bytes] = {}  # each word's ids, as they are stored
+        self.stops = {c: np.array(self.tokenizer.encode(c, add_special_tokens=False).ids, "<u4").tobytes() for c in ".,"}
 
-    def forget(self) -> None:
-        # Word 0 stands for the end of a document.
-        self.words: dict[bytes, int] = {}
-        self.ids, self.starts, self.lengths = array("I", [END_OF_DOCUMENT]), array("q", [0]), array("q", [1])
 
     @staticmethod
     def split(data: bytes) -> list[bytes]:
-        """The text's words; letters are folded only where that can't change a token."""
-        if data.isascii():
-            folded = data.lower()
-        else:
-            text = data.decode()
-            folded = data.lower()
-            if not (unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", folded.decode())):
-                return data.split()
-        if b"<|" in data:  # may hold a special token's name, which is never folded
-            return data.split()
-        return STOP.sub(rb" \1", folded).split()
+        """The text's words, in lower case where that can't change a token: not beside combining marks, nor
+        in the names of special tokens."""
+        return (data.lower() if data.isascii() and b"<|" not in data else data).split()
 
     def learn(self, words: set[bytes]) -> None:
-        fresh = list(words)
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
-        for word, item in zip(fresh, encoded):
-            ids = item.ids
-            self.words[word] = len(self.starts)
-            self.starts.append(len(self.ids))
-            self.lengths.append(len(ids))
-            self.ids.extend(ids)
-
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, each text followed by the end-of-document id, and each text's count."""
-        if len(self.words) > self.most_words:
-            self.forget()
+        """Adds the ids of new words. Latin letters, with a full stop or comma at most, take the short way."""
+        plain, others = [], []
+        for word in words:
+            text = word.decode().lower()
+            stop = self.stops.get(text[-1], b"")
+            letters = text[:-1] if stop else text
+            if letters.isalpha() and max(letters) < "\u0250":
+                plain.append((word, letters.encode(), stop))
+            else:
+                others.append(word)
+        if fresh := list({letters for _, letters, _ in plain}.difference(self.known)):
+            joined = b" ".join(fresh).decode()
+            ids = np.array(self.letters.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+            self._add(fresh, ids, np.flatnonzero(self.ends_word[ids]) + 1)
+        self.known.update([(word, self.known[letters] + stop) for word, letters, stop in plain])
+        if others:
+            found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)]
+            self._add(others, np.array([i for ids in found for i in ids], np.uint32), np.cumsum([len(ids) for ids in found]))
+
+    def _add(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+        """Notes each word's ids, which end at ``ends``."""
+        data, cuts = ids.astype("<u4").tobytes(), (4 * ends).tolist()
+        self.known.update(zip(words, [data[a:b] for a, b in zip([0, *cuts], cuts)]))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Each text's ids and the end-of-document id, as little-endian unsigned 32-bit integers."""
+        if len(self.known) > self.most_words:
+            self.known.clear()
         split = [self.split(t) for t in texts]
-        new = set()
-        for words in split:
-            new.update(words)
-        new.difference_update(self.words)
-        if new:
+        if new := set().union(*split).difference(self.known):
             self.learn(new)
-        get = self.words.__getitem__
-        at = np.concatenate([np.fromiter((*map(get, words), 0), np.int64, len(words) + 1) for words in split])
-        starts, lengths = np.frombuffer(self.starts, np.int64), np.frombuffer(self.lengths, np.int64)
-        n = lengths[at]
-        ends = np.cumsum(n)
-        where = np.repeat(starts[at] - ends + n, n) + np.arange(ends[-1])
-        ids = np.frombuffer(self.ids, np.uint32)[where]
-        last = np.cumsum([len(words) + 1 for words in split]) - 1
-        del starts, lengths
-        return ids, np.diff(ends[last], prepend=0)
+        return [b"".join([*map(self.known.__getitem__, words), END_OF_DOCUMENT.to_bytes(4, "little")]) for words in split]
 
 
 PIECE = "piece int, start bigint, length bigint, token_ids binary"
@@ -112,18 +111,17 @@ def tokenize(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: st
         _TOKENS[hash(tokenizer_json)] = tokens
         for batch in batches:
             for first, texts in text_groups(batch.column(1)):
-                ids, counts = tokens.encode(texts)
-                of = -(-counts // capacity)
-                doc = np.repeat(np.arange(len(texts)), of)
-                piece = np.arange(len(doc)) - np.repeat(np.cumsum(of) - of, of)
-                start = piece * capacity
-                length = np.minimum(counts[doc] - start, capacity)
-                offsets = np.concatenate([[0], np.cumsum(length)]) * 4
-                binary = pa.Array.from_buffers(
-                    pa.binary(), len(doc), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
-                )
+                cut = [
+                    (first + i, piece, piece * capacity, ids[at : at + 4 * capacity])
+                    for i, ids in enumerate(tokens.encode(texts))
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity))
+                ]
+                row, piece, start, ids = map(list, zip(*cut))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(first + doc)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), binary],
+                    [
+                        batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+                        pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
+                    ],
                     [key, "piece", "start", "length", "token_ids"],
                 )
 
