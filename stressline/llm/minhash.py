@@ -161,10 +161,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     ``percent`` / 100. ``component_id`` is the smallest doc_id that links reach; that document is kept.
     NULL and empty texts are linked with nothing. Repeated rows return as often as they come.
 
-    Documents with equal sets are one class from the start. In each band bucket, classes are first
-    compared only with the bucket's most central class, the one that shares most buckets with others;
-    that joins a large group of near copies without comparing all its pairs. What remains apart is
-    then compared with every class of its bucket outside its own component, so no proposed link between
+    Documents with equal sets are one class from the start. Each class is first compared with one other:
+    the most central class that it shares a bucket with, central meaning that it shares most buckets with
+    others. That joins a large group of near copies without comparing its pairs. What remains apart is then
+    compared with every class of its buckets outside its own component, so no proposed link between
     components is lost.
     """
     signed = stored(sign(docs))
@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = stored(members.join(shared, "bucket"))
     central = members.groupBy("class_id").agg(F.sum("n").alias("weight"))
     hubs = members.select("bucket", "class_id").join(central, "class_id").groupBy("bucket").agg(
-        F.max_by(F.col("class_id"), F.struct("weight", -F.col("class_id"))).alias("hub")
+        F.max_by(F.col("class_id"), F.struct("weight", -F.col("class_id"))).alias("hub"), F.max("weight").alias("weight")
     )
     low_bits = members.groupBy("class_id").agg(F.first("low_bits").alias("low_bits"))
     near = estimated_similarity("a_bits", "b_bits") >= percent / 100 - MARGIN
@@ -185,9 +185,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sets = stored(full_sets(docs.select(F.col("doc_id").cast("bigint").alias("class_id"), "text").join(wanted, "class_id")).dropDuplicates(["class_id"]))
 
     to_hub = (
-        members.join(hubs, "bucket").where("class_id <> hub")
-        .select(F.col("hub").alias("a"), F.col("class_id").alias("b"), F.col("low_bits").alias("b_bits"))
-        .dropDuplicates(["a", "b"])
+        members.join(hubs, "bucket").where("class_id <> hub").groupBy(F.col("class_id").alias("b"))
+        .agg(F.max_by(F.col("hub"), F.struct("weight", -F.col("hub"))).alias("a"), F.first("low_bits").alias("b_bits"))
         .join(low_bits.select(F.col("class_id").alias("a"), F.col("low_bits").alias("a_bits")), "a")
         .where(near).select("a", "b")
     )
