@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -72,15 +71,21 @@ def fit_toxicity(toxic: list[bytes], unlabelled: list[bytes], prior: float, step
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     start = float(np.log(prior / (1 - prior)))
-    sides = [[terms(t) for t in toxic], [terms(t) for t in unlabelled]]
-    in_toxic, in_others = (Counter(chain.from_iterable(side)) for side in sides)
+    # Counting one text at a time, and only numbers of the terms that may be chosen, keeps the memory small.
+    counts = Counter()
+    for text in toxic:
+        counts.update(terms(text))
+    frequent = {t: i for i, t in enumerate(sorted(t for t, n in counts.items() if n >= LEAST_TEXTS))}
+    sides = [[np.array([frequent[t] for t in frequent.keys() & terms(text)], np.int32) for text in side] for side in (toxic, unlabelled)]
+    in_toxic, in_others = (np.bincount(np.concatenate([np.zeros(0, np.int32), *side]), minlength=len(frequent)) for side in sides)
     # The one text more keeps a rare term from looking toxic because the sample lacks it.
-    share = {t: prior * n / max(1, len(toxic)) / ((in_others[t] + 1) / max(1, len(unlabelled))) for t, n in in_toxic.items()}
-    chosen = {t: i for i, t in enumerate(sorted(t for t, n in in_toxic.items() if n >= LEAST_TEXTS and share[t] >= LEAST_SHARE))}
+    share = prior * in_toxic / max(1, len(toxic)) / ((in_others + 1) / max(1, len(unlabelled)))
+    number = np.where(share >= LEAST_SHARE, np.cumsum(share >= LEAST_SHARE) - 1, -1)
+    chosen = {t: int(number[i]) for t, i in frequent.items() if number[i] >= 0}
+    sides = [[number[found][number[found] >= 0] for found in side] for side in sides]
     weights = np.zeros(len(chosen))
     if not toxic or not unlabelled:
         return ToxicityModel(chosen, weights, start)
-    sides = [[np.array([chosen[t] for t in chosen.keys() & found], np.int64) for found in side] for side in sides]
     random = np.random.default_rng(seed)
     value = np.append(weights, start)
     mean, square = np.zeros_like(value), np.zeros_like(value)
