@@ -179,6 +179,8 @@ class Labeller:
 
     def shares(self, texts: list[bytes]) -> np.ndarray:
         """For each text, the share of its words in each language; zeros for a text without words."""
+        if not self.model.languages:
+            return np.zeros((len(texts), 0))
         if len(self.known) > MOST_WORDS:
             self.forget()
         split = [words(t) for t in texts]
