@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stressline.llm.text_rows import text_groups
@@ -189,7 +189,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for first, texts in text_groups(batch.column(1)):
                 places = batch.column(2).slice(first, len(texts))
-                doc = np.repeat(np.arange(len(texts)), places.value_lengths().to_numpy())
+                if places.null_count == len(places):
+                    continue
+                doc = np.repeat(np.arange(len(texts)), places.value_lengths().fill_null(0).to_numpy())
                 key, place = (places.flatten().field(f).to_numpy() for f in ("key", "place"))
                 start, length = place >> 7, place & 127
                 passages = [texts[d][s : s + n] for d, s, n in zip(doc.tolist(), start.tolist(), length.tolist())]
@@ -239,11 +241,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 )
 
     found = docs.mapInArrow(filed, "key bigint, doc_id bigint, place bigint").repartition(partitions, "key")
-    shared = found.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("key")
-    places = found.join(shared, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("places"))
+    same = Window.partitionBy("key")
+    shared = found.withColumns({"least": F.min("doc_id").over(same), "most": F.max("doc_id").over(same)}).where("least < most")
+    places = shared.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("places"))
     placed = docs.repartition(partitions, "doc_id")
+    # Both joins with the texts are left joins, so that Spark moves the texts once for the two.
     runs = (
-        placed.join(places, "doc_id").select("doc_id", "text", "places")
+        placed.join(places, "doc_id", "left").select("doc_id", "text", "places")
         .mapInArrow(cut_out, "key bigint, doc_id bigint, start bigint, passage binary")
         .repartition(partitions, "key").sortWithinPartitions("key")
         .mapInArrow(compared, "doc_id bigint, begin bigint, end bigint")
