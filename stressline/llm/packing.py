@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ class WordTokens:
     the memory: beyond it, the words are forgotten and learned anew.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 700_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -93,8 +94,12 @@ class WordTokens:
 
 
 PIECE = "piece int, start bigint, length bigint, token_ids binary"
-# One tokenizer for each Python worker, kept between its tasks.
-_TOKENS: dict[int, WordTokens] = {}
+
+
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_json: str) -> WordTokens:
+    """The Python worker's tokenizer, whose words are kept from task to task."""
+    return WordTokens(tokenizer_json)
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -107,8 +112,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: st
     docs = docs.select(key, text)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _TOKENS.setdefault(hash(tokenizer_json), None) or WordTokens(tokenizer_json)
-        _TOKENS[hash(tokenizer_json)] = tokens
+        tokens = word_tokens(tokenizer_json)
         for batch in batches:
             for first, texts in text_groups(batch.column(1)):
                 cut = [
