@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 # A finite decimal: optional sign, digits with an optional fraction (or a bare fraction).
 # Exponents, NaN and infinities are not numbers here.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A calendar month written exactly as YYYY-MM with month 01-12.
-MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 # A calendar day written as YYYY-MM-DD (validity of the day is checked by parsing).
-DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -29,7 +29,8 @@ def _col(c: str | Column) -> Column:
 def parse_number(c: str | Column) -> Column:
     """Text to double: the trimmed text when it is a finite decimal, else NULL."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    number = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)  # hundreds of digits overflow
 
 
 def is_monthly_period(c: str | Column) -> Column:

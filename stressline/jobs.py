@@ -200,22 +200,23 @@ def standin_region_lead_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- releases and revisions
 
 
-def _current(table: str):
+def _upsert(table: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        from stressline.plans import revisions as R
+        from stressline.streaming.jobs import stream_upsert
 
-        return R.current_table(table, getattr(_t(spark, tables_dir), table))
+        return stream_upsert(spark, tables_dir, table)
 
-    job.__name__ = f"{table}_current"
-    job.__doc__ = f"Current version of every observation of {table}."
+    job.__name__ = f"{table}_upsert"
+    job.__doc__ = f"""Merges what has landed in {table} since the last run into its stored table of current versions,
+    and returns that table. The state lies under the session's checkpoint folder."""
     return job
 
 
-price_index_upsert = _current("price_index_obs")
-labour_force_upsert = _current("labour_force_obs")
-gdp_industry_upsert = _current("gdp_industry_obs")
-sdmx_upsert = _current("sdmx_obs")
-market_daily_upsert = _current("market_daily_obs")
+price_index_upsert = _upsert("price_index_obs")
+labour_force_upsert = _upsert("labour_force_obs")
+gdp_industry_upsert = _upsert("gdp_industry_obs")
+sdmx_upsert = _upsert("sdmx_obs")
+market_daily_upsert = _upsert("market_daily_obs")
 
 
 def cpi_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,6 +45,7 @@ def current_versions(
     status: str | None = None,
     with_versions: bool = False,
     with_corrected: bool = False,
+    with_texts: bool = False,
 ) -> DataFrame:
     """One row per group of ``group_cols``: the current version, plus its parsed ``number``.
 
@@ -63,8 +64,10 @@ def current_versions(
         aggs.append(F.count(F.lit(1)).alias("versions"))
     if with_corrected:
         aggs.append(F.coalesce(F.min(value) < F.max(value), F.lit(False)).alias("corrected"))
+    if with_texts:  # what a later merge needs to tell whether the group was corrected
+        aggs += [F.min(value).alias("least_text"), F.max(value).alias("greatest_text")]
     out = keyed.groupBy(*group_cols).agg(*aggs)
-    extra = [c for c in ("versions", "corrected") if c in out.columns]
+    extra = [c for c in ("versions", "corrected", "least_text", "greatest_text") if c in out.columns]
     return out.select(
         *[F.col(c) if c in group_cols else F.col(f"_cur.{c}").alias(c) for c in df.columns],
         F.col("_cur.number").alias("number"),

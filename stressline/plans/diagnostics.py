@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stressline.functions import is_monthly_period, parse_day, parse_number
@@ -57,7 +57,7 @@ PERIOD_VALUE = {
 }
 # Trims Unicode white space (including no-break spaces) from both ends.
 UNICODE_TRIM = r"(?U)^\s+|\s+$"
-SDMX_PERIOD = r"^[0-9]{4}(-(0[1-9]|1[0-2])|-Q[1-4])?$"
+SDMX_PERIOD = r"^[0-9]{4}(-(0[1-9]|1[0-2])|-Q[1-4])?\z"
 
 
 def _union(parts):
@@ -86,15 +86,13 @@ def dimension_label_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts).select("table_name", "column_name", "label", "rows", "places")
 
 
-def dimension_cardinality_approx(tables: Mapping[str, DataFrame], lg_config_k: int = 14, exact_below: int = 200) -> DataFrame:
+def dimension_cardinality_approx(tables: Mapping[str, DataFrame], lg_config_k: int = 14) -> DataFrame:
     """Non-NULL count and distinct estimate of each dimension and identifier column.
 
-    A first pass per table computes fixed-size HyperLogLog sketches (``2**lg_config_k``
-    buckets, relative error about ``1.04 / 2**(lg_config_k / 2)``, 0.8% at the default), so
-    memory does not grow with the data and partial sketches merge across tasks. Sketches are
-    not guaranteed exact for small sets, so columns estimated below
-    ``exact_below`` get an exact distinct count in a second pass over those columns only;
-    their few distinct values aggregate map-side into a handful of rows.
+    One pass per table computes fixed-size HyperLogLog sketches (``2**lg_config_k`` buckets, relative error
+    about ``1.04 / 2**(lg_config_k / 2)``, 0.8% at the default), so memory does not grow with the data and
+    partial sketches merge across tasks. A sketch stores its first few hundred values one by one, so small
+    sets are counted exactly but for hash collisions.
     """
     parts = []
     for name in ("price_index_obs", "labour_force_obs", "gdp_industry_obs", "sdmx_obs", "market_daily_obs"):
@@ -113,20 +111,6 @@ def dimension_cardinality_approx(tables: Mapping[str, DataFrame], lg_config_k: i
         sketch = wide.select(F.inline(F.array(*[F.col(f"_c{i}") for i in range(len(cols))]))).withColumn(
             "table_name", F.lit(name)
         )
-        # One row per column of this table: a short list, used to pick the second pass.
-        small = [r["column_name"] for r in sketch.where(F.col("approx_distinct") < exact_below).select("column_name").collect()]
-        if small:
-            exact = (
-                df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in small])).alias("_e"))
-                .select("_e.column_name", "_e.v")
-                .where(F.col("v").isNotNull())
-                .groupBy("column_name")
-                .agg(F.count_distinct("v").alias("_exact"))
-            )
-            sketch = sketch.join(exact, "column_name", "left").withColumn(
-                "approx_distinct",
-                F.when(F.col("column_name").isin(small), F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("approx_distinct")),
-            ).drop("_exact")
         parts.append(sketch)
     return _union(parts).select("table_name", "column_name", "rows", F.col("approx_distinct").cast("long").alias("approx_distinct"))
 
@@ -148,6 +132,10 @@ def unmatched_geo_labels(tables: Mapping[str, DataFrame], geo_units: DataFrame)
     return _union(parts)
 
 
+# Repeats of one row that a task writes out at once.
+CHUNK = 10_000
+
+
 def observation_quarantine(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Landed rows that break a feed's format rules, one row per offending row and reason."""
     parts = []
@@ -179,18 +167,14 @@ def observation_quarantine(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.col(published).cast("timestamp").alias("published"),
         )
         rules = df.select(base.alias("_r"), F.explode(reasons).alias("reason")).select("_r.*", "reason")
-        # Copies of a row are counted per input partition first, so even a row repeated across
-        # a third of the table is expanded back into rows by many tasks, each at most one
-        # partition's worth. The copy kept as the original is one in the lowest partition.
-        part = F.spark_partition_id()
-        per_part = df.groupBy(*df.columns, part.alias("_p")).agg(F.count(F.lit(1)).alias("_copies"))
-        first_part = F.min("_p").over(Window.partitionBy(*df.columns))
-        extra = per_part.withColumn("_extra", F.col("_copies") - (F.col("_p") == first_part).cast("long")).where(
-            F.col("_extra") > 0
-        )
-        repeats = extra.select(base.alias("_r"), F.explode(F.sequence(F.lit(1), F.col("_extra"))).alias("_k")).select(
-            "_r.*", F.lit("repeat").alias("reason")
-        )
+        # Copies are counted before they move. A count is then expanded in chunks that are dealt over all tasks,
+        # so even a row that fills a third of the table is written out by many.
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+        chunks = copies.select(base.alias("_r"), F.col("_copies"), F.explode(F.expr(f"sequence(1L, _copies - 1, {CHUNK}L)")).alias("_from"))
+        last = F.least(F.col("_from") + CHUNK, F.col("_copies")) - 1
+        repeats = chunks.select("_r", "_from", last.alias("_to")).repartition("_r", "_from").select(
+            "_r", F.explode(F.sequence("_from", "_to"))
+        ).select("_r.*", F.lit("repeat").alias("reason"))
         parts += [rules, repeats]
     return _union(parts)
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from stressline.functions import contains_ci, is_monthly_period, parse_day, parse_month, parse_number
 from stressline.functions.scalars import MONTH_PATTERN
 from stressline.operators.selection import (
-    MissingColumnError,
     carries_labels,
     find_column_by_content,
     first_nonempty_tier,
@@ -195,16 +194,18 @@ def unusable_unemployment_geos(labour_obs: DataFrame, rates: DataFrame) -> DataF
 
 
 def gdp_feed_rows(gdp_obs: DataFrame) -> DataFrame:
-    """Eligible all-industries, seasonally adjusted, chained-dollar rows before collapsing."""
-    if "estimates" not in gdp_obs.columns:
-        raise MissingColumnError("gdp table lacks the estimates column")
+    """Eligible all-industries, seasonally adjusted, chained-dollar rows before collapsing.
+
+    Vintages without an ``estimates`` column hold basic-price estimates only, so nothing is filtered there.
+    """
     pre = (
         contains_ci("naics", "All industries")
         & contains_ci("seasonal_adjustment", "Seasonally adjusted")
         & contains_ci("prices", "Chained")
-        & contains_ci("estimates", "Gross domestic product at basic prices")
         & F.col("ref_date").rlike(MONTH_PATTERN)
     )
+    if "estimates" in gdp_obs.columns:
+        pre = pre & contains_ci("estimates", "Gross domestic product at basic prices")
     return statistical_current(gdp_obs, pre).where(F.col("number").isNotNull()).select("geo", "date", "number")
 
 

@@ -57,16 +57,19 @@ def upsert_columns(table: str, df: DataFrame) -> list[str]:
     return keys + rest
 
 
-def current_table(table: str, df: DataFrame) -> DataFrame:
+def current_table(table: str, df: DataFrame, mergeable: bool = False) -> DataFrame:
     """Current version of every observation of ``table``, with ``number`` and ``versions``.
 
-    Market rows also get ``corrected`` (the observation held two distinct value texts).
+    Market rows also get ``corrected`` (the observation held two distinct value texts), or with ``mergeable``
+    the range of those texts, from which merged tables can tell it.
     """
+    market = table == "market_daily_obs"
     keys = list(UPSERT_KEYS[table])
     value, status, published = VERSION_COLUMNS[table]
     ordered = df.select(*upsert_columns(table, df))
     return current_versions(
-        ordered, keys, published, value, status, with_versions=True, with_corrected=(table == "market_daily_obs")
+        ordered, keys, published, value, status, with_versions=True, with_corrected=market and not mergeable,
+        with_texts=market and mergeable,
     )
 
 

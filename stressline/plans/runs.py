@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from stressline.operators.timeseries import series_order
 from stressline.plans import composite as C
 from stressline.plans import indicators as I
+from stressline.plans.diagnostics import observation_quarantine
 from stressline.sources.files import write_csv
-from stressline.sources.tables import LandedTables
+from stressline.sources.tables import OBSERVATION_TABLES, LandedTables
 from stressline.streaming.store import PARTITION, merge_partitions, read_live, state_root
 
 # Entity column of each indicator series, for ordering its file.
@@ -69,6 +70,29 @@ def stress_index_run(spark: SparkSession, tables_dir: str, out_dir: str, strict:
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 
+def write_index_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Writes as CSV what a review of the index needs: the macro, financial and overall indices, the lead-lag
+    profile, the quarantined rows and the places without a usable unemployment series."""
+    t = LandedTables(spark, tables_dir)
+    rates = I.unemployment_rate_sa(t.labour_force_obs).checkpoint()
+    panel = C.indicator_panel(
+        t.geo_units, I.cpi_inflation_yoy(t.price_index_obs), rates, I.gdp_growth_mom(t.gdp_industry_obs),
+        I.consumer_confidence_monthly(t.sdmx_obs), I.policy_rate_monthly(t.market_daily_obs),
+        I.yield_slope_monthly(t.market_daily_obs), I.volatility_monthly(t.market_daily_obs, "avg"),
+    )
+    frame = C.stress_frame(panel).checkpoint()
+    outputs = {
+        "macro_stress_index": (C.macro_stress_index(frame), ["geo_id", "date"]),
+        "financial_stress_index": (C.financial_stress_index(frame), ["geo_id", "date"]),
+        "overall_stress_index": (C.overall_stress_index(frame), ["geo_id", "date"]),
+        "stress_lead_lag": (C.stress_lead_lag(frame), ["geo_id", "lag_months"]),
+        "observation_quarantine": (observation_quarantine({n: getattr(t, n) for n in OBSERVATION_TABLES}), ["table_name", "entity"]),
+        "unusable_unemployment_geos": (I.unusable_unemployment_geos(t.labour_force_obs, rates), ["geo"]),
+    }
+    for name, (table, order) in outputs.items():
+        write_csv(table, os.path.join(out_dir, name), order)
+
+
 def _fingerprints(df: DataFrame) -> DataFrame:
     cols = [c for c in df.columns if c != "geo_id"]
     return df.groupBy("geo_id").agg(
@@ -111,12 +135,18 @@ def stress_index_refresh(
             .select("geo_id")
         )
     touched = changed.select(bucket.alias(PARTITION)).distinct()
+
+    def rebuild(kept: DataFrame | None) -> DataFrame:
+        """New rows of changed geographies; the others keep their stored rows."""
+        rows = fresh.join(changed, "geo_id", "left_semi").withColumn(PARTITION, bucket)
+        return rows if kept is None else rows.unionByName(kept.join(changed, "geo_id", "left_anti"))
+
     if touched.limit(1).count() > 0:
         merge_partitions(
             spark,
             table_path,
             os.path.join(root, "staging", uuid.uuid4().hex),
             touched,
-            lambda _stored: fresh.withColumn(PARTITION, bucket).join(touched, PARTITION, "left_semi"),
+            rebuild,
         )
     return read_live(spark, table_path)

@@ -20,7 +20,8 @@ WITH supp AS (
 ), gdp AS (
   SELECT r_name, date, 100.0 * (total / lag(total, 1) OVER (PARTITION BY r_name ORDER BY date) - 1) AS gdp FROM om WHERE total IS NOT NULL
 ), daily AS (
-  SELECT r_name, day, 100.0 * max(l_discount) AS pol, 100.0 * avg(l_tax) - 100.0 * avg(l_discount) AS slope, CAST(max(l_quantity) AS DOUBLE) AS mq
+  SELECT r_name, day, 100.0 * max(l_discount) AS pol, 100.0 * avg(l_tax) FILTER (l_discount IS NOT NULL)
+    - 100.0 * avg(l_discount) FILTER (l_tax IS NOT NULL) AS slope, CAST(max(l_quantity) AS DOUBLE) AS mq
   FROM lines GROUP BY 1, 2
 ), pol AS (
   SELECT r_name, CAST(date_trunc('month', day) AS DATE) AS date, arg_max(pol, day) AS pol FROM daily WHERE pol IS NOT NULL GROUP BY 1, 2

@@ -78,7 +78,8 @@ def standin_panel(
 
     daily = lines.groupBy("r_name", "day").agg(
         (F.lit(100.0) * F.max("l_discount")).alias("policy_rate_pct"),
-        (F.lit(100.0) * F.avg("l_tax") - F.lit(100.0) * F.avg("l_discount")).alias("yield_curve_slope_10y_2y_pct"),
+        # Only rows that have both legs count for either.
+        (F.lit(100.0) * F.avg(F.when(F.col("l_discount").isNotNull(), F.col("l_tax"))) - F.lit(100.0) * F.avg(F.when(F.col("l_tax").isNotNull(), F.col("l_discount")))).alias("yield_curve_slope_10y_2y_pct"),
         F.max("l_quantity").cast("double").alias("max_qty"),
     )
     policy = monthly_last(daily, keys, "day", ["policy_rate_pct"])

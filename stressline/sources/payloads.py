@@ -14,8 +14,12 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
+import json
+import lzma
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -70,77 +74,117 @@ def _ok_status():
 # --------------------------------------------------------------------------- classification
 
 
-def payload_kinds(payloads: DataFrame) -> DataFrame:
-    """``(attempt_id, kind)``: 'json', 'zip' or 'csv' for successful downloads, else NULL."""
+def with_kind(payloads: DataFrame) -> DataFrame:
+    """``payloads`` with ``kind``: 'json', 'zip' or 'csv' for successful downloads, else NULL."""
     ctype = F.lower(F.coalesce(F.col("content_type"), F.lit("")))
-    # ISO-8859-1 maps bytes one to one, so the first non-blank byte is the first such character.
+    # Bytes that start an archive can't start a JSON object, so archives are told apart first and only other
+    # contents are decoded. ISO-8859-1 maps bytes one to one.
     head = F.substring(F.ltrim(F.decode(F.col("content"), "ISO-8859-1"), F.lit(" \t\r\n")), 1, 1)
     kind = (
-        F.when(~_ok_status() | F.col("content").isNull(), F.lit(None).cast("string"))
-        .when(ctype.contains("application/json") | (head == "{"), F.lit("json"))
-        .when(ctype.contains("application/zip") | (F.hex(F.substring("content", 1, 2)) == "504B"), F.lit("zip"))
+        F.when(~F.coalesce(_ok_status(), F.lit(False)) | F.col("content").isNull(), F.lit(None).cast("string"))
+        .when(ctype.contains("application/json"), F.lit("json"))
+        .when(F.hex(F.substring("content", 1, 2)) == "504B", F.lit("zip"))
+        .when(head == "{", F.lit("json"))
+        .when(ctype.contains("application/zip"), F.lit("zip"))
         .otherwise(F.lit("csv"))
     )
-    return payloads.select("attempt_id", kind.alias("kind"))
+    return payloads.withColumn("kind", kind)
+
+
+def payload_kinds(payloads: DataFrame) -> DataFrame:
+    """``(attempt_id, kind)`` of every landed row."""
+    return with_kind(payloads).select("attempt_id", "kind")
+
+
+def _resolve_envelope(content: bytes | None) -> dict[str, str | None] | None:
+    """The link of a JSON envelope, or the reason it has none."""
+    if content is None:
+        return None
+    try:
+        envelope = json.loads(content.decode("utf-8"))
+    except (ValueError, RecursionError):
+        envelope = None
+    if not isinstance(envelope, dict):
+        return {"link": None, "error": "bad_json"}
+    if envelope.get("status") != "SUCCESS":
+        return {"link": None, "error": "not_success"}
+    links = [envelope[k] for k in ("object", "file") if isinstance(envelope.get(k), str) and envelope[k]]
+    return {"link": links[0], "error": None} if links else {"link": None, "error": "no_link"}
+
+
+def _with_envelope(payloads: DataFrame) -> DataFrame:
+    """Rows with ``kind`` get ``link`` and ``error``; both are NULL unless the row is an envelope."""
+    kind_type = pa.struct([("link", pa.string()), ("error", pa.string())])
+    resolve = F.arrow_udf(
+        lambda contents: pa.array([_resolve_envelope(c) for c in contents.to_pylist()], kind_type),
+        "link string, error string",
+    )
+    found = payloads.withColumn("_envelope", resolve(F.when(F.col("kind") == "json", F.col("content"))))
+    return found.withColumns({"link": F.col("_envelope.link"), "error": F.col("_envelope.error")}).drop("_envelope")
 
 
 def envelope_links(payloads: DataFrame) -> DataFrame:
     """``(attempt_id, link, error)`` for JSON envelopes; exactly one of link and error is set."""
-    kinds = payload_kinds(payloads).where(F.col("kind") == "json")
-    text = F.decode(F.col("content"), "UTF-8")
-    env = F.from_json(text, "status string, object string, file string")
-    is_object = F.json_object_keys(text).isNotNull()
-    link = F.coalesce(F.nullif(env["object"], F.lit("")), F.nullif(env["file"], F.lit("")))
-    rows = payloads.join(kinds, "attempt_id", "left_semi").select(
-        "attempt_id", is_object.alias("_obj"), env.alias("_env"), link.alias("_link")
-    )
-    error = (
-        F.when(~F.coalesce(F.col("_obj"), F.lit(False)), F.lit("bad_json"))
-        .when(~F.coalesce(F.col("_env.status") == "SUCCESS", F.lit(False)), F.lit("not_success"))
-        .when(F.col("_link").isNull(), F.lit("no_link"))
-    )
-    return rows.select("attempt_id", F.when(error.isNull(), F.col("_link")).alias("link"), error.alias("error"))
+    return _with_envelope(with_kind(payloads).where("kind = 'json'")).select("attempt_id", "link", "error")
 
 
 # --------------------------------------------------------------------------- archive and CSV splitting (Python in tasks)
 
 
-def _first_csv_member(z: zipfile.ZipFile):
-    for info in z.infolist():
-        if info.filename.lower().endswith(".csv"):
-            return info
-    return None
+# What a damaged, truncated, encrypted or unsupported archive, or text that is no CSV, raises.
+UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, csv.Error, OSError, EOFError, NotImplementedError, RuntimeError, ValueError,
+)
+
+
+def _csv_members(content: bytes) -> list[str]:
+    """Names of an archive's CSV files in archive order; none for an unreadable archive."""
+    try:
+        return [name for name in zipfile.ZipFile(io.BytesIO(content)).namelist() if name.lower().endswith(".csv")]
+    except UNREADABLE:
+        return []
+
 
+class _CsvSource:
+    """The CSV text of one payload, read as a stream as often as needed."""
 
-def _csv_rows(text: str):
-    return (r for r in csv.reader(io.StringIO(text, newline="")) if r)
+    def __init__(self, mode: str, content: bytes):
+        self.content = content
+        self.member = next(iter(_csv_members(content)), None) if mode == "zip" else None
+        self.exists = mode != "zip" or self.member is not None
+        self.skipped = self._preamble() if mode == "sectioned" else 0
 
+    def lines(self) -> Iterator[str]:
+        raw = io.BytesIO(self.content)
+        stream = zipfile.ZipFile(raw).open(self.member) if self.member is not None else raw
+        text = io.TextIOWrapper(stream, "utf-8", "replace", newline="\n")
+        return itertools.islice(text, self.skipped, None)
 
-def _section(text: str) -> str:
-    lines = text.split("\n")
-    for i, line in enumerate(lines):
-        if line.strip().strip('"').upper() == SECTION_MARKER:
-            if i + 1 < len(lines):
-                return "\n".join(lines[i + 1 :])
-            break
-    return text
+    def _preamble(self) -> int:
+        """How many lines go before the observations: none without a marker, or when nothing follows it."""
+        self.skipped = 0
+        numbered = enumerate(self.lines(), start=1)
+        through_marker = next((n for n, line in numbered if line.strip().strip('"').upper() == SECTION_MARKER), 0)
+        return through_marker if next(numbered, None) else 0
 
+    def records(self) -> Iterator[list[str]]:
+        csv.field_size_limit(sys.maxsize)
+        return (r for r in csv.reader(self.lines()) if r)
 
-def _payload_text(mode: str, content: bytes):
-    """``(member, text)`` of a payload's CSV, or ``None`` when there is none to read."""
-    if mode == "zip":
-        try:
-            z = zipfile.ZipFile(io.BytesIO(content))
-            info = _first_csv_member(z)
-            if info is None:
-                return None
-            return info.filename, z.read(info).decode("utf-8", errors="replace")
-        except (zipfile.BadZipFile, OSError, EOFError, NotImplementedError, RuntimeError):
+
+def _readable_source(mode: str | None, content: bytes) -> _CsvSource | None:
+    """The payload's CSV if all its records parse and none is longer than the header."""
+    if mode is None:
+        return None
+    try:
+        source = _CsvSource(mode, content)
+        if not source.exists:
             return None
-    text = content.decode("utf-8", errors="replace")
-    if mode == "sectioned":
-        text = _section(text)
-    return None, text
+        records = source.records()
+        width = len(next(records, []))
+        return source if width and all(len(r) <= width for r in records) else None
+    except UNREADABLE:
+        return None
 
 
 def _split_records(batches: Iterator[pa.RecordBatch], mode_of) -> Iterator[pa.RecordBatch]:
@@ -166,22 +210,14 @@ def _split_records(batches: Iterator[pa.RecordBatch], mode_of) -> Iterator[pa.Re
     for batch in batches:
         cols = batch.to_pydict()
         for attempt_id, kind, dataset, content in zip(cols["attempt_id"], cols["kind"], cols["dataset"], cols["content"]):
-            mode = mode_of(kind, dataset)
-            got = _payload_text(mode, content) if mode else None
-            if got is None:
-                continue
-            member, text = got
-            rows = _csv_rows(text)
-            header = next(rows, None)
-            if header is None:
-                continue
-            # A record longer than the header makes the whole payload unreadable: check first,
-            # then stream the records out.
-            if any(len(r) > len(header) for r in _csv_rows(text)):
+            source = _readable_source(mode_of(kind, dataset), content)
+            if source is None:
                 continue
+            rows = source.records()
+            header = next(rows)
             for n, fields in enumerate(rows, start=1):
                 out["attempt_id"].append(attempt_id)
-                out["member"].append(member)
+                out["member"].append(source.member)
                 out["row_no"].append(n)
                 out["header"].append(header)
                 out["fields"].append(fields)
@@ -208,10 +244,7 @@ def csv_records(payloads: DataFrame, by_feed: bool = False) -> DataFrame:
     ZIP payloads read their first CSV member, plain ones their text; with ``by_feed`` the
     central-bank group feeds skip their preamble. Fields are raw text.
     """
-    kinds = payload_kinds(payloads)
-    src = payloads.where(_ok_status()).join(kinds.where(F.col("kind").isin("zip", "csv")), "attempt_id").select(
-        "attempt_id", "kind", "dataset", "content"
-    )
+    src = with_kind(payloads).where(F.col("kind").isin("zip", "csv")).select("attempt_id", "kind", "dataset", "content")
     mode_of = _mode_for_feed if by_feed else _mode_for_kind
     return src.mapInArrow(lambda it: _split_records(it, mode_of), RECORD_SCHEMA)
 
@@ -236,7 +269,7 @@ def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for attempt_id, content in zip(cols["attempt_id"], cols["content"]):
             try:
                 infos = zipfile.ZipFile(io.BytesIO(content)).infolist()
-            except (zipfile.BadZipFile, OSError, EOFError):
+            except UNREADABLE:
                 continue
             seen = False
             for pos, info in enumerate(infos, start=1):
@@ -265,14 +298,13 @@ def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def zip_members(payloads: DataFrame) -> DataFrame:
     """Members of every successful ZIP payload in archive order, marking the one parsed."""
-    zips = payloads.where(_ok_status()).join(payload_kinds(payloads).where(F.col("kind") == "zip"), "attempt_id")
+    zips = with_kind(payloads).where("kind = 'zip'")
     return zips.select("attempt_id", "content").mapInArrow(_list_members, MEMBER_SCHEMA)
 
 
 def zip_csv_cells(payloads: DataFrame) -> DataFrame:
     """Cells of the first CSV member of every successful ZIP payload."""
-    zips = payloads.join(payload_kinds(payloads).where(F.col("kind") == "zip"), "attempt_id", "left_semi")
-    return records_to_cells(csv_records(zips))
+    return records_to_cells(csv_records(with_kind(payloads).where("kind = 'zip'")))
 
 
 def sectioned_csv_cells(payloads: DataFrame) -> DataFrame:
@@ -299,16 +331,10 @@ def positional_csv_rows(payloads: DataFrame) -> DataFrame:
 
 def _readable(payloads: DataFrame) -> DataFrame:
     """Per landed row: kind, whether a CSV can be read from it, and its failure reason."""
-    kinds = payload_kinds(payloads)
-    has_member = zip_members(payloads).where("chosen").select("attempt_id", F.lit(True).alias("_has_csv"))
-    links = envelope_links(payloads)
-    rows = payloads.drop("content").join(kinds, "attempt_id", "left").join(has_member, "attempt_id", "left").join(
-        links, "attempt_id", "left"
-    )
-    readable = _ok_status() & (
-        (F.col("kind") == "csv") | ((F.col("kind") == "zip") & F.coalesce(F.col("_has_csv"), F.lit(False)))
-    )
-    return rows.withColumn("readable", F.coalesce(readable, F.lit(False)))
+    has_csv = F.arrow_udf(lambda contents: pa.array([bool(c and _csv_members(c)) for c in contents.to_pylist()]), "boolean")
+    rows = _with_envelope(with_kind(payloads)).withColumn("_has_csv", has_csv(F.when(F.col("kind") == "zip", F.col("content"))))
+    readable = (F.col("kind") == "csv") | ((F.col("kind") == "zip") & F.col("_has_csv"))
+    return rows.withColumn("readable", F.coalesce(readable, F.lit(False))).drop("content", "_has_csv")
 
 
 def chosen_attempts(payloads: DataFrame) -> DataFrame:
@@ -344,31 +370,25 @@ def chosen_attempts(payloads: DataFrame) -> DataFrame:
 
 def payload_headers(payloads: DataFrame) -> DataFrame:
     """``(attempt_id, dataset, header)`` of each readable payload, parsed as its feed dictates."""
-    kinds = payload_kinds(payloads)
-    src = payloads.where(_ok_status()).join(kinds.where(F.col("kind").isin("zip", "csv")), "attempt_id")
-    heads = src.select("attempt_id", "kind", "dataset", "content").mapInArrow(
-        lambda it: _split_headers(it), "attempt_id bigint, header array<string>"
-    )
-    return heads.join(payloads.select("attempt_id", "dataset"), "attempt_id")
+    heads = with_kind(payloads).where(F.col("kind").isin("zip", "csv")).select("attempt_id", "kind", "dataset", "content")
+    return heads.mapInArrow(_split_headers, "attempt_id bigint, dataset string, header array<string>")
 
 
 def _split_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cols = batch.to_pydict()
-        ids, headers = [], []
+        found = []
         for attempt_id, kind, dataset, content in zip(cols["attempt_id"], cols["kind"], cols["dataset"], cols["content"]):
-            mode = _mode_for_feed(kind, dataset)
-            got = _payload_text(mode, content) if mode else None
-            if got is None:
+            try:
+                mode = _mode_for_feed(kind, dataset)
+                source = _CsvSource(mode, content) if mode else None
+                header = next(source.records(), None) if source and source.exists else None
+            except UNREADABLE:
                 continue
-            header = next(_csv_rows(got[1]), None)
             if header is not None:
-                ids.append(attempt_id)
-                headers.append(header)
-        yield pa.RecordBatch.from_pydict(
-            {"attempt_id": ids, "header": headers},
-            schema=pa.schema([("attempt_id", pa.int64()), ("header", pa.list_(pa.string()))]),
-        )
+                found.append({"attempt_id": attempt_id, "dataset": dataset, "header": header})
+        schema = pa.schema([("attempt_id", pa.int64()), ("dataset", pa.string()), ("header", pa.list_(pa.string()))])
+        yield pa.RecordBatch.from_pylist(found, schema=schema)
 
 
 def _logical_rows(feeds: Mapping[str, Mapping[str, tuple]]):

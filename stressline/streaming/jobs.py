@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from stressline.functions import parse_day
 from stressline.operators.timeseries import monthly_last
 from stressline.plans.revisions import UPSERT_KEYS, VERSION_COLUMNS, current_table
+from stressline.sources.tables import read_table
 from stressline.streaming.store import (
     PARTITION,
     combine_versions,
+    hash_partition,
     merge_partitions,
     period_partition,
     read_live,
@@ -37,6 +39,13 @@ PERIOD_COLUMN = {
 }
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, in whatever file system Spark reads it from, is a folder."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return file_system.getFileStatus(hadoop_path).isDirectory()
+
+
 def landed_stream(spark: SparkSession, tables_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table read as a stream of its Parquet files.
 
@@ -48,7 +57,7 @@ def landed_stream(spark: SparkSession, tables_dir: str, table: str, max_files_pe
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if _is_folder(spark, path):
         return reader.load(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").load(tables_dir)
 
@@ -66,7 +75,7 @@ def _run(stream: DataFrame, checkpoint: str, handler) -> None:
 def _default_state(spark: SparkSession, name: str, tables_dir: str, state_dir: str | None) -> str:
     if state_dir:
         return state_dir
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(state_root(spark, name), tag)
 
 
@@ -82,9 +91,7 @@ def merge_current_versions(batch: DataFrame, table: str, table_path: str, stagin
     spark = batch.sparkSession
     value, status, published = VERSION_COLUMNS[table]
     keys = list(UPSERT_KEYS[table])
-    cur = current_table(table, batch)
-    if "corrected" in cur.columns:
-        cur = cur.drop("corrected")
+    cur = current_table(table, batch, mergeable=True)
     cur = cur.withColumn(PARTITION, period_partition(PERIOD_COLUMN[table]))
 
     def rebuild(stored):
@@ -109,7 +116,12 @@ def stream_upsert(
         merge_current_versions(batch, table, table_path, os.path.join(root, "staging", f"{batch_id:012d}"))
 
     _run(landed_stream(spark, tables_dir, table, max_files_per_trigger), os.path.join(root, "checkpoint"), handler)
-    return read_live(spark, table_path)
+    current = read_live(spark, table_path)
+    if current is None:  # nothing has landed yet
+        return current_table(table, read_table(spark, tables_dir, table).limit(0))
+    if "least_text" in current.columns:
+        current = current.withColumn("corrected", F.coalesce(F.col("least_text") < F.col("greatest_text"), F.lit(False)))
+    return current.drop("least_text", "greatest_text")
 
 
 # --------------------------------------------------------------------------- month-end market values
@@ -154,7 +166,7 @@ def stream_payload_ingest(
 ) -> DataFrame:
     """Ingests landed download attempts as they arrive; returns the per-dataset report.
 
-    Attempts are kept per dataset; every batch re-decides the touched datasets from all their
+    Attempts are kept in hash buckets of datasets; every batch re-decides the touched buckets from all their
     attempts so far, so a better attempt arriving late replaces the earlier choice and its
     parsed rows, and an envelope and its linked download may arrive in different batches.
     """
@@ -167,7 +179,7 @@ def stream_payload_ingest(
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         tag = f"{batch_id:012d}"
-        rows = batch.withColumn(PARTITION, F.col("dataset"))
+        rows = batch.withColumn(PARTITION, hash_partition("dataset"))
         touched = rows.select(PARTITION)
 
         def keep_attempts(stored):
@@ -191,14 +203,14 @@ def stream_payload_ingest(
             report_path,
             os.path.join(root, "staging_report", tag),
             touched,
-            lambda _s: report.withColumn(PARTITION, F.col("dataset")),
+            lambda _s: report.withColumn(PARTITION, hash_partition("dataset")),
         )
         merge_partitions(
             spark,
             parsed_path,
             os.path.join(root, "staging_parsed", tag),
             touched,
-            lambda _s: parsed.withColumn(PARTITION, F.col("dataset")),
+            lambda _s: parsed.withColumn(PARTITION, hash_partition("dataset")),
         )
 
     _run(landed_stream(spark, tables_dir, "landed_payloads", max_files_per_trigger), os.path.join(root, "checkpoint"), handler)

@@ -65,7 +65,6 @@ def merge_partitions(
     staging_path: str,
     touched: DataFrame,
     rebuild: Callable[[DataFrame | None], DataFrame],
-    files_per_partition: int = 1,
 ) -> None:
     """Replaces the partitions listed in ``touched`` (one ``part_key`` column) with ``rebuild``.
 
@@ -73,7 +72,7 @@ def merge_partitions(
     run) and returns the complete new content of those partitions, ``part_key`` included.
     """
     if not _staged(spark, staging_path):
-        # The touched partition keys are months or datasets of one batch: a short list.
+        # Partition keys are months or a fixed number of hash buckets: a short list.
         keys = [r[PARTITION] for r in touched.select(PARTITION).distinct().collect()]
         stored = read_stored(spark, table_path)
         if stored is not None:
@@ -88,10 +87,10 @@ def merge_partitions(
             F.lit(False).alias(LIVE),
         )
         staged_rows = fresh.unionByName(holders)
-        _clustered(staged_rows, files_per_partition).write.mode("overwrite").partitionBy(PARTITION).parquet(staging_path)
+        _clustered(staged_rows).write.mode("overwrite").partitionBy(PARTITION).parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     (
-        _clustered(staged, files_per_partition)
+        _clustered(staged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
@@ -99,13 +98,15 @@ def merge_partitions(
     )
 
 
-def _clustered(df: DataFrame, files_per_partition: int) -> DataFrame:
-    """Groups rows by partition key before writing, so each partition gets a few files
-    (``files_per_partition``, spread by a hash of the row) instead of one per task."""
-    if files_per_partition <= 1:
-        return df.repartition(PARTITION)
-    spread = F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    return df.repartition(PARTITION, spread)
+def _clustered(df: DataFrame) -> DataFrame:
+    """Groups rows by partition key before writing, so that a small partition becomes one file. Adaptive
+    execution splits a large one over several tasks."""
+    return df.hint("rebalance", PARTITION)
+
+
+def hash_partition(col: str, buckets: int = 256) -> F.Column:
+    """Partition key of one of a fixed number of buckets, for keys whose number grows with the data."""
+    return F.format_string("b%04d", F.pmod(F.xxhash64(col), F.lit(buckets)))
 
 
 def period_partition(col: str) -> F.Column:
@@ -124,15 +125,19 @@ def combine_versions(
     status: str | None,
     extra_sums: Sequence[str] = ("versions",),
 ) -> DataFrame:
-    """Combines partial current-version tables: the winner by version order, counts added."""
+    """Combines partial current-version tables: the winner by version order, counts added, and the range of
+    value texts widened where the tables carry it."""
     from stressline.operators.versions import version_order_key
 
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
-    carried = [c for c in u.columns if c not in set(keys) | set(extra_sums) | {PARTITION}]
+    ranges = {"least_text": F.min, "greatest_text": F.max}
+    ranges = {c: widen(c).alias(c) for c, widen in ranges.items() if c in u.columns}
+    carried = [c for c in u.columns if c not in set(keys) | set(extra_sums) | set(ranges) | {PARTITION}]
     out = u.groupBy(*keys, PARTITION).agg(
         F.min_by(F.struct(*[F.col(c) for c in carried]), version_order_key(published, "number", value, status)).alias("_w"),
         *[F.sum(c).alias(c) for c in extra_sums],
+        *ranges.values(),
     )
-    return out.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in carried], *extra_sums, PARTITION)
+    return out.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in carried], *extra_sums, *ranges, PARTITION)

@@ -155,3 +155,40 @@ def test_parsed_tables_are_written_per_feed(spark, landed):
     failures = {r["dataset"] for r in spark.read.parquet(os.path.join(out, "failures")).collect()}
     assert {"18100004/B", "36100434/C", "14100287/H", "VIXCLS/G"} <= failures
     assert "14100287/A" not in failures
+
+
+def _cells(spark, content, ctype="text/csv", dataset="bond_yields_benchmark/Z", build=P.sectioned_csv_cells):
+    rows = [_row(1, dataset, 1, 200, ctype, content), _row(2, dataset, 1, 200, "text/csv", b"date,a\n2024-01-02,7\n")]
+    return {r.attempt_id: r.value for r in build(spark.createDataFrame(rows, SCHEMA)).where("column_no = 2 and row_no = 1").collect()}
+
+
+def test_marker_before_a_final_newline_is_the_last_line(spark):
+    assert _cells(spark, b"date,a\n2024-01-02,5\nOBSERVATIONS\n") == {1: "5", 2: "7"}
+
+
+def test_long_fields_are_read_whole(spark):
+    assert _cells(spark, b"date,a\n2024-01-02," + b"x" * 200_000 + b"\n")[1] == "x" * 200_000
+
+
+def test_a_damaged_archive_spoils_nothing_else(spark):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("t.csv", "date,a\n" + "2024-01-02,5\n" * 500)
+    damaged = bytearray(buf.getvalue())
+    damaged[45:60] = b"\xff" * 15
+    good = _row(2, "18100004/A", 1, 200, "application/zip", _zip(("t.csv", "date,a\n2024-01-02,7\n")))
+    landed = spark.createDataFrame([_row(1, "18100004/A", 1, 200, "application/zip", bytes(damaged)), good], SCHEMA)
+    assert {r.attempt_id for r in P.zip_csv_cells(landed).collect()} == {2}
+
+
+def test_envelopes_are_read_strictly(spark):
+    envelopes = [
+        (b'{"status": "SUCCESS", "object": 5, "file": "f"}', ("f", None)),
+        (b'{"status": "SUCCESS", "object": {"a": 1}}', (None, "no_link")),
+        (b'{"status": "SUCCESS", "object": "o"} more', (None, "bad_json")),
+        (b'{"status": "SUCCESS", "object": "\xff"}', (None, "bad_json")),
+        (b"[1]", (None, "bad_json")),
+    ]
+    rows = [_row(i, "d/A", 1, 200, "application/json", content) for i, (content, _) in enumerate(envelopes)]
+    found = P.envelope_links(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.attempt_id: (r.link, r.error) for r in found} == {i: expected for i, (_, expected) in enumerate(envelopes)}
