@@ -171,7 +171,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts as given. NULL and empty texts, and texts under 50 bytes, lose nothing. Rows that share a doc_id are
     never repeats of each other.
 
-    Texts are moved once, by doc_id, and serve both the passages and the final cut.
+    A text that equals an earlier one is repeated from end to end and takes no part in the sort. Texts are moved
+    once, by doc_id, and serve both the passages and the final cut.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -240,17 +241,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     ["doc_id", "text", "removed", "kept"],
                 )
 
-    found = docs.mapInArrow(filed, "key bigint, doc_id bigint, place bigint").repartition(partitions, "key")
+    # Each use of the texts is the left side of a join, so that Spark moves them once for all.
+    placed = docs.repartition(partitions, "doc_id")
+    texts = docs.where(F.octet_length("text") >= LENGTH).select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("end"))
+    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    copies = texts.join(firsts, "digest").where("doc_id > first").select("doc_id", F.lit(0).cast("bigint").alias("begin"), F.col("end").cast("bigint"))
+    found = placed.join(copies.select("doc_id"), "doc_id", "left_anti").mapInArrow(filed, "key bigint, doc_id bigint, place bigint")
     same = Window.partitionBy("key")
     shared = found.withColumns({"least": F.min("doc_id").over(same), "most": F.max("doc_id").over(same)}).where("least < most")
-    places = shared.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("places"))
-    placed = docs.repartition(partitions, "doc_id")
-    # Both joins with the texts are left joins, so that Spark moves the texts once for the two.
+    places = (
+        shared.select("doc_id", "key", "place").repartition(partitions, "doc_id")
+        .groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("places"))
+    )
     runs = (
         placed.join(places, "doc_id", "left").select("doc_id", "text", "places")
         .mapInArrow(cut_out, "key bigint, doc_id bigint, start bigint, passage binary")
         .repartition(partitions, "key").sortWithinPartitions("key")
         .mapInArrow(compared, "doc_id bigint, begin bigint, end bigint")
+        .unionByName(copies)
         .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("runs"))
     )
     return placed.join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
