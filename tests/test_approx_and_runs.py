@@ -132,3 +132,17 @@ def test_a_failing_indicator_fails_the_run_before_the_panel(spark):
     with pytest.raises(MissingColumnError):
         runs.stress_index_run(spark, landed, out)
     assert not os.path.exists(os.path.join(out, "indicator_panel"))
+
+
+def test_index_tables_are_written_and_read_back(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    runs.write_index_tables(spark, folder, str(tmp_path))
+    rows = {p.name: spark.read.csv(str(p), header=True).count() for p in tmp_path.iterdir()}
+    assert rows == {
+        "macro_stress_index": jobs.macro_stress_index(spark, folder).count(),
+        "financial_stress_index": jobs.financial_stress_index(spark, folder).count(),
+        "overall_stress_index": jobs.overall_stress_index(spark, folder).count(),
+        "stress_lead_lag": jobs.stress_lead_lag(spark, folder).count(),
+        "observation_quarantine": jobs.observation_quarantine(spark, folder).count(),
+        "unusable_unemployment_geos": rows["unusable_unemployment_geos"],
+    }

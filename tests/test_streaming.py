@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stressline import jobs
+from stressline.plans import revisions as C
 from stressline.streaming import jobs as S
 from tests.conftest import data_dir
 
@@ -80,3 +81,13 @@ def test_payload_ingest_stream_equals_batch_when_links_arrive_later(spark):
     _same(streamed, jobs.ingest_landed_payloads(spark, landed, batch_out))
     for feed in os.listdir(os.path.join(batch_out, "parsed")):
         _same(spark.read.parquet(os.path.join(state, "tables", "parsed", feed)), spark.read.parquet(os.path.join(batch_out, "parsed", feed)))
+
+
+def test_a_folder_named_by_uri_streams_every_row_and_reruns_change_nothing(spark, tmp_path):
+    landed = spark.read.parquet(os.path.join(data_dir("sf0.001"), "market_daily_obs.parquet"))
+    landed.repartition(3).write.parquet(str(tmp_path / "in" / "market_daily_obs.parquet"))
+    expected = sorted(map(tuple, C.current_table("market_daily_obs", landed).collect()), key=str)
+    for _ in range(2):
+        found = S.stream_upsert(spark, f"file://{tmp_path}/in", "market_daily_obs", str(tmp_path / "state"), max_files_per_trigger=1)
+        assert found.columns == C.current_table("market_daily_obs", landed).columns
+        assert sorted(map(tuple, found.collect()), key=str) == expected
