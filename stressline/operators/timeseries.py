@@ -20,11 +20,6 @@ def _window(keys: Sequence[str], order: str = "date"):
     return w.orderBy(order)
 
 
-def shift(df: DataFrame, keys: Sequence[str], value: str, periods: int, out: str, order: str = "date") -> DataFrame:
-    """The value ``periods`` rows earlier (later if negative) within each entity."""
-    return df.withColumn(out, F.lag(value, periods).over(_window(keys, order)))
-
-
 def pct_change(
     df: DataFrame, keys: Sequence[str], value: str, periods: int, out: str, order: str = "date"
 ) -> DataFrame:

@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stressline.functions import contains_ci, is_monthly_period, parse_day, parse_month, parse_number
-from stressline.functions.scalars import MONTH_PATTERN
+from stressline.functions.scalars import MONTH_PATTERN, spread
 from stressline.operators.selection import (
     carries_labels,
+    filter_equals,
+    filter_since,
     find_column_by_content,
     first_nonempty_tier,
     labels_wide,
     latest_variant,
+    missing_series,
     pick_labels,
 )
 from stressline.operators.timeseries import (
@@ -187,7 +190,7 @@ def unemployment_rate_sa(labour_obs: DataFrame) -> DataFrame:
 
 def unusable_unemployment_geos(labour_obs: DataFrame, rates: DataFrame) -> DataFrame:
     """Geos of the labour table for which no tier gave a row."""
-    return labour_obs.select("geo").distinct().join(rates.select("geo").distinct(), "geo", "left_anti")
+    return missing_series(labour_obs.select("geo").distinct(), rates.select("geo").distinct(), ["geo"])
 
 
 # --------------------------------------------------------------------------- growth
@@ -231,19 +234,18 @@ def sdmx_current(sdmx_obs: DataFrame, prefilter=None) -> DataFrame:
 
 def confidence_feed_rows(sdmx_obs: DataFrame) -> DataFrame:
     """Filtered monthly confidence rows with a number, before collapsing repeated months."""
-    pre = F.lit(True)
-    for c, v in CONFIDENCE_CODES.items():
-        pre = pre & (F.col(c) == F.lit(v))
-    pre = pre & is_monthly_period("time_period")
+    pre = filter_equals(CONFIDENCE_CODES) & is_monthly_period("time_period")
     cur = sdmx_current(sdmx_obs, pre)
     return cur.where(F.col("number").isNotNull()).select(
         "ref_area", parse_month("time_period").alias("date"), "number"
     )
 
 
-def consumer_confidence_monthly(sdmx_obs: DataFrame) -> DataFrame:
-    """Monthly consumer confidence per reference area after the nine code filters."""
-    return collapse_duplicates(confidence_feed_rows(sdmx_obs), ["ref_area"], "number").withColumnRenamed(
+def consumer_confidence_monthly(sdmx_obs: DataFrame, start: str | None = None) -> DataFrame:
+    """Monthly consumer confidence per reference area after the nine code filters, from ``start`` on."""
+    rows = confidence_feed_rows(sdmx_obs)
+    rows = filter_since(rows, start) if start else rows
+    return collapse_duplicates(rows, ["ref_area"], "number").withColumnRenamed(
         "number", "consumer_confidence_index"
     )
 
@@ -251,8 +253,8 @@ def consumer_confidence_monthly(sdmx_obs: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- market feeds
 
 
-def market_current(market_obs: DataFrame, series=None) -> DataFrame:
-    """Current rows per ``(market, series_id, obs_date)`` with ``day`` and ``number``.
+def market_current(market_obs: DataFrame, series=None, start: str | None = None) -> DataFrame:
+    """Current rows per ``(market, series_id, obs_date)`` with ``day`` and ``number``, from ``start`` on.
 
     Rows whose ``obs_date`` is not a valid ``YYYY-MM-DD`` day are ignored.
     """
@@ -260,13 +262,13 @@ def market_current(market_obs: DataFrame, series=None) -> DataFrame:
     if series is not None:
         df = df.where(F.col("series_id").isin(list(series)))
     df = df.withColumn("day", parse_day("obs_date")).where(F.col("day").isNotNull())
-    cur = current_versions(df, ["market", "series_id", "obs_date"], "loaded_at", "value")
-    return cur
+    df = filter_since(df, start, "day") if start else df
+    return current_versions(df, ["market", "series_id", "obs_date"], "loaded_at", "value")
 
 
-def policy_rate_monthly(market_obs: DataFrame) -> DataFrame:
+def policy_rate_monthly(market_obs: DataFrame, start: str | None = None) -> DataFrame:
     """Each market's month-end policy rate, preferring the month-end series over the daily one."""
-    cur = market_current(market_obs, INDICATOR_MARKET_SERIES).where(F.col("series_id").isin(POLICY_MONTH_END, POLICY_DAILY))
+    cur = market_current(market_obs, INDICATOR_MARKET_SERIES, start).where(F.col("series_id").isin(POLICY_MONTH_END, POLICY_DAILY))
     source = cur.groupBy("market").agg(
         F.when(F.max(F.col("series_id") == POLICY_MONTH_END), F.lit(POLICY_MONTH_END))
         .otherwise(F.lit(POLICY_DAILY))
@@ -277,9 +279,9 @@ def policy_rate_monthly(market_obs: DataFrame) -> DataFrame:
     return monthly.select("market", "date", F.col("number").alias("policy_rate_pct"), "source_series")
 
 
-def yield_slope_monthly(market_obs: DataFrame) -> DataFrame:
+def yield_slope_monthly(market_obs: DataFrame, start: str | None = None) -> DataFrame:
     """10-year minus 2-year benchmark yield on each month's latest day that has both."""
-    cur = market_current(market_obs, INDICATOR_MARKET_SERIES).where(
+    cur = market_current(market_obs, INDICATOR_MARKET_SERIES, start).where(
         F.col("series_id").isin(YIELD_10Y, YIELD_2Y) & F.col("number").isNotNull()
     )
     days = cur.groupBy("market", "day").agg(
@@ -287,7 +289,7 @@ def yield_slope_monthly(market_obs: DataFrame) -> DataFrame:
         F.max(F.when(F.col("series_id") == YIELD_2Y, F.col("number"))).alias("y2"),
     )
     monthly = monthly_last(days, ["market"], "day", ["y10", "y2"])
-    return monthly.select("market", "date", (F.col("y10") - F.col("y2")).alias("yield_curve_slope_10y_2y_pct"))
+    return monthly.select("market", "date", spread("y10", "y2").alias("yield_curve_slope_10y_2y_pct"))
 
 
 VOLATILITY_METHODS = ("avg", "eom")

@@ -9,7 +9,6 @@ repeats of one row or one hot key never gather in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -112,7 +111,3 @@ def release_composition(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", "release_month", "first_rows", "revision_rows", "repeat_rows")
-
-
-def group_columns(table: str) -> Sequence[str]:
-    return UPSERT_KEYS[table]
