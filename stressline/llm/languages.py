@@ -214,7 +214,7 @@ def training_rows(docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> Data
     ``SAMPLE_CHARACTERS`` long; the only documents that reach the driver."""
     labelled = docs.select("lang", "text").where(F.expr(f"lang is not null and length(text) between 1 and {SAMPLE_CHARACTERS}"))
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    return labelled.join(F.broadcast(sizes), "lang").where(
+    return labelled.join(sizes, "lang").where(
         F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(1_000_000.0 * per_language) / F.col("n")
     ).select("lang", "text")
 
