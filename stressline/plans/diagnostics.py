@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stressline.functions import is_monthly_period, parse_day, parse_number
-from stressline.functions.scalars import DECIMAL_PATTERN, MONTH_PATTERN
+from stressline.functions.scalars import DECIMAL_PATTERN
 from stressline.plans import indicators as I
 
 # Dimension columns profiled per table, and the column naming the place.

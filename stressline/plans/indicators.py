@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stressline.functions import contains_ci, is_monthly_period, parse_day, parse_month, parse_number
+from stressline.functions import contains_ci, is_monthly_period, parse_day, parse_month
 from stressline.functions.scalars import MONTH_PATTERN, spread
 from stressline.operators.selection import (
     carries_labels,

@@ -9,7 +9,6 @@ repeats of one row or one hot key never gather in one task.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
