@@ -144,13 +144,14 @@ def estimated_similarity(a: str, b: str) -> Column:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+    """The pairs (a, b), with any further columns, whose full sets are similar enough."""
+    columns = pairs.columns
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("class_id").alias(side), F.col("shingles").alias(f"{side}_set")), side)
     return (
         pairs.withColumn("common", F.size(F.array_intersect("a_set", "b_set")))
         .where(100 * F.col("common") >= percent * (F.size("a_set") + F.size("b_set") - F.col("common")))
-        .select("a", "b")
+        .select(columns)
     )
 
 
@@ -203,8 +204,16 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     apart = mixed.where("component_id <> largest").select("bucket", F.col("class_id").alias("a"), F.col("low_bits").alias("a_bits"), F.col("component_id").alias("a_component"))
     others = mixed.select("bucket", F.col("class_id").alias("b"), F.col("low_bits").alias("b_bits"), F.col("component_id").alias("b_component"))
     across = apart.join(others, (apart["bucket"] == others["bucket"]) & (F.col("a_component") != F.col("b_component")) & near)
-    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    components = connected_components(links.unionByName(_confirmed(across, sets, percent))).withColumnRenamed("node", "class_id")
+    ends = [F.struct(F.col(side).alias("id"), F.col(f"{side}_component").alias("component")) for side in ("a", "b")]
+    across = across.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct().select(
+        F.col("low.id").alias("a"), F.col("high.id").alias("b"), F.col("low.component").alias("a_component"), F.col("high.component").alias("b_component")
+    )
+    # Components are joined by their ids, so the pairs between two of them count once.
+    bridges = _confirmed(across, sets, percent).select(F.col("a_component").alias("a"), F.col("b_component").alias("b"))
+    merged = connected_components(bridges).select(F.col("node").alias("component_id"), F.col("component_id").alias("merged_id"))
+    components = placed.select("class_id", "component_id").distinct().join(merged, "component_id", "left").select(
+        "class_id", F.coalesce("merged_id", "component_id").alias("component_id")
+    )
 
     named = classes.select("digest", "class_id").join(components, "class_id", "left").select("digest", F.coalesce("component_id", "class_id").alias("component_id"))
     return (
