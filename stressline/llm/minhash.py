@@ -29,6 +29,8 @@ ROWS = 5
 BANDS = HASHES // ROWS
 # Pairs whose estimate is this far below the threshold, five standard deviations, are not confirmed.
 MARGIN = 0.19
+# Shingles that at most so many sets hold are matched set by set.
+RARE = 16
 
 _random = np.random.default_rng(20240229)
 BYTE_VALUES = _random.integers(0, 2**64, 256, np.uint64)
@@ -155,6 +157,25 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _rare_shingles(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What few sets have in common: (class_id, size, frequent), the number of shingles and how many of them more
+    than ``RARE`` sets hold; and (a, b, common), the number of rarer shingles of each pair that has any.
+
+    Two sets have at most the smaller ``frequent`` and ``common`` together in common.
+    """
+    held = sets.select("class_id", F.explode("shingles").alias("shingle"))
+    rare = stored(held.join(held.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE), "shingle"))
+    own = rare.groupBy("class_id").agg(F.count("*").alias("rare"))
+    sizes = sets.select("class_id", F.size("shingles").alias("size")).join(own, "class_id", "left").select(
+        "class_id", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("frequent")
+    )
+    # Texts that share one passage share many shingles, so equal lists of holders are counted before they are paired.
+    holders = rare.where("n > 1").groupBy("shingle").agg(F.sort_array(F.collect_list("class_id")).alias("ids"))
+    pairs = holders.groupBy("ids").agg(F.count("*").alias("n")).select("ids", "n", F.explode("ids").alias("a"))
+    pairs = pairs.select("n", "a", F.explode(F.filter("ids", lambda b: b > F.col("a"))).alias("b"))
+    return sizes, pairs.groupBy("a", "b").agg(F.sum("n").alias("common"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each document (doc_id, text).
 
@@ -166,7 +187,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     the most central class that it shares a bucket with, central meaning that it shares most buckets with
     others. That joins a large group of near copies without comparing its pairs. What remains apart is then
     compared with every class of its buckets outside its own component, so no proposed link between
-    components is lost.
+    components is lost. Copies that were edited too much hold many shingles that few others hold; counting those
+    settles most of their pairs before they are listed.
     """
     signed = stored(sign(docs))
     classes = signed.where("digest is not null").groupBy("digest").agg(
@@ -180,15 +202,15 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.max_by(F.col("class_id"), F.struct("weight", -F.col("class_id"))).alias("hub"), F.max("weight").alias("weight")
     )
     low_bits = members.groupBy("class_id").agg(F.first("low_bits").alias("low_bits"))
-    near = estimated_similarity("a_bits", "b_bits") >= percent / 100 - MARGIN
+    near = estimated_similarity("a_low_bits", "b_low_bits") >= percent / 100 - MARGIN
 
     wanted = members.select("class_id").distinct()
     sets = stored(full_sets(docs.select(F.col("doc_id").cast("bigint").alias("class_id"), "text").join(wanted, "class_id")).dropDuplicates(["class_id"]))
 
     to_hub = (
         members.join(hubs, "bucket").where("class_id <> hub").groupBy(F.col("class_id").alias("b"))
-        .agg(F.max_by(F.col("hub"), F.struct("weight", -F.col("hub"))).alias("a"), F.first("low_bits").alias("b_bits"))
-        .join(low_bits.select(F.col("class_id").alias("a"), F.col("low_bits").alias("a_bits")), "a")
+        .agg(F.max_by(F.col("hub"), F.struct("weight", -F.col("hub"))).alias("a"), F.first("low_bits").alias("b_low_bits"))
+        .join(low_bits.select(F.col("class_id").alias("a"), F.col("low_bits").alias("a_low_bits")), "a")
         .where(near).select("a", "b")
     )
     links = stored(_confirmed(to_hub, sets, percent))
@@ -201,11 +223,24 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.max_by("component_id", F.struct("n", "component_id")).alias("largest"), F.count("*").alias("components")
     ).where("components > 1")
     mixed = placed.join(largest, "bucket")
-    apart = mixed.where("component_id <> largest").select("bucket", F.col("class_id").alias("a"), F.col("low_bits").alias("a_bits"), F.col("component_id").alias("a_component"))
-    others = mixed.select("bucket", F.col("class_id").alias("b"), F.col("low_bits").alias("b_bits"), F.col("component_id").alias("b_component"))
-    across = apart.join(others, (apart["bucket"] == others["bucket"]) & (F.col("a_component") != F.col("b_component")) & near)
-    ends = [F.struct(F.col(side).alias("id"), F.col(f"{side}_component").alias("component")) for side in ("a", "b")]
-    across = across.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct().select(
+    sizes, rare_pairs = _rare_shingles(sets.join(mixed.select("class_id").distinct(), "class_id"))
+    sizes = stored(sizes.join(placed.select("class_id", "component_id").distinct(), "class_id"))
+    mixed = mixed.join(sizes.drop("component_id"), "class_id")
+
+    def side(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        return rows.select(*keys, *(F.col(c).alias(name if c == "class_id" else f"{name}_{c}") for c in rows.columns if c not in keys))
+
+    def possible(common: Column) -> Column:
+        return (F.col("a_component_id") != F.col("b_component_id")) & (100 * common >= percent * (F.col("a_size") + F.col("b_size") - common))
+
+    frequent = F.least("a_frequent", "b_frequent")
+    apart = side(mixed.where("component_id <> largest").drop("largest", "components"), "a", "bucket")
+    others = side(mixed.drop("largest", "components"), "b", "bucket")
+    across = apart.join(others, (apart["bucket"] == others["bucket"]) & possible(frequent) & near)
+    by_rare = rare_pairs.join(side(sizes, "a"), "a").join(side(sizes, "b"), "b").where(possible(frequent + F.col("common")))
+    ends = [F.struct(F.col(end).alias("id"), F.col(f"{end}_component_id").alias("component")) for end in ("a", "b")]
+    ends = [F.least(*ends).alias("low"), F.greatest(*ends).alias("high")]
+    across = across.select(*ends).unionByName(by_rare.select(*ends)).distinct().select(
         F.col("low.id").alias("a"), F.col("high.id").alias("b"), F.col("low.component").alias("a_component"), F.col("high.component").alias("b_component")
     )
     # Components are joined by their ids, so the pairs between two of them count once.
