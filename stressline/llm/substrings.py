@@ -181,20 +181,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for first, texts in text_groups(batch.column(1)):
                 if any(len(t) >= LENGTH for t in texts):
-                    text, key, start, length = anchors(texts)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(key), batch.column(0).take(pa.array(first + text)), pa.array(start * 128 + length)], ["key", "doc_id", "place"]
-                    )
+                    text, key, _, _ = anchors(texts)
+                    by = np.lexsort((key, text))
+                    text, key = text[by], key[by]
+                    new = (np.diff(text, prepend=-1) != 0) | (key != np.roll(key, 1))
+                    yield pa.RecordBatch.from_arrays([pa.array(key[new]), batch.column(0).take(pa.array(first + text[new]))], ["key", "doc_id"])
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_groups(batch.column(1)):
-                places = batch.column(2).slice(first, len(texts))
-                if places.null_count == len(places):
+                keys = batch.column(2).slice(first, len(texts))
+                if keys.null_count == len(keys):
                     continue
-                doc = np.repeat(np.arange(len(texts)), places.value_lengths().fill_null(0).to_numpy())
-                key, place = (places.flatten().field(f).to_numpy() for f in ("key", "place"))
-                start, length = place >> 7, place & 127
+                # The texts' anchors are found again, which costs less than moving their places.
+                texts = [t if k else b"" for t, k in zip(texts, keys.is_valid().to_pylist())]
+                doc, key, start, length = anchors(texts)
+                ends = np.searchsorted(doc, np.arange(len(texts) + 1))
+                shared = np.concatenate([np.isin(key[a:b], keys[i].values.to_numpy()) if b > a else np.zeros(0, bool) for i, (a, b) in enumerate(zip(ends[:-1], ends[1:]))])
+                doc, key, start, length = doc[shared], key[shared], start[shared], length[shared]
                 passages = [texts[d][s : s + n] for d, s, n in zip(doc.tolist(), start.tolist(), length.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key), batch.column(0).take(pa.array(first + doc)), pa.array(start), pa.array(passages, pa.binary())],
@@ -246,15 +250,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.where(F.octet_length("text") >= LENGTH).select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("end"))
     firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = texts.join(firsts, "digest").where("doc_id > first").select("doc_id", F.lit(0).cast("bigint").alias("begin"), F.col("end").cast("bigint"))
-    found = placed.join(copies.select("doc_id"), "doc_id", "left_anti").mapInArrow(filed, "key bigint, doc_id bigint, place bigint")
+    # An anti-join would be pushed below the exchange of the texts, which then moved them a second time.
+    repeats = copies.select("doc_id", F.lit(True).alias("copy")).distinct()
+    found = placed.join(repeats, "doc_id", "left").where("copy is null").select("doc_id", "text").mapInArrow(filed, "key bigint, doc_id bigint")
     same = Window.partitionBy("key")
     shared = found.withColumns({"least": F.min("doc_id").over(same), "most": F.max("doc_id").over(same)}).where("least < most")
-    places = (
-        shared.select("doc_id", "key", "place").repartition(partitions, "doc_id")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("places"))
-    )
+    keys = shared.select("doc_id", "key").repartition(partitions, "doc_id").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     runs = (
-        placed.join(places, "doc_id", "left").select("doc_id", "text", "places")
+        placed.join(keys, "doc_id", "left").select("doc_id", "text", "keys")
         .mapInArrow(cut_out, "key bigint, doc_id bigint, start bigint, passage binary")
         .repartition(partitions, "key").sortWithinPartitions("key")
         .mapInArrow(compared, "doc_id bigint, begin bigint, end bigint")
