@@ -197,8 +197,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 texts = [t if k else b"" for t, k in zip(texts, keys.is_valid().to_pylist())]
                 doc, key, start, length = anchors(texts)
                 ends = np.searchsorted(doc, np.arange(len(texts) + 1))
-                shared = np.concatenate([np.isin(key[a:b], keys[i].values.to_numpy()) if b > a else np.zeros(0, bool) for i, (a, b) in enumerate(zip(ends[:-1], ends[1:]))])
-                doc, key, start, length = doc[shared], key[shared], start[shared], length[shared]
+                shared, high = np.zeros(len(doc), bool), (key >> 32).astype(np.int32)
+                for i in np.flatnonzero(np.diff(ends)):
+                    shared[ends[i] : ends[i + 1]] = np.isin(high[ends[i] : ends[i + 1]], keys[i].values.to_numpy())
+                # By anchor, equal passages lie side by side and shrink when the exchange compresses them.
+                by = np.flatnonzero(shared)
+                by = by[np.argsort(key[by], kind="stable")]
+                doc, key, start, length = doc[by], key[by], start[by], length[by]
                 passages = [texts[d][s : s + n] for d, s, n in zip(doc.tolist(), start.tolist(), length.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key), batch.column(0).take(pa.array(first + doc)), pa.array(start), pa.array(passages, pa.binary())],
@@ -255,7 +260,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = placed.join(repeats, "doc_id", "left").where("copy is null").select("doc_id", "text").mapInArrow(filed, "key bigint, doc_id bigint")
     same = Window.partitionBy("key")
     shared = found.withColumns({"least": F.min("doc_id").over(same), "most": F.max("doc_id").over(same)}).where("least < most")
-    keys = shared.select("doc_id", "key").repartition(partitions, "doc_id").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    # Half a key finds an anchor in its own text; one picked by chance shares no passage and is left alone.
+    keys = shared.select("doc_id", F.shiftright("key", 32).cast("int").alias("key")).repartition(partitions, "doc_id").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     runs = (
         placed.join(keys, "doc_id", "left").select("doc_id", "text", "keys")
         .mapInArrow(cut_out, "key bigint, doc_id bigint, start bigint, passage binary")
