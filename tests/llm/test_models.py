@@ -86,16 +86,47 @@ def test_text_scores_equal_word_frequencies_and_prefer_learned_text(spark, monke
     assert found[101].score < found[100].score < 0
 
 
+def mixing_model(texts, others):
+    """Strings of all texts with their counts in the first ones, the short contexts, weights and map."""
+    learned, held_out = (mixing.byte_strings(t)[0] for t in (texts, others))
+    strings, n = mixing.add_equal(np.append(learned, held_out), np.repeat([1, 0], [len(learned), len(held_out)]))
+    short = mixing.short_contexts(*mixing.add_equal(mixing.pairs_of(strings, mixing.SHORT), n))
+    return strings, n, short, *mixing.learn_mixing(lambda weights: mixing.learning_sums(strings, n, short, weights))
+
+
 def test_bit_probabilities_of_all_next_bytes_sum_to_one():
-    counts = np.zeros((len(mixing.ORDERS), 2, mixing.SLOTS))
-    mixing.count_bits([b"the", b"then", b"than"], np.array([5, 2, 1]), counts)
-    model = mixing.fit_mixing(counts, [[b"the", b"then"]])
-    # A word of one byte and its closing blank: the blank's share is the same for all, so sum over both bytes.
-    bits = mixing.WordBits([bytes([b]) for b in range(256) if b != 32])
-    inputs = np.stack([model.odds[k][s].ravel() for k, s in enumerate(bits.slots)], axis=1)
-    _, p, _ = model.predict(inputs, model.gates(inputs, bits))
-    each = np.where(bits.bits.ravel() == 1, p, 1 - p).reshape(-1, 8).prod(axis=1)[::2].sum()
-    blank = mixing.WordBits([b""])
-    inputs = np.stack([model.odds[k][s].ravel() for k, s in enumerate(blank.slots)], axis=1)
-    _, p, _ = model.predict(inputs, model.gates(inputs, blank))
-    assert each + np.where(blank.bits.ravel() == 1, p, 1 - p).prod() == pytest.approx(1)
+    every = [b"th" + bytes([b]) for b in range(256) if not bytes([b]).isspace() and not 65 <= b <= 90]
+    strings, *model = mixing_model([b"the then the", b"than the"], every)
+    start = mixing.byte_strings([b"th"])[0][2] & ~255  # what comes after "th" at the start of a text
+    missing = start + np.setdiff1d(np.arange(256), strings[strings & ~255 == start] & 255)
+    by = np.argsort(np.append(strings, missing))
+    strings, n = np.append(strings, missing)[by], np.append(model[0], np.zeros(len(missing), int))[by]
+    short = mixing.short_contexts(*mixing.add_equal(mixing.pairs_of(strings, mixing.SHORT), n))
+    scores = mixing.string_scores(strings, n, short, *model[2:])
+    assert (strings & ~255 == start).sum() == 256
+    assert (10 ** scores[strings & ~255 == start]).sum() == pytest.approx(1)
+
+
+def test_every_context_has_its_own_counts():
+    random = np.random.default_rng(5)
+    text = bytes(random.choice(list(b"abcdefghijklmnopqrstuvwxyz0123456789"), 300_000))  # over 2 million different contexts of bits
+    strings, n = np.unique(mixing.byte_strings([text])[0], return_counts=True)
+    short = mixing.short_contexts(*mixing.add_equal(mixing.pairs_of(strings, mixing.SHORT), n))
+    found = np.concatenate([counts for _, counts in mixing.evidence(strings, n, short)])
+    for k, order in enumerate(mixing.ORDERS):
+        exact = Counter(text[i - order : i] for i in range(order, len(text) + 1))
+        for i in random.integers(0, len(strings), 300):
+            last = bytes(int(strings[i]) >> 8 * (7 - back) & 255 for back in range(order, 0, -1))
+            if not {0, 32} & set(last):
+                assert found[i, 0, k] == exact[last]
+
+
+def test_scores_do_not_depend_on_how_strings_are_spread(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    rows = [(i, t, i % 5 != 1) for i, t in enumerate(texts(ENGLISH + GERMAN, 80, random))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, learn boolean")
+    strings, n, short, *model = mixing_model([t.encode() for _, t, learn in rows if learn], [t.encode() for _, t, learn in rows if not learn])
+    score = dict(zip(strings.tolist(), mixing.string_scores(strings, n, short, *model)))
+    monkeypatch.setattr(mixing, "HEAD_STRINGS", 50)  # so that most strings take the join
+    found = {r.doc_id: r.score for r in mixing.score_texts(docs).collect()}
+    assert found == pytest.approx({i: sum(score[s] for s in mixing.byte_strings([t.encode()])[0].tolist()) for i, t, _ in rows})
