@@ -1,7 +1,7 @@
 """Log-probabilities of text by logistic context mixing.
 
 Text is predicted bit by bit. Several predictors, each with the last few bytes as its context, know how often
-both bits came there in training text. Their log-odds are mixed with weights that depend on the bit's place, and
+both bits came there in training text. Contexts run on from word to word. Their log-odds are mixed with weights that depend on the bit's place, and
 the mixed probability is refined by a map from what was predicted to what happened.
 
 A byte's probability depends on itself and the six bytes before it. So these strings of seven bytes are
@@ -35,7 +35,9 @@ GATES, STEPS = 32 * (len(ORDERS) + 1), 25
 # Strings that are looked at together, and that a task counts before it hands them on.
 CHUNK = 250_000
 SLICE = 20_000
-COUNTED_STRINGS = 4_000_000
+COUNTED_STRINGS = 2_500_000
+# Bytes of text whose strings are looked at together; each takes about 50 bytes of memory.
+TEXT_BYTES = 1_000_000
 # The most frequent words and strings, whose scores every task holds; documents' others are joined.
 HEAD_WORDS = 65_536
 HEAD_STRINGS = 1 << 21
@@ -62,11 +64,8 @@ def byte_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.array([len(t) for t in padded])
     begins = np.cumsum(lengths) - lengths
     strings = np.zeros(len(data) - LONGEST, np.int64)
-    inside = np.ones(len(strings), bool)
     for back in range(1, LONGEST + 1):
-        earlier = data[LONGEST - back : len(data) - back]
-        strings = strings << 8 | earlier * inside
-        inside &= earlier != END[0]
+        strings = strings << 8 | data[LONGEST - back : len(data) - back]
     strings = strings << 8 | data[LONGEST:]
     real = np.ones(len(data), bool)
     real[begins[:, None] + np.arange(LONGEST)] = False
@@ -163,10 +162,13 @@ def learning_sums(strings: np.ndarray, n: np.ndarray, short: Short, weights: np.
         times = np.repeat(n[part][learned], 8).astype(float)
         p, step = mix(inputs, gates, weights)
         total[:, 0] -= np.bincount(gates, times * np.log(p), GATES)
+        missed = times * (1 - p)
         for a in range(size):
-            total[:, 1 + a] += np.bincount(gates, times * (1 - p) * inputs[:, a], GATES)
+            slope = missed * inputs[:, a]
+            total[:, 1 + a] += np.bincount(gates, slope, GATES)
+            slope *= p
             for b in range(a + 1):
-                curve = np.bincount(gates, times * p * (1 - p) * inputs[:, a] * inputs[:, b], GATES)
+                curve = np.bincount(gates, slope * inputs[:, b], GATES)
                 total[:, 1 + size + a * size + b] += curve
                 if a != b:
                     total[:, 1 + size + b * size + a] += curve
@@ -245,8 +247,12 @@ def string_counts(docs: DataFrame) -> DataFrame:
         def summed() -> tuple[np.ndarray, np.ndarray]:
             return add_equal(*map(np.concatenate, zip(*waiting)))
 
+        def handed_on(strings: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for i in range(0, len(strings), CHUNK):
+                yield pa.RecordBatch.from_arrays([pa.array(c[i : i + CHUNK]) for c in (strings, n)], ["string", "n"])
+
         for batch in batches:
-            for first, texts in text_groups(batch.column(0)):
+            for first, texts in text_groups(batch.column(0), TEXT_BYTES):
                 learn = batch.column(1).slice(first, len(texts)).to_pylist()
                 for flag in (True, False):
                     chosen = [t for t, known in zip(texts, learn) if bool(known) == flag]
@@ -255,10 +261,10 @@ def string_counts(docs: DataFrame) -> DataFrame:
                         waiting.append((strings, n * flag))
                 if sum(len(strings) for strings, _ in waiting) > COUNTED_STRINGS:
                     waiting = [summed()]
-                    if len(waiting[0][0]) > COUNTED_STRINGS // 2:
-                        yield pa.RecordBatch.from_arrays([*map(pa.array, waiting.pop())], ["string", "n"])
+                    if len(waiting[0][0]) > 0.6 * COUNTED_STRINGS:
+                        yield from handed_on(*waiting.pop())
                         waiting = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        yield pa.RecordBatch.from_arrays([*map(pa.array, summed())], ["string", "n"])
+        yield from handed_on(*summed())
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
@@ -348,7 +354,7 @@ def mixing_scores(docs: DataFrame) -> DataFrame:
         """One row for each document with the sum of its frequent strings, and one for each other string."""
         known, values = head.value
         for batch in batches:
-            for first, texts in text_groups(batch.column(1)):
+            for first, texts in text_groups(batch.column(1), TEXT_BYTES):
                 strings, begins = byte_strings(texts)
                 strings, at = np.unique(strings, return_inverse=True)
                 place = np.searchsorted(known, strings)

@@ -130,3 +130,10 @@ def test_scores_do_not_depend_on_how_strings_are_spread(spark, monkeypatch):
     monkeypatch.setattr(mixing, "HEAD_STRINGS", 50)  # so that most strings take the join
     found = {r.doc_id: r.score for r in mixing.score_texts(docs).collect()}
     assert found == pytest.approx({i: sum(score[s] for s in mixing.byte_strings([t.encode()])[0].tolist()) for i, t, _ in rows})
+
+
+def test_order_of_words_counts(spark):
+    rows = [(i, "red fox ran far", True) for i in range(30)] + [(100, "red fox ran far", False), (101, "far ran fox red", False)]
+    found = {r.doc_id: r for r in mixing.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, learn boolean")).collect()}
+    assert found[100].base_score == pytest.approx(found[101].base_score)
+    assert found[100].score > found[101].score + 1
