@@ -25,13 +25,14 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 # Bits per character that a window of each character class needs; digits alone are never a key.
 MIN_ENTROPY = {"hex": 3.0, "alphanumeric": 3.5, "base64": 3.7}
-# Long strings that are known to be harmless: identifiers in 8-4-4-4-12 form, words joined by
-# dashes, underscores or slashes with a number at most, and placeholders.
+# Long strings that are known to be harmless: identifiers in 8-4-4-4-12 form, and words joined by
+# dashes, underscores or slashes with a number at most.
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
     r"|[=/_+-]*([A-Z]?[a-z]+|[A-Z]+|[0-9]+)([=/_+-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[=/_+-]*"
-    r"|.*(example|placeholder|x{8}|X{8}|0{12}|1234567890).*"
 )
+# Parts of strings that are known to be harmless; what stands before and after them may still be a key.
+PLACEHOLDER = re.compile(r"example|placeholder|x{8,}|X{8,}|0{12,}|1234567890")
 
 # c * log2(c) for each count that a window can hold.
 COUNT_BITS = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
@@ -46,15 +47,24 @@ def character_class(text: str) -> str | None:
     return "alphanumeric" if text.isalnum() else "base64"
 
 
+def candidates(text: str) -> Iterator[tuple[int, str]]:
+    """Start and characters of the strings that may be random keys, without placeholders."""
+    for match in CANDIDATE.finditer(text):
+        start = match.start()
+        for known in PLACEHOLDER.finditer(text, start, match.end()):
+            yield start, text[start : known.start()]
+            start = known.end()
+        yield start, text[start : match.end()]
+
+
 def entropy_spans(text: str) -> Iterator[tuple[int, int]]:
     """Maximal stretches of candidate strings whose every character lies in a high-entropy window.
 
     The window's character counts change by one character in and one out, so a string takes time in
     proportion to its length.
     """
-    for match in CANDIDATE.finditer(text):
-        word = match[0]
-        kind = character_class(word)
+    for start, word in candidates(text):
+        kind = character_class(word) if len(word) >= WINDOW else None
         if kind is None or ALLOWED.fullmatch(word):
             continue
         counts: dict[str, int] = {}
@@ -67,7 +77,7 @@ def entropy_spans(text: str) -> Iterator[tuple[int, int]]:
                 if math.log2(WINDOW) - bits / WINDOW >= MIN_ENTROPY[kind]:
                     first = i - WINDOW + 1
                     if begun is not None and first > end:
-                        yield match.start() + begun, match.start() + end
+                        yield start + begun, start + end
                         begun = None
                     begun, end = first if begun is None else begun, i + 1
                 gone = word[i - WINDOW + 1]
@@ -75,7 +85,7 @@ def entropy_spans(text: str) -> Iterator[tuple[int, int]]:
                 counts[gone] = n - 1
                 bits += COUNT_BITS[n - 1] - COUNT_BITS[n]
         if begun is not None:
-            yield match.start() + begun, match.start() + end
+            yield start + begun, start + end
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:

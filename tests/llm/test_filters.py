@@ -79,6 +79,14 @@ def test_random_strings_are_found_and_harmless_ones_are_not():
     assert all(secrets.find_spans(t) == [] for t in [*harmless, "", None])
 
 
+def test_random_part_beside_a_placeholder_is_found():
+    key = "/live/sk9fJ3kQ2mZx81LpVt7"  # made up for this test
+    for before, after in [("/example", ""), ("", "/placeholder"), ("xxxxxxxxxx", "=1234567890"), ("000000000000", "/example")]:
+        (kind, start, end), = secrets.find_spans(before + key + after)
+        assert kind == "entropy" and start >= len(before) and key[6:] in (before + key + after)[start:end]
+    assert secrets.find_spans("/example/sk9fJ3kQ2m/placeholder/Zx81LpVt7") == []
+
+
 def test_window_entropy_equals_a_full_count():
     random = np.random.default_rng(6)
     for _ in range(50):
