@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ PIECE = 16
 # 8-byte words that quicksort compares, and all words of a suffix; the last one is padded.
 SHALLOW, DEEP = 3, -(-LENGTH // 8)
 SMALL = 4096
-# Bytes of passages sorted at once, apart from a single anchor's.
+# Bytes of passages sorted at once. An anchor with more has its strings spread over all tasks.
 SORT_BYTES = 8_000_000
 
 
@@ -163,7 +164,48 @@ def _sorted_passages(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, pas
     return pa.RecordBatch.from_arrays([pa.array(docs[rows]), pa.array(begins), pa.array(ends)], ["doc_id", "begin", "end"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def mark_copies(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each batch, and which of its rows equal a smaller document's in ``columns``.
+
+    Rows come ordered by ``columns`` and doc_id, so that only the row before has to be remembered.
+    """
+    last, least = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        docs, same = batch["doc_id"].to_numpy(), np.ones(batch.num_rows, bool)
+        for column in (batch[c] for c in columns):
+            same[1:] &= pc.equal(column[1:], column[:-1]).fill_null(False).to_numpy(zero_copy_only=False)
+        same[0] = [batch[c][0].as_py() for c in columns] == last
+        head = np.maximum.accumulate(np.where(same, -1, np.arange(len(docs))))
+        first = np.where(head < 0, least, docs[head])
+        yield batch, same & (docs > first)
+        last, least = [batch[c][-1].as_py() for c in columns], first[-1]
+
+
+def single_strings(passages: pa.Table) -> Iterator[pa.RecordBatch]:
+    """(doc_id, begin, end, string) of every 50-byte string of the passages."""
+    for i in range(0, passages.num_rows, 2000):
+        part = passages.slice(i, 2000)
+        texts = part["passage"].to_pylist()
+        lengths = np.array([len(t) for t in texts])
+        counts = lengths - LENGTH + 1
+        row = np.repeat(np.arange(len(texts)), counts)
+        within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[(np.cumsum(lengths) - lengths)[row] + within]
+        offsets = np.arange(len(row) + 1, dtype=np.int32) * LENGTH
+        begin = part["start"].to_numpy()[row] + within
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(part["doc_id"].to_numpy()[row]), pa.array(begin), pa.array(begin + LENGTH),
+                pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets), pa.py_buffer(strings.tobytes())]),
+            ],
+            ["doc_id", "begin", "end", "string"],
+        )
+
+
+def remove_repeats(docs: DataFrame, sort_bytes: int = SORT_BYTES) -> DataFrame:
     """(doc_id, text, removed, kept) for each document (doc_id, text).
 
     ``removed`` holds the maximal runs (begin, end) of UTF-8 bytes that are covered by 50-byte strings which also
@@ -211,23 +253,47 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 )
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Repeated runs, without ``string``; and the strings of anchors with too many different passages."""
         waiting: list[pa.RecordBatch] = []
+        spread = None  # the anchor whose strings are being handed on
 
-        def sort(ready: pa.Table) -> pa.RecordBatch:
-            return _sorted_passages(*(ready[c].to_numpy() for c in ("key", "doc_id", "start")), ready["passage"].to_pylist())
+        def runs(docs: pa.Array, begins: pa.Array, ends: pa.Array) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([docs, begins, ends, pa.nulls(len(docs), pa.binary())], ["doc_id", "begin", "end", "string"])
 
-        for batch in batches:
+        def sort(ready: pa.Table) -> pa.RecordBatch:
+            return runs(*_sorted_passages(*(ready[c].to_numpy() for c in ("key", "doc_id", "start")), ready["passage"].to_pylist()).columns)
+
+        for batch, copy in mark_copies(batches, ["key", "passage"]):
+            copies, batch = batch.filter(pa.array(copy)), batch.filter(pa.array(~copy))
+            if copies.num_rows:
+                yield runs(copies["doc_id"], copies["start"], pc.add(copies["start"], pc.binary_length(copies["passage"]).cast(pa.int64())))
+            if spread is not None:
+                more = int(np.searchsorted(batch["key"].to_numpy(), spread, "right"))
+                yield from single_strings(pa.Table.from_batches([batch.slice(0, more)]))
+                batch = batch.slice(more)
+            if not batch.num_rows:
+                continue
+            spread = None
             waiting.append(batch)
-            if sum(b.nbytes for b in waiting) >= SORT_BYTES:
+            if sum(b.nbytes for b in waiting) >= sort_bytes:
                 table = pa.Table.from_batches(waiting)
                 keys = table["key"].to_numpy()
                 done = int(np.searchsorted(keys, keys[-1]))  # the last anchor may go on
                 if done:
                     yield sort(table.slice(0, done))
-                    waiting = table.slice(done).to_batches()
-        if waiting and sum(b.num_rows for b in waiting):
+                table = table.slice(done)
+                waiting = table.to_batches()
+                if table.nbytes >= sort_bytes:
+                    yield from single_strings(table)
+                    waiting, spread = [], keys[-1]
+        if waiting:
             yield sort(pa.Table.from_batches(waiting))
 
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, copy in mark_copies(batches, ["string"]):
+            run = batch["string"].is_null().to_numpy(zero_copy_only=False)
+            yield batch.select(["doc_id", "begin", "end"]).filter(pa.array(copy | run))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_groups(batch.column(1)):
@@ -265,8 +331,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     runs = (
         placed.join(keys, "doc_id", "left").select("doc_id", "text", "keys")
         .mapInArrow(cut_out, "key bigint, doc_id bigint, start bigint, passage binary")
-        .repartition(partitions, "key").sortWithinPartitions("key")
-        .mapInArrow(compared, "doc_id bigint, begin bigint, end bigint")
+        .repartition(partitions, "key").sortWithinPartitions("key", "passage", "doc_id")
+        .mapInArrow(compared, "doc_id bigint, begin bigint, end bigint, string binary")
+        .repartition(partitions, F.when(F.col("string").isNull(), F.col("doc_id")).otherwise(F.xxhash64("string")))
+        .sortWithinPartitions("string", "doc_id")
+        .mapInArrow(judged, "doc_id bigint, begin bigint, end bigint")
         .unionByName(copies)
         .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("runs"))
     )

@@ -129,10 +129,12 @@ def test_repeated_passages_equal_brute_force(spark):
     rows += [(100, rows[0][1]), (101, "é" * 60), (102, "xé" + "é" * 70), (103, "!" * 300), (104, "!" * 49), (105, "!" * 50), (106, None), (107, "")]
     rows += [(108, rows[1][1][:70] + rows[2][1][10:90])]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], DOCS)
-    found = {
-        r.doc_id: (sum(e - b for b, e in r.removed), hashlib.sha256(bytes(r.kept)).hexdigest()) for r in substrings.remove_repeats(docs).collect()
-    }
-    assert found == without_repeats(rows)
+    for sort_bytes in (substrings.SORT_BYTES, 2000, 1):  # anchors sorted whole, some of them spread, and all
+        found = {
+            r.doc_id: (sum(e - b for b, e in r.removed), hashlib.sha256(bytes(r.kept)).hexdigest())
+            for r in substrings.remove_repeats(docs, sort_bytes).collect()
+        }
+        assert found == without_repeats(rows)
     assert substrings.remove_repeats(docs.limit(0)).count() == 0
 
 
