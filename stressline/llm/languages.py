@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stressline.llm.text_rows import text_groups
@@ -26,11 +26,15 @@ UNKNOWN = "und"
 FEATURES = 1 << 18
 # Words labelled as one chain; longer texts are several chains.
 CHAIN = 64
-# Labelled documents of each language that the weights are learned from, and their longest text.
+# The weights are learned from so many labelled documents of each language, from so much of each text, and for the
+# most frequent languages only.
 SAMPLE_DOCUMENTS = 400
 SAMPLE_CHARACTERS = 50_000
+MOST_LANGUAGES = 1000
 TRAINING_CHAINS = 12_000
 EPOCHS = 3
+# Bytes of text labelled at once; a word takes some hundred bytes of memory meanwhile.
+LABELLED_BYTES = 1_000_000
 # Distinct words whose scores a Python worker remembers.
 MOST_WORDS = 400_000
 
@@ -209,14 +213,18 @@ class Labeller:
         return result / np.maximum(counts, 1)[:, None]
 
 
+def drawn(row: str, share: Column) -> Column:
+    """Whether a row belongs to a sample of about the given share, by a hash of its id."""
+    return F.abs(F.xxhash64(row).cast("double")) < share * float(1 << 63)
+
+
 def training_rows(docs: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """About ``per_language`` labelled texts of each language, chosen by hash, at most
-    ``SAMPLE_CHARACTERS`` long; the only documents that reach the driver."""
-    labelled = docs.select("lang", "text").where(F.expr(f"lang is not null and length(text) between 1 and {SAMPLE_CHARACTERS}"))
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    return labelled.join(sizes, "lang").where(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(1_000_000.0 * per_language) / F.col("n")
-    ).select("lang", "text")
+    """About ``per_language`` labelled texts (lang, text) of each of the ``MOST_LANGUAGES`` most frequent languages,
+    drawn by ``doc_id`` and cut after ``SAMPLE_CHARACTERS``; the only documents that reach the driver."""
+    labelled = docs.where("lang is not null and length(text) > 0")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("labelled")).orderBy(F.desc("labelled"), "lang").limit(MOST_LANGUAGES)
+    sample = labelled.select("doc_id", "lang", "text").join(F.broadcast(sizes), "lang").where(drawn("doc_id", per_language / F.col("labelled")))
+    return sample.select("lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
 
 
 def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -234,7 +242,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         labeller, names = labellers[0], sent.value.languages
         for column in texts:
             found = []
-            for _, group in text_groups(column):
+            for _, group in text_groups(column, LABELLED_BYTES):
                 for text, shares in zip(group, labeller.shares(group)):
                     if not names or not has_letter(text):
                         found.append((UNKNOWN, 0.0))
@@ -254,7 +262,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
-    """A model of the languages in ``docs`` (lang, text), learned from a bounded sample."""
+    """A model of the languages in ``docs`` (doc_id, lang, text), learned from a bounded sample."""
     return fit_languages([(r["lang"], r["text"]) for r in training_rows(docs).collect()])
 
 

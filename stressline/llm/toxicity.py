@@ -115,9 +115,9 @@ def fit_toxicity(toxic: list[bytes], unlabelled: list[bytes], prior: float, step
 
 
 def _sampled(docs: DataFrame, most: int) -> list[bytes]:
-    """At most about ``most`` texts, chosen by hash."""
-    n = docs.count()
-    chosen = docs.where(F.pmod(F.xxhash64("text", F.lit(most)), F.lit(1_000_000)) < F.lit(1_000_000.0 * most / max(n, 1)))
+    """About ``most`` texts, or all if there are fewer, drawn by ``doc_id``: copies of a text are drawn one by one."""
+    share = F.lit(most / max(docs.count(), 1))
+    chosen = docs.where(F.abs(F.xxhash64("doc_id", F.lit(most)).cast("double")) <= share * float(1 << 63))
     return [(r[0] or "").encode() for r in chosen.select("text").toLocalIterator()]
 
 

@@ -49,7 +49,7 @@ def test_languages_of_unseen_and_odd_texts(spark, language_model):
     found = {r.doc_id: r for r in languages.label_languages(docs, language_model).collect()}
     assert {i: r.lang_pred for i, r in found.items()} == {i: lang for i, _, lang in rows}
     assert all(0 <= r.score <= 1 for r in found.values())
-    nothing = languages.learn_languages(docs.selectExpr("cast(null as string) as lang", "text"))
+    nothing = languages.learn_languages(docs.selectExpr("doc_id", "cast(null as string) as lang", "text"))
     assert {r.lang_pred for r in languages.label_languages(docs, nothing).collect()} == {"und"}
 
 
@@ -137,3 +137,13 @@ def test_order_of_words_counts(spark):
     found = {r.doc_id: r for r in mixing.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, learn boolean")).collect()}
     assert found[100].base_score == pytest.approx(found[101].base_score)
     assert found[100].score > found[101].score + 1
+
+
+def test_samples_stay_bounded_when_texts_repeat(spark):
+    copies = spark.range(40_000).selectExpr("id as doc_id", "'one text' as text", "if(id % 2 = 0, 'en', 'fr') as lang")
+    rare = spark.createDataFrame([(50_000, "langer Text " * 9000, "de")], "doc_id bigint, text string, lang string")
+    found = languages.training_rows(copies.union(rare), 100).groupBy("lang").agg({"text": "count"}).collect()
+    sizes = dict(map(tuple, found))
+    assert sizes["de"] == 1 and 50 < sizes["en"] < 200 and 50 < sizes["fr"] < 200
+    assert 50 < len(toxicity._sampled(copies, 100)) < 200
+    assert len(toxicity._sampled(rare, 100)) == 1
