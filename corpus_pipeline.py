@@ -18,11 +18,12 @@ from stressline.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without a recognisable language: NULL texts and texts without a letter.
 
-    The languages are learned from the labelled documents; ``lang`` itself stays as it is.
+    The languages are learned from the labelled documents. A document without a ``lang`` gets the predicted one.
     """
-    rows = docs.select(F.struct("*").alias("document"), "text")
+    rows = docs.select(F.struct("*").alias("document"), F.col("text"))
     labelled = languages.label_languages(rows, languages.learn_languages(docs))
-    return labelled.where(F.col("lang_pred") != languages.UNKNOWN).select("document.*")
+    known = labelled.where(F.col("lang_pred") != languages.UNKNOWN).select("document.*", "lang_pred")
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
