@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stressline.plans import composite as C
 from stressline.plans import indicators as I
+from stressline.plans import realtime as R
 from stressline.sources.tables import LandedTables
 
 
@@ -94,8 +95,8 @@ def indicator_series(spark: SparkSession, tables_dir: str) -> dict[str, DataFram
 
 
 def indicator_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = indicator_series(spark, tables_dir)
-    return C.indicator_panel(_t(spark, tables_dir).geo_units, *s.values())
+    t = _t(spark, tables_dir)
+    return C.indicator_panel(t.geo_units, *I.panel_series(t))
 
 
 def _frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,6 +175,31 @@ def parent_geo_stress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.parent_geo_stress(overall_stress_index(spark, tables_dir), _t(spark, tables_dir).geo_units)
 
 
+# --------------------------------------------------------------------------- the index in real time
+
+
+def indicator_vintage_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The indicator panel as it stood at the end of each month in which rows landed."""
+    return R.indicator_vintage_panel(_t(spark, tables_dir))
+
+
+def realtime_stress_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vintage's newest value of the overall index, beside today's value for the same month."""
+    return R.realtime_stress_index(indicator_vintage_panel(spark, tables_dir), overall_stress_index(spark, tables_dir))
+
+
+def early_warning_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the index tells months ahead of a recession from others, in real time and with hindsight."""
+    return R.early_warning_skill(realtime_stress_index(spark, tables_dir).checkpoint())
+
+
+def stress_index_diff_report(
+    spark: SparkSession, tables_dir: str, before: str = "2023-07-01 00:00:00", after: str = "2026-07-01 00:00:00"
+) -> DataFrame:
+    """Which indicator months changed between two moments, to explain a refresh of the stored index."""
+    return R.stress_index_diff_report(_t(spark, tables_dir), before, after)
+
+
 # --------------------------------------------------------------------------- stand-in regional index
 
 
@@ -220,9 +246,9 @@ market_daily_upsert = _upsert("market_daily_obs")
 
 
 def cpi_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from stressline.plans import revisions as R
+    from stressline.plans import revisions
 
-    return R.cpi_revision_history(_t(spark, tables_dir).price_index_obs)
+    return revisions.cpi_revision_history(_t(spark, tables_dir).price_index_obs)
 
 
 def cpi_inflation_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2015-01-01 00:00:00") -> DataFrame:
@@ -230,10 +256,10 @@ def cpi_inflation_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2015
 
 
 def release_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from stressline.plans import revisions as R
+    from stressline.plans import revisions
 
     t = _t(spark, tables_dir)
-    return R.release_composition({n: getattr(t, n) for n in R.STATISTICAL_TABLES})
+    return revisions.release_composition({n: getattr(t, n) for n in revisions.STATISTICAL_TABLES})
 
 
 # --------------------------------------------------------------------------- diagnostics

@@ -55,11 +55,14 @@ def monthly_last(
 
 
 def monthly_mean(df: DataFrame, keys: Sequence[str], day: str, value: str, count_as: str | None = None) -> DataFrame:
-    """Per entity and calendar month, the mean of the present values (and their count)."""
-    aggs = [F.avg(value).alias(value)]
-    if count_as:
-        aggs.append(F.count(value).alias(count_as))
-    return df.where(F.col(value).isNotNull()).groupBy(*keys, month_floor(day).alias("date")).agg(*aggs)
+    """Per entity and calendar month, the mean of the present values (and their count).
+
+    A month's few values are summed in ascending order, so the mean has the same last bits however rows are spread.
+    """
+    months = df.where(F.col(value).isNotNull()).groupBy(*keys, month_floor(day).alias("date")).agg(F.array_sort(F.collect_list(value)).alias("_v"))
+    mean = F.aggregate("_v", F.lit(0.0), lambda total, v: total + v) / F.size("_v")
+    counted = [F.size("_v").cast("bigint").alias(count_as)] if count_as else []
+    return months.select(*keys, "date", mean.alias(value), *counted)
 
 
 def densify_months(df: DataFrame, keys: Sequence[str], fill: dict | None = None, date: str = "date") -> DataFrame:

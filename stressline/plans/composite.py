@@ -8,9 +8,10 @@ windows partitioned by it, so a run over all geographies equals separate runs pe
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stressline.functions import row_mean, weighted_blend
@@ -51,38 +52,34 @@ RECESSION_SPANS = (
     ("2020-03-01", "2020-04-01"),
 )
 ZCOLS = tuple("z_" + s for s in STRESS_COLUMNS)
+# Entity columns of the series, and the column of the geographies that each one matches.
+ENTITY_LABELS = {"geo": "geo_name", "ref_area": "geo_code", "market": "geo_code"}
 
 
-def indicator_panel(
-    geo_units: DataFrame,
-    cpi: DataFrame,
-    unemployment: DataFrame,
-    gdp: DataFrame,
-    confidence: DataFrame,
-    policy: DataFrame,
-    slope: DataFrame,
-    volatility: DataFrame,
-) -> DataFrame:
-    """The seven indicators side by side per ``geo_id`` on the months all seven have.
+def matched_series(geo_units: DataFrame, series: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """A monthly series (entity, date, values) by ``geo_id``; entities that match no geography are left out.
 
-    Statistical series match ``geo_units.geo_name``; coded and market series match ``geo_code``.
+    Statistical series (``geo``) match ``geo_name``; coded (``ref_area``) and market series match ``geo_code``.
     """
-    by_name = geo_units.select("geo_id", F.col("geo_name").alias("_e"))
-    by_code = geo_units.select("geo_id", F.col("geo_code").alias("_e"))
+    entity = next(c for c in ENTITY_LABELS if c in series.columns)
+    name = F.col(f"{entity}.name") if series.schema[entity].dataType.typeName() == "struct" else F.col(entity)
+    lookup = geo_units.select("geo_id", F.col(ENTITY_LABELS[entity]).alias("_e"))
+    columns = [c for c in PANEL_COLUMNS if c in series.columns]
+    return series.select(name.alias("_e"), *extra, "date", *columns).join(lookup, "_e").drop("_e")
 
-    def keyed(df, entity, lookup, col):
-        return df.select(F.col(entity).alias("_e"), "date", col).join(lookup, "_e").drop("_e")
 
-    frames = [
-        keyed(cpi, "geo", by_name, "cpi_inflation_yoy_pct"),
-        keyed(unemployment, "geo", by_name, "unemployment_rate_sa_pct"),
-        keyed(gdp, "geo", by_name, "real_gdp_growth_mom_pct"),
-        keyed(confidence, "ref_area", by_code, "consumer_confidence_index"),
-        keyed(policy, "market", by_code, "policy_rate_pct"),
-        keyed(slope, "market", by_code, "yield_curve_slope_10y_2y_pct"),
-        keyed(volatility, "market", by_code, "vix_monthly"),
-    ]
-    return align_series(frames, ["geo_id"]).select("geo_id", "date", *PANEL_COLUMNS)
+def indicator_panel(geo_units: DataFrame, *series: DataFrame) -> DataFrame:
+    """The seven indicators side by side per ``geo_id`` on the months all seven have. A series may hold several."""
+    return align_series([matched_series(geo_units, s) for s in series], ["geo_id"]).select("geo_id", "date", *PANEL_COLUMNS)
+
+
+def vintage_panels(geo_units: DataFrame, series: Sequence[DataFrame]) -> DataFrame:
+    """The panel of every moment (``vintage``), from series whose entities carry their moment."""
+    frames = []
+    for s in series:
+        entity = next(c for c in ENTITY_LABELS if c in s.columns)
+        frames.append(matched_series(geo_units, s, [F.col(f"{entity}.since").alias("vintage")]))
+    return align_series(frames, ["vintage", "geo_id"]).select("vintage", "geo_id", "date", *PANEL_COLUMNS)
 
 
 def oriented(panel: DataFrame) -> DataFrame:
@@ -90,10 +87,9 @@ def oriented(panel: DataFrame) -> DataFrame:
     return panel.withColumns({i.stress: F.lit(i.sign) * F.col(i.column) for i in INDICATORS})
 
 
-def panel_zscores(panel: DataFrame) -> DataFrame:
-    """All seven oriented z-scores per panel row, computed in one window per ``geo_id``."""
-    scored = zscore(oriented(panel), ["geo_id"], STRESS_COLUMNS)
-    return scored
+def panel_zscores(panel: DataFrame, keys: Sequence[str] = ("geo_id",)) -> DataFrame:
+    """All seven oriented z-scores per panel row, computed in one window per ``keys``."""
+    return zscore(oriented(panel), keys, STRESS_COLUMNS)
 
 
 def panel_moments(panel: DataFrame) -> DataFrame:
@@ -118,9 +114,9 @@ def _indices(scored: DataFrame) -> DataFrame:
     ).withColumn("overall_stress_index", weighted_blend(BLOCK_WEIGHTS))
 
 
-def stress_frame(panel: DataFrame) -> DataFrame:
+def stress_frame(panel: DataFrame, keys: Sequence[str] = ("geo_id",)) -> DataFrame:
     """Panel rows with raw values, all z-scores and the three indices (NULL where undefined)."""
-    return _indices(panel_zscores(panel))
+    return _indices(panel_zscores(panel, keys))
 
 
 def macro_stress_index(frame: DataFrame) -> DataFrame:

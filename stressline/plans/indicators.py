@@ -4,14 +4,17 @@ Each builder takes the landed table as a DataFrame and returns ``(entity, date,
 rows for every entity at once. Filters on identifying columns run before the current-version
 shuffle (they are constant within a version group, so filtering early never changes which
 version wins) and reach the Parquet scan as pushed filters where they are plain predicates.
+
+``versions`` chooses the rows that count: the current ones, or those of many past moments at once (see
+``stressline.operators.vintages``), whose entities then carry their moment.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stressline.functions import contains_ci, is_monthly_period, parse_day, parse_month
+from stressline.functions import contains_ci, is_monthly_period, month_floor, parse_day, parse_month
 from stressline.functions.scalars import MONTH_PATTERN, spread
 from stressline.operators.selection import (
     carries_labels,
@@ -32,6 +35,7 @@ from stressline.operators.timeseries import (
     pct_change,
 )
 from stressline.operators.versions import current_versions, identifying_columns
+from stressline.operators.vintages import Vintages
 
 # Columns a statistical-table release may revise; every other column identifies the observation.
 STATISTICAL_REVISABLE = ("value", "status", "symbol", "released_at")
@@ -55,8 +59,7 @@ POLICY_DAILY = "V39079"
 YIELD_10Y = "BD.CDN.10YR.DQ.YLD"
 YIELD_2Y = "BD.CDN.2YR.DQ.YLD"
 VOLATILITY = "VIXCLS"
-# Every series the market indicators read. They all deduplicate this same selection, so one
-# plan computes the current rows once and Spark reuses that exchange for all three.
+# Every series the market indicators read.
 INDICATOR_MARKET_SERIES = (POLICY_MONTH_END, POLICY_DAILY, YIELD_10Y, YIELD_2Y, VOLATILITY)
 
 # Headline unemployment label rules: (column, preferred labels in order, fallback pattern).
@@ -67,28 +70,30 @@ UNEMPLOYMENT_LABEL_RULES = (
     ("data_type", ("Unemployment rate",), "Unemployment rate"),
     ("uom", (), "Percent|%"),
 )
+# The estimates that the growth series is made of.
+BASIC_PRICES = "Gross domestic product at basic prices"
 SEASONAL_CANDIDATES = ("seasonal_adjustment", "statistics", "data_type")
 
 
-def statistical_current(df: DataFrame, prefilter=None) -> DataFrame:
+def statistical_current(df: DataFrame, prefilter=None, versions=current_versions) -> DataFrame:
     """Current versions of a statistical table, with ``number`` and ``date`` (NULL if malformed)."""
     if prefilter is not None:
         df = df.where(prefilter)
-    cur = current_versions(df, identifying_columns(df, STATISTICAL_REVISABLE), "released_at", "value", "status")
+    cur = versions(df, identifying_columns(df, STATISTICAL_REVISABLE), "released_at", "value", "status")
     return cur.withColumn("date", parse_month("ref_date"))
 
 
 # --------------------------------------------------------------------------- inflation
 
 
-def _cpi_eligible(price_obs: DataFrame) -> DataFrame:
+def _cpi_eligible(price_obs: DataFrame, versions=current_versions) -> DataFrame:
     pre = (
         (F.col("products_and_product_groups") == "All-items")
         & F.col("uom").contains("=100")
         & F.col("terminated").isNull()
         & F.col("ref_date").rlike(MONTH_PATTERN)
     )
-    return statistical_current(price_obs, pre).where(F.col("number").isNotNull())
+    return statistical_current(price_obs, pre, versions).where(F.col("number").isNotNull())
 
 
 def cpi_base_choice(price_obs: DataFrame) -> DataFrame:
@@ -99,21 +104,21 @@ def cpi_base_choice(price_obs: DataFrame) -> DataFrame:
     )
 
 
-def cpi_feed_rows(price_obs: DataFrame) -> DataFrame:
+def cpi_feed_rows(price_obs: DataFrame, versions=current_versions) -> DataFrame:
     """Rows of each geo's chosen base, before a repeated month is collapsed."""
-    elig = _cpi_eligible(price_obs)
+    elig = _cpi_eligible(price_obs, versions)
     base = latest_variant(elig, ["geo"], "uom").select("geo", "uom")
     return elig.join(base, ["geo", "uom"], "left_semi").select("geo", "date", "number")
 
 
-def cpi_inflation_yoy(price_obs: DataFrame, as_of=None) -> DataFrame:
+def cpi_inflation_yoy(price_obs: DataFrame, as_of=None, versions=current_versions) -> DataFrame:
     """Year-on-year inflation of the active all-items index on the base with the latest data.
 
     ``as_of`` (a timestamp) restricts the input to releases known at that moment.
     """
     if as_of is not None:
         price_obs = price_obs.where(F.col("released_at") <= F.lit(as_of).cast("timestamp"))
-    monthly = collapse_duplicates(cpi_feed_rows(price_obs), ["geo"], "number")
+    monthly = collapse_duplicates(cpi_feed_rows(price_obs, versions), ["geo"], "number")
     return pct_change(monthly, ["geo"], "number", 12, "cpi_inflation_yoy_pct").select(
         "geo", "date", "cpi_inflation_yoy_pct"
     )
@@ -135,29 +140,50 @@ def seasonal_column_probe(labour_obs: DataFrame) -> str:
     return find_column_by_content(labour_obs, SEASONAL_CANDIDATES, "Seasonally adjusted")
 
 
-def _unemployment_current(labour_obs: DataFrame) -> DataFrame:
-    return statistical_current(labour_obs, contains_ci("labour_force_characteristics", "Unemployment rate"))
+def seasonal_at(labour_obs: DataFrame, vintages: Vintages) -> tuple[Column, Column]:
+    """The seasonal column's text at each moment, found by what was known then, and whether there was one.
 
+    Only the first moment of each candidate column reaches the driver.
+    """
+    present = [c for c in SEASONAL_CANDIDATES if c in labour_obs.columns]
+    firsts = labour_obs.agg(*[
+        F.min(F.when(F.col(c).contains("Seasonally adjusted"), vintages.first(F.col("released_at")))).cast("string").alias(c) for c in present
+    ]).first()
+    text, known = F.lit(None).cast("string"), F.lit(False)
+    for c in reversed([c for c in present if firsts[c]]):
+        since = F.col("geo.since") >= F.lit(firsts[c]).cast("timestamp")
+        text, known = F.when(since, F.col(c)).otherwise(text), known | since
+    return text, known
 
-def unemployment_labels(labour_obs: DataFrame, seasonal_column: str = "data_type", current: DataFrame | None = None) -> DataFrame:
-    """Per geo, the labels identifying the headline seasonally adjusted unemployment series."""
-    cur = current if current is not None else _unemployment_current(labour_obs)
-    cands = cur.where(contains_ci(seasonal_column, "Seasonally adjusted"))
-    return pick_labels(cands, ["geo"], UNEMPLOYMENT_LABEL_RULES)
 
+def _unemployment_current(labour_obs: DataFrame, versions=current_versions) -> DataFrame:
+    return statistical_current(labour_obs, contains_ci("labour_force_characteristics", "Unemployment rate"), versions)
 
-def _unemployment_tiers(labour_obs: DataFrame) -> DataFrame:
+
+def unemployment_labels(labour_obs: DataFrame) -> DataFrame:
+    """Per geo, the labels identifying the headline seasonally adjusted unemployment series."""
     seasonal = seasonal_column_probe(labour_obs)
-    cur = _unemployment_current(labour_obs)
+    return _headline_labels(_unemployment_current(labour_obs).withColumn("seasonal", F.col(seasonal)))
+
+
+def _headline_labels(current: DataFrame) -> DataFrame:
+    return pick_labels(current.where(contains_ci("seasonal", "Seasonally adjusted")), ["geo"], UNEMPLOYMENT_LABEL_RULES)
+
+
+def _unemployment_tiers(labour_obs: DataFrame, vintages: Vintages | None = None) -> DataFrame:
+    if vintages is None:
+        cur = _unemployment_current(labour_obs).withColumn("seasonal", F.col(seasonal_column_probe(labour_obs)))
+    else:
+        text, known = seasonal_at(labour_obs, vintages)
+        cur = _unemployment_current(labour_obs, vintages.versions("geo")).where(known).withColumn("seasonal", text)
     cols = [c for c, _, _ in UNEMPLOYMENT_LABEL_RULES]
-    labels = labels_wide(unemployment_labels(labour_obs, seasonal, cur), ["geo"], cols)
-    rows = cur.join(labels, "geo", "left")
+    rows = cur.join(labels_wide(_headline_labels(cur), ["geo"], cols), "geo", "left")
     ok = carries_labels(cols) & F.col("date").isNotNull() & F.col("number").isNotNull()
     return rows.select(
         "geo",
         "date",
         "number",
-        (ok & contains_ci(seasonal, "Seasonally adjusted")).alias("t1"),
+        (ok & contains_ci("seasonal", "Seasonally adjusted")).alias("t1"),
         (ok & contains_ci("age_group", "15 years")).alias("t2"),
     ).where(F.col("t1") | F.col("t2"))
 
@@ -168,9 +194,9 @@ def unemployment_feed_rows(labour_obs: DataFrame) -> DataFrame:
     return first_nonempty_tier(tiers, ["geo"], [F.col("t1"), F.col("t2")]).select("geo", "date", "number", "tier")
 
 
-def unemployment_rate_sa(labour_obs: DataFrame) -> DataFrame:
+def unemployment_rate_sa(labour_obs: DataFrame, vintages: Vintages | None = None) -> DataFrame:
     """Headline seasonally adjusted unemployment rate with label discovery and a fallback tier."""
-    tiers = _unemployment_tiers(labour_obs)
+    tiers = _unemployment_tiers(labour_obs, vintages)
     monthly = tiers.groupBy("geo", "date").agg(
         F.max(F.when(F.col("t1"), F.col("number"))).alias("n1"),
         F.max(F.when(F.col("t2"), F.col("number"))).alias("n2"),
@@ -196,7 +222,7 @@ def unusable_unemployment_geos(labour_obs: DataFrame, rates: DataFrame) -> DataF
 # --------------------------------------------------------------------------- growth
 
 
-def gdp_feed_rows(gdp_obs: DataFrame) -> DataFrame:
+def gdp_feed_rows(gdp_obs: DataFrame, versions=current_versions) -> DataFrame:
     """Eligible all-industries, seasonally adjusted, chained-dollar rows before collapsing.
 
     Vintages without an ``estimates`` column hold basic-price estimates only, so nothing is filtered there.
@@ -208,13 +234,13 @@ def gdp_feed_rows(gdp_obs: DataFrame) -> DataFrame:
         & F.col("ref_date").rlike(MONTH_PATTERN)
     )
     if "estimates" in gdp_obs.columns:
-        pre = pre & contains_ci("estimates", "Gross domestic product at basic prices")
-    return statistical_current(gdp_obs, pre).where(F.col("number").isNotNull()).select("geo", "date", "number")
+        pre = pre & contains_ci("estimates", BASIC_PRICES)
+    return statistical_current(gdp_obs, pre, versions).where(F.col("number").isNotNull()).select("geo", "date", "number")
 
 
-def gdp_growth_mom(gdp_obs: DataFrame) -> DataFrame:
+def gdp_growth_mom(gdp_obs: DataFrame, versions=current_versions) -> DataFrame:
     """Month-on-month real GDP growth (previous row, not necessarily the previous month)."""
-    monthly = collapse_duplicates(gdp_feed_rows(gdp_obs), ["geo"], "number")
+    monthly = collapse_duplicates(gdp_feed_rows(gdp_obs, versions), ["geo"], "number")
     return pct_change(monthly, ["geo"], "number", 1, "real_gdp_growth_mom_pct").select(
         "geo", "date", "real_gdp_growth_mom_pct"
     )
@@ -223,27 +249,27 @@ def gdp_growth_mom(gdp_obs: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- confidence
 
 
-def sdmx_current(sdmx_obs: DataFrame, prefilter=None) -> DataFrame:
+def sdmx_current(sdmx_obs: DataFrame, prefilter=None, versions=current_versions) -> DataFrame:
     """Current versions of the coded extract; periods are compared trimmed."""
     df = sdmx_obs.withColumn("time_period", F.trim("time_period"))
     if prefilter is not None:
         df = df.where(prefilter)
     group = [c for c in df.columns if c not in SDMX_REVISABLE]
-    return current_versions(df, group, "released_at", "obs_value", "obs_status")
+    return versions(df, group, "released_at", "obs_value", "obs_status")
 
 
-def confidence_feed_rows(sdmx_obs: DataFrame) -> DataFrame:
+def confidence_feed_rows(sdmx_obs: DataFrame, versions=current_versions) -> DataFrame:
     """Filtered monthly confidence rows with a number, before collapsing repeated months."""
     pre = filter_equals(CONFIDENCE_CODES) & is_monthly_period("time_period")
-    cur = sdmx_current(sdmx_obs, pre)
+    cur = sdmx_current(sdmx_obs, pre, versions)
     return cur.where(F.col("number").isNotNull()).select(
         "ref_area", parse_month("time_period").alias("date"), "number"
     )
 
 
-def consumer_confidence_monthly(sdmx_obs: DataFrame, start: str | None = None) -> DataFrame:
+def consumer_confidence_monthly(sdmx_obs: DataFrame, start: str | None = None, versions=current_versions) -> DataFrame:
     """Monthly consumer confidence per reference area after the nine code filters, from ``start`` on."""
-    rows = confidence_feed_rows(sdmx_obs)
+    rows = confidence_feed_rows(sdmx_obs, versions)
     rows = filter_since(rows, start) if start else rows
     return collapse_duplicates(rows, ["ref_area"], "number").withColumnRenamed(
         "number", "consumer_confidence_index"
@@ -253,7 +279,7 @@ def consumer_confidence_monthly(sdmx_obs: DataFrame, start: str | None = None) -
 # --------------------------------------------------------------------------- market feeds
 
 
-def market_current(market_obs: DataFrame, series=None, start: str | None = None) -> DataFrame:
+def market_current(market_obs: DataFrame, series=None, start: str | None = None, versions=current_versions) -> DataFrame:
     """Current rows per ``(market, series_id, obs_date)`` with ``day`` and ``number``, from ``start`` on.
 
     Rows whose ``obs_date`` is not a valid ``YYYY-MM-DD`` day are ignored.
@@ -263,51 +289,101 @@ def market_current(market_obs: DataFrame, series=None, start: str | None = None)
         df = df.where(F.col("series_id").isin(list(series)))
     df = df.withColumn("day", parse_day("obs_date")).where(F.col("day").isNotNull())
     df = filter_since(df, start, "day") if start else df
-    return current_versions(df, ["market", "series_id", "obs_date"], "loaded_at", "value")
+    return versions(df, ["market", "series_id", "obs_date"], "loaded_at", "value")
+
+
+def market_months(market_obs: DataFrame, start: str | None = None, versions=current_versions) -> DataFrame:
+    """One row per market and month with what each market indicator takes from the month's days.
+
+    The five daily series are read once. Policy rates and the volatility's last close are those of the latest day with
+    a number, the yield slope that of the latest day with both yields, and the volatility's mean is summed in
+    order of days, so it has the same last bits however the rows are spread over tasks.
+    """
+    cur = market_current(market_obs, INDICATOR_MARKET_SERIES, start, versions)
+    number_of = lambda series: F.max(F.when(F.col("series_id") == series, F.col("number")))
+    days = cur.groupBy("market", "day").agg(
+        F.max(F.col("series_id") == POLICY_MONTH_END).alias("month_end_series"),
+        number_of(POLICY_MONTH_END).alias("policy_month_end"),
+        number_of(POLICY_DAILY).alias("policy_daily"),
+        number_of(YIELD_10Y).alias("y10"),
+        number_of(YIELD_2Y).alias("y2"),
+        number_of(VOLATILITY).alias("close"),
+    ).withColumn("slope", spread("y10", "y2"))
+    last = lambda value: F.max_by(value, F.when(F.col(value).isNotNull(), F.col("day")))
+    closes = F.array_sort(F.collect_list(F.when(F.col("close").isNotNull(), F.struct("day", "close"))))
+    months = days.groupBy("market", month_floor("day").alias("date")).agg(
+        F.max("month_end_series").alias("month_end_series"),
+        last("policy_month_end").alias("policy_month_end"),
+        last("policy_daily").alias("policy_daily"),
+        last("slope").alias("yield_curve_slope_10y_2y_pct"),
+        last("close").alias("last_close"),
+        closes.alias("_closes"),
+    )
+    total = F.aggregate("_closes", F.lit(0.0), lambda so_far, c: so_far + c["close"])
+    return months.withColumn("mean_close", F.try_divide(total, F.size("_closes"))).drop("_closes")
+
+
+def _policy_source() -> Column:
+    """Whether a market has the month-end policy series; markets without it use the daily one."""
+    return F.max("month_end_series").over(Window.partitionBy("market"))
 
 
 def policy_rate_monthly(market_obs: DataFrame, start: str | None = None) -> DataFrame:
     """Each market's month-end policy rate, preferring the month-end series over the daily one."""
-    cur = market_current(market_obs, INDICATOR_MARKET_SERIES, start).where(F.col("series_id").isin(POLICY_MONTH_END, POLICY_DAILY))
-    source = cur.groupBy("market").agg(
-        F.when(F.max(F.col("series_id") == POLICY_MONTH_END), F.lit(POLICY_MONTH_END))
-        .otherwise(F.lit(POLICY_DAILY))
-        .alias("source_series")
-    )
-    chosen = cur.join(source, "market").where(F.col("series_id") == F.col("source_series"))
-    monthly = monthly_last(chosen.where(F.col("number").isNotNull()), ["market", "source_series"], "day", ["number"])
-    return monthly.select("market", "date", F.col("number").alias("policy_rate_pct"), "source_series")
+    months = market_months(market_obs, start).withColumn("_month_end", _policy_source())
+    return months.select(
+        "market",
+        "date",
+        F.when(F.col("_month_end"), F.col("policy_month_end")).otherwise(F.col("policy_daily")).alias("policy_rate_pct"),
+        F.when(F.col("_month_end"), F.lit(POLICY_MONTH_END)).otherwise(F.lit(POLICY_DAILY)).alias("source_series"),
+    ).where(F.col("policy_rate_pct").isNotNull())
 
 
 def yield_slope_monthly(market_obs: DataFrame, start: str | None = None) -> DataFrame:
     """10-year minus 2-year benchmark yield on each month's latest day that has both."""
-    cur = market_current(market_obs, INDICATOR_MARKET_SERIES, start).where(
-        F.col("series_id").isin(YIELD_10Y, YIELD_2Y) & F.col("number").isNotNull()
-    )
-    days = cur.groupBy("market", "day").agg(
-        F.max(F.when(F.col("series_id") == YIELD_10Y, F.col("number"))).alias("y10"),
-        F.max(F.when(F.col("series_id") == YIELD_2Y, F.col("number"))).alias("y2"),
-    )
-    monthly = monthly_last(days, ["market"], "day", ["y10", "y2"])
-    return monthly.select("market", "date", spread("y10", "y2").alias("yield_curve_slope_10y_2y_pct"))
+    slope = "yield_curve_slope_10y_2y_pct"
+    return market_months(market_obs, start).select("market", "date", slope).where(F.col(slope).isNotNull())
 
 
-VOLATILITY_METHODS = ("avg", "eom")
+VOLATILITY_METHODS = {"avg": "mean_close", "eom": "last_close"}
 
 
 def volatility_monthly(market_obs: DataFrame, how: str = "avg") -> DataFrame:
     """Monthly volatility index per market: the mean of daily closes (``avg``) or the last close
     (``eom``). Empty months inside a market's span stay as rows with NULL."""
     if how not in VOLATILITY_METHODS:
-        raise ValueError(f"unknown method {how!r}; expected one of {VOLATILITY_METHODS}")
-    cur = market_current(market_obs, INDICATOR_MARKET_SERIES).where(
-        (F.col("series_id") == VOLATILITY) & F.col("number").isNotNull()
-    )
-    if how == "avg":
-        monthly = monthly_mean(cur, ["market"], "day", "number")
-    else:
-        monthly = monthly_last(cur, ["market"], "day", ["number"])
-    return densify_months(monthly, ["market"]).select("market", "date", F.col("number").alias("vix_monthly"))
+        raise ValueError(f"unknown method {how!r}; expected one of {tuple(VOLATILITY_METHODS)}")
+    monthly = market_months(market_obs).select("market", "date", F.col(VOLATILITY_METHODS[how]).alias("vix_monthly"))
+    return densify_months(monthly.where(F.col("vix_monthly").isNotNull()), ["market"]).select("market", "date", "vix_monthly")
+
+
+def market_indicators(months: DataFrame) -> DataFrame:
+    """Policy rate, yield slope and mean volatility of each market on the months that have all three.
+
+    A month without closes has a volatility of NULL if it lies between the market's first and last one with any.
+    """
+    market = Window.partitionBy("market")
+    with_close = F.when(F.col("mean_close").isNotNull(), F.col("date"))
+    rows = months.withColumns({"_month_end": _policy_source(), "_from": F.min(with_close).over(market), "_to": F.max(with_close).over(market)})
+    return rows.select(
+        "market", "date",
+        F.when(F.col("_month_end"), F.col("policy_month_end")).otherwise(F.col("policy_daily")).alias("policy_rate_pct"),
+        "yield_curve_slope_10y_2y_pct", F.col("mean_close").alias("vix_monthly"), "_from", "_to",
+    ).where("policy_rate_pct is not null and yield_curve_slope_10y_2y_pct is not null and date between _from and _to").drop("_from", "_to")
+
+
+def panel_series(tables, vintages: Vintages | None = None) -> list[DataFrame]:
+    """The series that the indicator panel aligns, from the five observation tables; each table is read for its
+    values once. With ``vintages``, the series of every moment, whose entities carry it."""
+    at = vintages.versions if vintages else lambda entity, within=None: current_versions
+    months = market_months(tables.market_daily_obs, versions=at("market", month_floor("day")))
+    return [
+        cpi_inflation_yoy(tables.price_index_obs, versions=at("geo")),
+        unemployment_rate_sa(tables.labour_force_obs, vintages),
+        gdp_growth_mom(tables.gdp_industry_obs, at("geo")),
+        consumer_confidence_monthly(tables.sdmx_obs, versions=at("ref_area")),
+        market_indicators(vintages.every_moment(months, "market") if vintages else months),
+    ]
 
 
 def daily_to_monthly_last(market_obs: DataFrame) -> DataFrame:

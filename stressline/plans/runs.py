@@ -75,11 +75,7 @@ def write_index_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> No
     profile, the quarantined rows and the places without a usable unemployment series."""
     t = LandedTables(spark, tables_dir)
     rates = I.unemployment_rate_sa(t.labour_force_obs).checkpoint()
-    panel = C.indicator_panel(
-        t.geo_units, I.cpi_inflation_yoy(t.price_index_obs), rates, I.gdp_growth_mom(t.gdp_industry_obs),
-        I.consumer_confidence_monthly(t.sdmx_obs), I.policy_rate_monthly(t.market_daily_obs),
-        I.yield_slope_monthly(t.market_daily_obs), I.volatility_monthly(t.market_daily_obs, "avg"),
-    )
+    panel = C.indicator_panel(t.geo_units, *I.panel_series(t))
     frame = C.stress_frame(panel).checkpoint()
     outputs = {
         "macro_stress_index": (C.macro_stress_index(frame), ["geo_id", "date"]),
@@ -111,16 +107,7 @@ def stress_index_refresh(
     root = state_dir or state_root(spark, "stress_index")
     table_path = os.path.join(root, "overall_stress_index")
     t = LandedTables(spark, tables_dir)
-    panel = C.indicator_panel(
-        t.geo_units,
-        I.cpi_inflation_yoy(t.price_index_obs),
-        I.unemployment_rate_sa(t.labour_force_obs),
-        I.gdp_growth_mom(t.gdp_industry_obs),
-        I.consumer_confidence_monthly(t.sdmx_obs),
-        I.policy_rate_monthly(t.market_daily_obs),
-        I.yield_slope_monthly(t.market_daily_obs),
-        I.volatility_monthly(t.market_daily_obs, "avg"),
-    )
+    panel = C.indicator_panel(t.geo_units, *I.panel_series(t))
     fresh = C.overall_stress_index(C.stress_frame(panel)).checkpoint()
     stored = read_live(spark, table_path)
     bucket = F.format_string("b%05d", F.pmod(F.col("geo_id"), F.lit(buckets)))
