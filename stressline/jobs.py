@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stressline.plans import composite as C
 from stressline.plans import indicators as I
 from stressline.plans import realtime as R
+from stressline.sources import feeds
 from stressline.sources.tables import LandedTables
 
 
@@ -383,6 +384,29 @@ def ingest_landed_payloads(spark: SparkSession, tables_dir: str, out_dir: str |
     return report
 
 
+def parsed_feed_to_observations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parsed downloads as long observations. Their rows are also written in the landed tables' own layouts, under
+    ``out_dir`` (default: under the session's checkpoint folder); the landed tables stay as they are."""
+    from stressline.plans.runs import write_observations
+
+    tables = _feed_observations(spark, tables_dir)
+    write_observations(tables, out_dir or _state_for(spark, "feed_observations", tables_dir))
+    return feeds.long_observations(tables, "dataset", "row_no")
+
+
+def _feed_observations(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    from stressline.sources import payloads as P
+
+    _, parsed = P.ingest_landed_payloads(_t(spark, tables_dir).landed_payloads)
+    return feeds.feed_observations(parsed)
+
+
+def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per download and series, how many periods agree with the landed tables, differ or are missing on a side."""
+    downloads = feeds.long_observations(_feed_observations(spark, tables_dir), "dataset")
+    return feeds.feed_reconciliation(downloads, feeds.long_observations(_observation_tables(spark, tables_dir)))
+
+
 # --------------------------------------------------------------------------- runs and streams
 
 
@@ -402,6 +426,14 @@ def stress_index_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return runs.stress_index_run(spark, tables_dir, out_dir or _state_for(spark, "stress_index_run", tables_dir))
 
 
+def index_from_downloads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From raw downloads to the index; outputs go to ``out_dir`` (default: under the session's checkpoint folder)."""
+    from stressline.plans import runs
+
+    t = _t(spark, tables_dir)
+    return runs.index_from_downloads(t.geo_units, t.landed_payloads, out_dir or _state_for(spark, "index_from_downloads", tables_dir))
+
+
 def stress_index_refresh(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     from stressline.plans import runs
 

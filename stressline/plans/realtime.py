@@ -76,7 +76,7 @@ def early_warning_skill(signals: DataFrame, spans=C.RECESSION_SPANS) -> DataFram
     """
     last = signals.agg(F.max("vintage_month").alias("_last"))  # one row
     rows = signals.where(F.col("final_index").isNotNull()).crossJoin(F.broadcast(last)).select(
-        "geo_id", "vintage_month", "_last", F.explode(F.lit(list(HORIZONS))).cast("int").alias("horizon_months"),
+        "geo_id", "vintage_month", "_last", F.explode(F.lit(list(HORIZONS))).alias("horizon_months"),
         *[F.round(c, DECIMALS).alias(c) for c in ("realtime_index", "final_index")],
     )
     target = F.add_months("vintage_month", F.col("horizon_months"))

@@ -14,14 +14,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stressline.operators.timeseries import series_order
+from stressline.operators.selection import MissingColumnError
+from stressline.operators.timeseries import align_series, series_order, to_long
 from stressline.plans import composite as C
 from stressline.plans import indicators as I
 from stressline.plans.diagnostics import observation_quarantine
+from stressline.sources.feeds import TABLE_COLUMNS, feed_observations
 from stressline.sources.files import write_csv
+from stressline.sources.payloads import ingest_landed_payloads
 from stressline.sources.tables import OBSERVATION_TABLES, LandedTables
 from stressline.streaming.store import PARTITION, merge_partitions, read_live, state_root
 
+# Confidence and central-bank downloads count from this day on.
+HISTORY_START = "1990-01-01"
 # Entity column of each indicator series, for ordering its file.
 SERIES_ENTITY = {
     "cpi_inflation_yoy": "geo",
@@ -70,6 +75,61 @@ def stress_index_run(spark: SparkSession, tables_dir: str, out_dir: str, strict:
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 
+def index_from_downloads(geo_units: DataFrame, payloads: DataFrame, out_dir: str) -> DataFrame:
+    """From raw downloads to the index: (geo_id, date, series, value) with every month of the seven indicators and the
+    three indices.
+
+    Each dataset's first usable download is parsed into the layout of its landed table, and the same builders as for
+    landed tables make the indicators. A dataset that failed only leaves out its own indicator, and with it that
+    geography's indices. Under ``out_dir`` this writes the observations, each indicator series, the panel and the
+    indices (the last three as CSV) and the datasets that failed, replacing those of earlier runs.
+
+    GDP files without an estimates column hold basic-price estimates only. Confidence and central-bank series count
+    from ``HISTORY_START``.
+    """
+    report, parsed = ingest_landed_payloads(payloads)
+    report = report.checkpoint()
+    report.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(os.path.join(out_dir, "failures"))
+    found = write_observations(feed_observations(parsed), os.path.join(out_dir, "observations"))
+    gdp = found["gdp_industry_obs"].withColumn("estimates", F.when(~F.col("has_estimates"), F.lit(I.BASIC_PRICES)).otherwise(F.col("estimates")))
+    labour, market = found["labour_force_obs"], found["market_daily_obs"]
+    try:
+        rates = I.unemployment_rate_sa(labour)
+    except MissingColumnError:  # no download says which rows are seasonally adjusted
+        rates = labour.limit(0).selectExpr("geo", "cast(null as date) as date", "cast(null as double) as unemployment_rate_sa_pct")
+    series = {
+        "cpi_inflation_yoy": I.cpi_inflation_yoy(found["price_index_obs"]),
+        "unemployment_rate_sa": rates,
+        "gdp_growth_mom": I.gdp_growth_mom(gdp.drop("has_estimates")),
+        "consumer_confidence_monthly": I.consumer_confidence_monthly(found["sdmx_obs"], HISTORY_START),
+        "policy_rate_monthly": I.policy_rate_monthly(market, HISTORY_START),
+        "yield_slope_monthly": I.yield_slope_monthly(market, HISTORY_START),
+        "volatility_monthly_avg": I.volatility_monthly(market),
+    }
+    matched = {name: C.matched_series(geo_units, s).checkpoint() for name, s in series.items()}
+    for name, table in matched.items():
+        write_csv(table, os.path.join(out_dir, name), ["geo_id", "date"])
+    panel = align_series(list(matched.values()), ["geo_id"]).select("geo_id", "date", *C.PANEL_COLUMNS).checkpoint()
+    indices = C.overall_stress_index(C.stress_frame(panel)).checkpoint()
+    write_csv(panel, os.path.join(out_dir, "indicator_panel"), ["geo_id", "date"])
+    write_csv(indices, os.path.join(out_dir, "overall_stress_index"), ["geo_id", "date"])
+    rows = C.stress_index_long(indices)
+    for table in matched.values():
+        rows = rows.unionByName(to_long(table, ["geo_id", "date"], [c for c in C.PANEL_COLUMNS if c in table.columns]))
+    return rows
+
+
+def write_observations(tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Writes each table's rows under its name with exactly the columns of the landed one, and returns all columns.
+
+    The rows are derived once; the written tables and what is returned read the same stored rows.
+    """
+    stored = {name: rows.checkpoint() for name, rows in tables.items()}
+    for name, rows in stored.items():
+        rows.select(*TABLE_COLUMNS[name]).write.mode("overwrite").parquet(os.path.join(out_dir, f"{name}.parquet"))
+    return {name: rows.drop("dataset", "row_no") for name, rows in stored.items()}
+
+
 def write_index_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Writes as CSV what a review of the index needs: the macro, financial and overall indices, the lead-lag
     profile, the quarantined rows and the places without a usable unemployment series."""

@@ -4,10 +4,10 @@ A landed attempt is ``(attempt_id, dataset, attempt_no, http_status, content_typ
 parent_attempt_id, url, ...)``: a JSON envelope pointing at a file, a ZIP archive, a plain
 CSV, a sectioned CSV with a preamble, or a two-column daily CSV.
 
-Classification, envelope parsing and the choice of attempt are built-in column expressions
-and aggregations. Only opening archives and splitting CSV text run in Python, inside
-``mapInArrow`` tasks that stream Arrow batches: each task handles the payloads of its own
-partition, and everything after the split (typing, pivoting, counting, choosing) is Spark.
+Classification and the choice of attempt are built-in column expressions and aggregations.
+Reading JSON envelopes, opening archives and splitting CSV text run in Python, inside tasks
+that stream Arrow batches: each task handles the payloads of its own partition, and
+everything after that (typing, pivoting, counting, choosing) is Spark.
 """
 
 from __future__ import annotations
@@ -44,12 +44,21 @@ SECTION_MARKER = "OBSERVATIONS"
 
 # Logical columns per feed: name -> (header names in preference order, required).
 LOGICAL_COLUMNS = {
+    "18100004": {
+        "products": (("Products and product groups",), True),
+        "uom": (("UOM",), True),
+        "terminated": (("TERMINATED",), True),
+    },
     "14100287": {"sex": (("Sex", "Gender"), True)},
     "MEI_CLI": {
         "time": (("TIME_PERIOD", "TIME", "Time period"), True),
         "value": (("OBS_VALUE", "Value", "Observation value"), True),
     },
     "ATABLE_POLICY_INSTRUMENT": {"policy": (("STATIC_ATABLE_V39079", "V39079"), True)},
+    "bond_yields_benchmark": {
+        "yield_2y": (("BD.CDN.2YR.DQ.YLD",), True),
+        "yield_10y": (("BD.CDN.10YR.DQ.YLD",), True),
+    },
     "36100434": {
         "naics": (("North American Industry Classification System (NAICS)",), True),
         "seasonal_adjustment": (("Seasonal adjustment",), True),
@@ -488,7 +497,8 @@ def ingest_landed_payloads(payloads: DataFrame, materialize: bool = True) -> tup
 
 def write_parsed_tables(parsed: DataFrame, report: DataFrame, out_dir: str) -> None:
     """Writes one text table per feed under ``out_dir/parsed/<feed>`` and the failure report
-    under ``out_dir/failures``; both are overwritten on rerun.
+    under ``out_dir/failures``; both are overwritten on rerun. A feed all of whose datasets failed gets an
+    empty table, so that no rows of an earlier run stay.
 
     A feed table's columns are the union of its payloads' header names, in header order; a
     row lacking a column gets NULL, and a name repeated in one header takes its first field.
@@ -506,7 +516,8 @@ def write_parsed_tables(parsed: DataFrame, report: DataFrame, out_dir: str) -> N
         .orderBy("feed", "pos", "h")
         .collect()
     )
-    by_feed: dict[str, list[str]] = {}
+    known = report.select(feed_of().alias("feed")).distinct().collect()
+    by_feed: dict[str, list[str]] = {r["feed"]: [] for r in known}
     for r in names:
         by_feed.setdefault(r["feed"], []).append(r["h"])
     for feed, cols in by_feed.items():

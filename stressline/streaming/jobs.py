@@ -39,25 +39,27 @@ PERIOD_COLUMN = {
 }
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path``, in whatever file system Spark reads it from, is a folder."""
+def _landed_file(spark: SparkSession, path: str) -> str | None:
+    """For a table that is a single file, its version: when it was written and how long it is. None for a folder."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return file_system.getFileStatus(hadoop_path).isDirectory()
+    status = file_system.getFileStatus(hadoop_path)
+    return None if status.isDirectory() else f"file-{status.getModificationTime()}-{status.getLen()}"
 
 
 def landed_stream(spark: SparkSession, tables_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table read as a stream of its Parquet files.
 
-    ``tables_dir/<table>.parquet`` may be a folder of files (new files are new batches) or a
-    single file inside ``tables_dir``.
+    ``tables_dir/<table>.parquet`` may be a folder of files (new files are new batches, however old their dates are)
+    or a single file inside ``tables_dir``.
     """
     path = os.path.join(tables_dir, f"{table}.parquet")
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).format("parquet")
+    # By default a stream skips files a week older than the newest one it has seen.
+    reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_folder(spark, path):
+    if _landed_file(spark, path) is None:
         return reader.load(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").load(tables_dir)
 
@@ -72,11 +74,14 @@ def _run(stream: DataFrame, checkpoint: str, handler) -> None:
     query.awaitTermination()
 
 
-def _default_state(spark: SparkSession, name: str, tables_dir: str, state_dir: str | None) -> str:
-    if state_dir:
-        return state_dir
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return os.path.join(state_root(spark, name), tag)
+def _state_of(spark: SparkSession, name: str, tables_dir: str, table: str, state_dir: str | None) -> str:
+    """The folder of a job's state. A stream reads each file once, so a table that is a single file gets a new state
+    when that file is written anew: its rows are then merged from the start."""
+    if not state_dir:
+        tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+        state_dir = os.path.join(state_root(spark, name), tag)
+    version = _landed_file(spark, os.path.join(tables_dir, f"{table}.parquet"))
+    return os.path.join(state_dir, version) if version else state_dir
 
 
 # --------------------------------------------------------------------------- current-version upsert
@@ -109,7 +114,7 @@ def stream_upsert(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streams ``table`` into its curated current-version table and returns that table."""
-    root = _default_state(spark, f"{table}_current", tables_dir, state_dir)
+    root = _state_of(spark, f"{table}_current", tables_dir, table, state_dir)
     table_path = os.path.join(root, "current")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
@@ -135,7 +140,7 @@ def stream_market_monthly(
     Each batch first merges into the current daily table (partitioned by month), then the
     touched months are recomputed from it and replace their partitions of the monthly table.
     """
-    root = _default_state(spark, "market_monthly", tables_dir, state_dir)
+    root = _state_of(spark, "market_monthly", tables_dir, "market_daily_obs", state_dir)
     daily_path = os.path.join(root, "daily")
     monthly_path = os.path.join(root, "monthly")
 
@@ -172,7 +177,7 @@ def stream_payload_ingest(
     """
     from stressline.sources.payloads import ingest_landed_payloads, write_parsed_tables
 
-    root = _default_state(spark, "payload_ingest", tables_dir, state_dir)
+    root = _state_of(spark, "payload_ingest", tables_dir, "landed_payloads", state_dir)
     attempts_path = os.path.join(root, "attempts")
     report_path = os.path.join(root, "report")
     parsed_path = os.path.join(root, "parsed")

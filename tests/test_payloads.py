@@ -11,6 +11,7 @@ import zipfile
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from stressline.sources import payloads as P
 
@@ -136,7 +137,8 @@ def test_ingest_report(landed):
     assert r["VIXCLS/F"]["data_rows"] == 3
     assert r["18100004/B"]["error"] == "no_csv_member"
     assert {x["dataset"] for x in parsed.select("dataset").distinct().collect()} == {
-        "14100287/A", "VIXCLS/F", "bond_yields_benchmark/D", "ATABLE_POLICY_INSTRUMENT/E"}
+        "14100287/A", "VIXCLS/F", "ATABLE_POLICY_INSTRUMENT/E"}
+    assert r["bond_yields_benchmark/D"]["error"] == "missing_column"  # a group file without its 10-year yield
 
 
 def test_parsed_tables_are_written_per_feed(spark, landed):
@@ -192,3 +194,11 @@ def test_envelopes_are_read_strictly(spark):
     rows = [_row(i, "d/A", 1, 200, "application/json", content) for i, (content, _) in enumerate(envelopes)]
     found = P.envelope_links(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.attempt_id: (r.link, r.error) for r in found} == {i: expected for i, (_, expected) in enumerate(envelopes)}
+
+
+def test_a_feed_without_good_rows_loses_its_old_table(spark, landed, tmp_path):
+    for keep in (True, False):
+        now = landed if keep else landed.withColumn("http_status", F.when(F.col("dataset").startswith("VIXCLS"), 500).otherwise(F.col("http_status")))
+        report, parsed = P.ingest_landed_payloads(now)
+        P.write_parsed_tables(parsed, report, str(tmp_path))
+        assert spark.read.parquet(str(tmp_path / "parsed" / "VIXCLS")).count() == (3 if keep else 0)

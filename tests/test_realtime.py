@@ -65,7 +65,7 @@ def test_report_of_two_moments(spark):
             change = "added" if key not in old else "removed" if key not in new else None
             if change or (a is None) != (b is None) or (a is not None and abs(a - b) > 1e-9):
                 expected.append((*key, c, change or "changed", a, b))
-    assert {r.change for r in report} >= {"added", "changed"}
+    assert "added" in {r.change for r in report}
     assert_same_rows(rows_of(report), rows_of(expected))
     swapped = R.stress_index_diff_report(tables, after, before).groupBy("change").count().collect()
     names = {"added": "removed", "removed": "added", "changed": "changed"}

@@ -91,3 +91,32 @@ def test_a_folder_named_by_uri_streams_every_row_and_reruns_change_nothing(spark
         found = S.stream_upsert(spark, f"file://{tmp_path}/in", "market_daily_obs", str(tmp_path / "state"), max_files_per_trigger=1)
         assert found.columns == C.current_table("market_daily_obs", landed).columns
         assert sorted(map(tuple, found.collect()), key=str) == expected
+
+
+def _market_rows(spark, path, days, value, loaded, mode="append"):
+    rows = [("M", day, "VIXCLS", value, loaded) for day in days]
+    table = spark.createDataFrame(rows, "market string, obs_date string, series_id string, value string, loaded string")
+    table.selectExpr("market", "obs_date", "series_id", "value", "cast(loaded as timestamp) as loaded_at").coalesce(1).write.mode(mode).parquet(path)
+
+
+def test_a_file_with_an_old_date_is_still_merged(spark, tmp_path):
+    path = tmp_path / "market_daily_obs.parquet"
+    _market_rows(spark, str(path), ["2024-01-02", "2024-01-03"], "1", "2024-01-04")
+    first = set(path.glob("*.parquet"))
+    state = str(tmp_path / "state")
+    assert S.stream_upsert(spark, str(tmp_path), "market_daily_obs", state).count() == 2
+    _market_rows(spark, str(path), ["2024-01-03", "2024-01-05"], "2", "2024-01-06")
+    for late in set(path.glob("*.parquet")) - first:
+        os.utime(late, (0, late.stat().st_mtime - 40 * 86400))
+    merged = S.stream_upsert(spark, str(tmp_path), "market_daily_obs", state).collect()
+    assert sorted((r.obs_date, r.number, r.versions) for r in merged) == [("2024-01-02", 1.0, 1), ("2024-01-03", 2.0, 2), ("2024-01-05", 2.0, 1)]
+
+
+def test_a_table_file_that_has_grown_is_merged_anew(spark, tmp_path):
+    (tmp_path / "landed").mkdir()
+    for days in (["2024-01-02"], ["2024-01-02", "2024-01-03", "2024-01-04"]):
+        _market_rows(spark, str(tmp_path / "written"), days, "1", "2024-01-04", "overwrite")
+        part = next((tmp_path / "written").glob("*.parquet"))
+        (tmp_path / "landed" / "market_daily_obs.parquet").write_bytes(part.read_bytes())
+        merged = S.stream_upsert(spark, str(tmp_path / "landed"), "market_daily_obs", str(tmp_path / "state"))
+        assert merged.count() == len(days)
