@@ -35,6 +35,8 @@ GATES, STEPS = 32 * (len(ORDERS) + 1), 25
 # Strings that are looked at together, and that a task counts before it hands them on.
 CHUNK = 250_000
 SLICE = 20_000
+# Groups that contexts are dealt into, for each partition.
+CONTEXT_GROUPS = 16
 COUNTED_STRINGS = 2_500_000
 # Bytes of text whose strings are looked at together; each takes about 50 bytes of memory.
 TEXT_BYTES = 1_000_000
@@ -235,11 +237,25 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text", "learn").mapInArrow(counted, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def packed_numbers(numbers: np.ndarray) -> bytes:
+    """8-byte numbers, most of them small, in little space: byte by byte, compressed."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked_numbers(packed: bytes, count: int) -> np.ndarray:
+    """The ``count`` numbers that ``packed_numbers`` was given."""
+    columns = np.frombuffer(pa.decompress(packed, 8 * count, codec="zstd"), np.uint8).reshape(8, count)
+    return np.ascontiguousarray(columns.T).view(np.int64).ravel()
+
+
 def string_counts(docs: DataFrame) -> DataFrame:
     """Every different string of ``docs`` (text, learn) with its count in the rows with ``learn``, in rows
     (strings, counts) of many, as 8-byte numbers. All strings that share three bytes of context are in one row.
+
+    Contexts are dealt into groups by hash. A task sends all its strings of a group as one packed row.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = CONTEXT_GROUPS * partitions
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
@@ -247,9 +263,20 @@ def string_counts(docs: DataFrame) -> DataFrame:
         def summed() -> tuple[np.ndarray, np.ndarray]:
             return add_equal(*map(np.concatenate, zip(*waiting)))
 
-        def handed_on(strings: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for i in range(0, len(strings), CHUNK):
-                yield pa.RecordBatch.from_arrays([pa.array(c[i : i + CHUNK]) for c in (strings, n)], ["string", "n"])
+        def handed_on(strings: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            mixed = (strings >> 32).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            group = ((mixed >> np.uint64(32)) % np.uint64(groups)).astype(np.int32)
+            by = np.argsort(group, kind="stable")
+            starts = np.flatnonzero(np.diff(group[by], prepend=-1))
+            parts = np.split(by, starts[1:]) if len(by) else []
+            return pa.RecordBatch.from_arrays(
+                [
+                    pa.array(group[by[starts]]), pa.array([len(part) for part in parts], pa.int64()),
+                    pa.array([packed_numbers(np.diff(strings[part], prepend=0)) for part in parts], pa.binary()),
+                    pa.array([packed_numbers(n[part]) for part in parts], pa.binary()),
+                ],
+                ["context_group", "size", "gaps", "counts"],
+            )
 
         for batch in batches:
             for first, texts in text_groups(batch.column(0), TEXT_BYTES):
@@ -262,34 +289,31 @@ def string_counts(docs: DataFrame) -> DataFrame:
                 if sum(len(strings) for strings, _ in waiting) > COUNTED_STRINGS:
                     waiting = [summed()]
                     if len(waiting[0][0]) > 0.6 * COUNTED_STRINGS:
-                        yield from handed_on(*waiting.pop())
+                        yield handed_on(*waiting.pop())
                         waiting = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        yield from handed_on(*summed())
+        yield handed_on(*summed())
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
-        size, enough = 0, CHUNK
+        size, last = 0, None
 
-        def row(strings: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in (strings, n)], ["strings", "counts"])
+        def row() -> pa.RecordBatch:
+            summed = add_equal(*map(np.concatenate, zip(*waiting)))
+            return pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in summed], ["strings", "counts"])
 
         for batch in batches:
-            waiting.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
-            size += batch.num_rows
-            if size >= enough:
-                strings, n = add_equal(*map(np.concatenate, zip(*waiting)))
-                done = int(np.searchsorted(strings, strings[-1] >> 32 << 32))  # the last context may go on
-                if done:
-                    yield row(strings[:done], n[:done])
-                waiting = [(strings[done:], n[done:])]
-                size = len(strings) - done
-                enough = max(CHUNK, 2 * size)
+            for group, count, gaps, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                if group != last and size >= CHUNK:
+                    yield row()
+                    waiting, size = [], 0
+                waiting.append((np.cumsum(unpacked_numbers(gaps, count)), unpacked_numbers(counts, count)))
+                size, last = size + count, group
         if size:
-            yield row(*add_equal(*map(np.concatenate, zip(*waiting))))
+            yield row()
 
     return (
-        docs.select("text", "learn").mapInArrow(counted, "string bigint, n bigint")
-        .repartition(partitions, F.shiftright("string", 32)).sortWithinPartitions("string")
+        docs.select("text", "learn").mapInArrow(counted, "context_group int, size bigint, gaps binary, counts binary")
+        .repartition(partitions, "context_group").sortWithinPartitions("context_group")
         .mapInArrow(gathered, "strings binary, counts binary")
     )
 
