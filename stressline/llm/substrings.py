@@ -29,6 +29,8 @@ SHALLOW, DEEP = 3, -(-LENGTH // 8)
 SMALL = 4096
 # Bytes of passages sorted at once. An anchor with more has its strings spread over all tasks.
 SORT_BYTES = 8_000_000
+# Bytes of passages that a task brings into order before it sends them.
+SENT_BYTES = 32_000_000
 
 
 def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -230,6 +232,17 @@ def remove_repeats(docs: DataFrame, sort_bytes: int = SORT_BYTES) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(key[new]), batch.column(0).take(pa.array(first + text[new]))], ["key", "doc_id"])
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Passages by anchor: equal ones lie side by side and shrink when the exchange compresses them."""
+        waiting: list[pa.RecordBatch] = []
+        for passages in passages_of(batches):
+            waiting.append(passages)
+            if sum(b.nbytes for b in waiting) >= SENT_BYTES:
+                yield from pa.Table.from_batches(waiting).sort_by("key").to_batches(max_chunksize=10_000)
+                waiting = []
+        if waiting:
+            yield from pa.Table.from_batches(waiting).sort_by("key").to_batches(max_chunksize=10_000)
+
+    def passages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_groups(batch.column(1)):
                 keys = batch.column(2).slice(first, len(texts))
@@ -242,9 +255,7 @@ def remove_repeats(docs: DataFrame, sort_bytes: int = SORT_BYTES) -> DataFrame:
                 shared, high = np.zeros(len(doc), bool), (key >> 32).astype(np.int32)
                 for i in np.flatnonzero(np.diff(ends)):
                     shared[ends[i] : ends[i + 1]] = np.isin(high[ends[i] : ends[i + 1]], keys[i].values.to_numpy())
-                # By anchor, equal passages lie side by side and shrink when the exchange compresses them.
                 by = np.flatnonzero(shared)
-                by = by[np.argsort(key[by], kind="stable")]
                 doc, key, start, length = doc[by], key[by], start[by], length[by]
                 passages = [texts[d][s : s + n] for d, s, n in zip(doc.tolist(), start.tolist(), length.tolist())]
                 yield pa.RecordBatch.from_arrays(
