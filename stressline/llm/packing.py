@@ -21,6 +21,8 @@ from stressline.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+# Bytes of text tokenised at once; a new word takes some hundred bytes of memory meanwhile.
+TOKENISED_BYTES = 1_000_000
 
 
 
@@ -114,7 +116,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: st
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_tokens(tokenizer_json)
         for batch in batches:
-            for first, texts in text_groups(batch.column(1)):
+            for first, texts in text_groups(batch.column(1), TOKENISED_BYTES):
                 cut = [
                     (first + i, piece, piece * capacity, ids[at : at + 4 * capacity])
                     for i, ids in enumerate(tokens.encode(texts))
