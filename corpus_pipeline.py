@@ -22,8 +22,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """
     rows = docs.select(F.struct("*").alias("document"), F.col("text"))
     labelled = languages.label_languages(rows, languages.learn_languages(docs))
-    known = labelled.where(F.col("lang_pred") != languages.UNKNOWN).select("document.*", "lang_pred")
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    document = F.col("document")
+    fields = {c: document[c] for c in docs.columns} | {"lang": F.coalesce(document["lang"], F.col("lang_pred"))}
+    return labelled.where(F.col("lang_pred") != languages.UNKNOWN).select(*[value.alias(c) for c, value in fields.items()])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
