@@ -1,7 +1,8 @@
 """From raw documents to training sequences: the stages of corpus preparation, in order.
 
 Each stage takes (spark, docs, tables_dir) and returns the documents it keeps, with their columns; the
-last one returns the packed pieces. ``run`` writes every stage's result as Parquet to the shared checkpoint
+last one returns the packed pieces. The stages lower the session's Arrow batch size, see ``with_small_batches``.
+``run`` writes every stage's result as Parquet to the shared checkpoint
 folder and reads it back for the next.
 """
 
@@ -14,12 +15,24 @@ from stressline.llm import languages, minhash, packing, phrases, secrets
 from stressline.llm.storage import stored
 from stressline.sources.tables import read_table
 
+# Whole texts go to Python in batches of so many documents; Spark's default of 10,000 holds tens of megabytes at
+# once in the executor and again in each of its Python workers.
+BATCH_DOCUMENTS = 1000
+
+
+def with_small_batches(spark: SparkSession) -> None:
+    """Lowers the session's Arrow batches to ``BATCH_DOCUMENTS`` rows; a smaller setting stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_DOCUMENTS:
+        spark.conf.set(setting, BATCH_DOCUMENTS)
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without a recognisable language: NULL texts and texts without a letter.
 
     The languages are learned from the labelled documents. A document without a ``lang`` gets the predicted one.
     """
+    with_small_batches(spark)
     rows = docs.select(F.struct("*").alias("document"), F.col("text"))
     labelled = languages.label_languages(rows, languages.learn_languages(docs))
     document = F.col("document")
@@ -29,23 +42,27 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates, the one with the smallest doc_id."""
+    with_small_batches(spark)
     dropped = minhash.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents of which at least one word in twenty lies in a benchmark passage."""
+    with_small_batches(spark)
     found = phrases.with_contamination(phrases.find_passages(docs, read_table(spark, tables_dir, "benchmark")))
     return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces secrets in the texts by labels; every document stays."""
+    with_small_batches(spark)
     return secrets.mask_secrets(docs).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenised pieces of the documents and their places in training sequences."""
+    with_small_batches(spark)
     return packing.pack(packing.tokenize(docs, packing.read_tokenizer()))
 
 
