@@ -253,7 +253,8 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang", "score"]
             )
 
-    label = F.arrow_udf(predict, "lang string, score double")
+    # Spark repeats a deterministic function for each filter on its result, in further Python workers.
+    label = F.arrow_udf(predict, "lang string, score double").asNondeterministic()
     results = ["lang_pred", "score"]
     kept = [c for c in docs.columns if c not in results]
     return docs.select(*kept, label("text").alias("predicted_language")).select(
