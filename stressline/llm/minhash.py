@@ -31,6 +31,8 @@ BANDS = HASHES // ROWS
 MARGIN = 0.19
 # Shingles that at most so many sets hold are matched set by set.
 RARE = 16
+# Bytes of text hashed at once; each takes up to 40 bytes of memory meanwhile.
+HASHED_BYTES = 1_000_000
 
 _random = np.random.default_rng(20240229)
 BYTE_VALUES = _random.integers(0, 2**64, 256, np.uint64)
@@ -105,7 +107,7 @@ def sign(docs: DataFrame) -> DataFrame:
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_groups(batch.column(1)):
+            for first, texts in text_groups(batch.column(1), HASHED_BYTES):
                 sets = shingle_sets(texts)
                 signatures = [signature(s) if len(s) else (None, None) for s in sets]
                 yield pa.RecordBatch.from_arrays(
@@ -129,7 +131,7 @@ def full_sets(docs: DataFrame) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_groups(batch.column(1)):
+            for first, texts in text_groups(batch.column(1), HASHED_BYTES):
                 shingles = pa.array([s.view(np.int64) for s in shingle_sets(texts)], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), shingles], ["class_id", "shingles"])
 
