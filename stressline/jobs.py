@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stressline.plans import composite as C
 from stressline.plans import indicators as I
+from stressline.plans import outlook as O
 from stressline.plans import realtime as R
 from stressline.sources import feeds
 from stressline.sources.tables import LandedTables
@@ -201,6 +202,37 @@ def stress_index_diff_report(
     return R.stress_index_diff_report(_t(spark, tables_dir), before, after)
 
 
+def stress_change_attribution(
+    spark: SparkSession, tables_dir: str, before: str = "2025-07-01 00:00:00", after: str = "2026-07-01 00:00:00"
+) -> DataFrame:
+    """Each month's change of the index between two moments, split into revised data and rescaling per indicator."""
+    return R.stress_change_attribution(_t(spark, tables_dir), before, after)
+
+
+# --------------------------------------------------------------------------- regional downturns and the newest months
+
+
+def regional_downturns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The downturns of every geography, dated by its own unemployment rate."""
+    return O.regional_downturns(unemployment_rate_sa(spark, tables_dir))
+
+
+def stress_around_downturns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The average course of the index from 24 months before to 24 months after the start of a regional downturn."""
+    geo_units = _t(spark, tables_dir).geo_units
+    return O.stress_around_downturns(regional_downturns(spark, tables_dir), geo_units, overall_stress_index(spark, tables_dir))
+
+
+def stress_index_nowcast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The index for the months that some feeds have not reached yet. It is also written as a table of its own, under
+    ``out_dir`` (default: under the session's checkpoint folder), apart from the final index."""
+    geo_units = _t(spark, tables_dir).geo_units
+    series = [C.matched_series(geo_units, s) for s in indicator_series(spark, tables_dir).values()]
+    nowcast = O.stress_index_nowcast(_frame(spark, tables_dir), series).checkpoint()
+    nowcast.write.mode("overwrite").parquet(out_dir or _state_for(spark, "stress_index_nowcast", tables_dir))
+    return nowcast
+
+
 # --------------------------------------------------------------------------- stand-in regional index
 
 

@@ -97,7 +97,8 @@ def panel_moments(panel: DataFrame) -> DataFrame:
     return column_moments(oriented(panel).select("geo_id", *STRESS_COLUMNS), ["geo_id"], STRESS_COLUMNS)
 
 
-def _indices(scored: DataFrame) -> DataFrame:
+def with_indices(scored: DataFrame) -> DataFrame:
+    """Adds the three indices to rows with all z columns."""
     macro = [f"z_{i.stress}" for i in MACRO]
     fin = [f"z_{i.stress}" for i in FINANCIAL]
     all_macro = F.lit(True)
@@ -116,7 +117,7 @@ def _indices(scored: DataFrame) -> DataFrame:
 
 def stress_frame(panel: DataFrame, keys: Sequence[str] = ("geo_id",)) -> DataFrame:
     """Panel rows with raw values, all z-scores and the three indices (NULL where undefined)."""
-    return _indices(panel_zscores(panel, keys))
+    return with_indices(panel_zscores(panel, keys))
 
 
 def macro_stress_index(frame: DataFrame) -> DataFrame:

@@ -119,3 +119,33 @@ def stress_index_diff_report(tables, before: str, after: str) -> DataFrame:
         for c in C.PANEL_COLUMNS
     ])))
     return rows.where(F.col("change").isNotNull())
+
+
+def stress_change_attribution(tables, before: str, after: str) -> DataFrame:
+    """(geo_id, date, stress_column, data_effect, rescaling_effect, index_change): why the index of a month changed.
+
+    ``data_effect`` is what the month's own revised value changed, on the old scale; ``rescaling_effect`` is what
+    the new mean and deviation of the history did to the new value. Over the seven indicators both add up to
+    ``index_change``. Only months with an overall index at both moments count; equal moments give zeros.
+    """
+    panels = C.vintage_panels(tables.geo_units, I.panel_series(tables, Vintages.at([before, after])))
+    keys = ["vintage", "geo_id"]
+    history = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    moments = {f"_mean_{s}": F.avg(s).over(history) for s in C.STRESS_COLUMNS} | {f"_sd_{s}": F.stddev_pop(s).over(history) for s in C.STRESS_COLUMNS}
+    frame = C.stress_frame(panels, keys).withColumns(moments).where(F.col("overall_stress_index").isNotNull())
+    kept = ["overall_stress_index", *C.STRESS_COLUMNS, *C.ZCOLS, *moments]
+    of = lambda moment: F.max(F.when(F.col("vintage") == F.lit(moment).cast("timestamp"), F.struct(*kept)))
+    both = frame.groupBy("geo_id", "date").agg(of(before).alias("_b"), of(after).alias("_a")).where("_b is not null and _a is not null")
+
+    def effects(i: C.Indicator) -> Column:
+        old, new, s = F.col("_b"), F.col("_a"), i.stress
+        weight = C.BLOCK_WEIGHTS[f"{i.block}_stress_index"] / len(C.MACRO if i.block == "macro" else C.FINANCIAL)
+        on_old_scale = (new[s] - old[f"_mean_{s}"]) / old[f"_sd_{s}"]
+        return F.struct(
+            F.lit(s).alias("stress_column"),
+            (weight * (new[s] - old[s]) / old[f"_sd_{s}"]).alias("data_effect"),
+            (weight * (new[f"z_{s}"] - on_old_scale)).alias("rescaling_effect"),
+            (new["overall_stress_index"] - old["overall_stress_index"]).alias("index_change"),
+        )
+
+    return both.select("geo_id", "date", F.inline(F.array(*[effects(i) for i in C.INDICATORS])))
