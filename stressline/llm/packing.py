@@ -177,6 +177,7 @@ def pack(pieces: DataFrame, key: str = "doc_id", capacity: int = SEQUENCE_TOKENS
     schema = f"`{key}` {pieces.schema[key].dataType.simpleString()}, {PIECE}, sequence_id bigint, offset bigint"
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_tokens.cache_clear()  # all texts are tokenised by now, and the worker lives on
         sequences = OpenSequences(capacity, TaskContext.get().partitionId() << 40)
         for batch in batches:
             places = [sequences.place(n) for n in batch.column("length").to_pylist()]
