@@ -2,8 +2,7 @@
 
 Each stage takes (spark, docs, tables_dir) and returns the documents it keeps, with their columns; the
 last one returns the packed pieces. The stages lower the session's Arrow batch size, see ``with_small_batches``.
-``run`` writes every stage's result as Parquet to the shared checkpoint
-folder and reads it back for the next.
+``run`` writes every stage's result as Parquet to the shared checkpoint folder and reads it back for the next.
 """
 
 from __future__ import annotations
