@@ -66,6 +66,12 @@ def price_yoy_all_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.price_yoy_all_series(_t(spark, tables_dir).price_index_obs)
 
 
+def labour_force_seasonal_adjustment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from stressline.plans import adjustment
+
+    return adjustment.labour_force_seasonal_adjustment(_t(spark, tables_dir).labour_force_obs)
+
+
 def cpi_base_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.cpi_base_choice(_t(spark, tables_dir).price_index_obs)
 
@@ -233,6 +239,17 @@ def stress_index_nowcast(spark: SparkSession, tables_dir: str, out_dir: str | No
     return nowcast
 
 
+def data_weighted_stress_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The index with weights learned from each geography's data. The weights are written as a table under ``out_dir``
+    (default: under the session's checkpoint folder)."""
+    from stressline.plans import weights as W
+
+    overall = overall_stress_index(spark, tables_dir).checkpoint()
+    weights = W.data_weights(overall).checkpoint()
+    weights.write.mode("overwrite").parquet(out_dir or _state_for(spark, "data_weights", tables_dir))
+    return W.data_weighted_stress_index(overall, weights)
+
+
 # --------------------------------------------------------------------------- stand-in regional index
 
 
@@ -439,6 +456,18 @@ def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.feed_reconciliation(downloads, feeds.long_observations(_observation_tables(spark, tables_dir)))
 
 
+def land_new_observations(spark: SparkSession, tables_dir: str, added_dir: str | None = None) -> DataFrame:
+    """The observations that downloads add to the landed history. Their rows are stored under ``added_dir`` (default:
+    under the session's checkpoint folder); sessions that name it in ``stressline.added.dir`` read them in every job."""
+    from stressline.plans import landing
+    from stressline.sources import payloads as P
+
+    _, parsed = P.ingest_landed_payloads(_t(spark, tables_dir).landed_payloads)
+    downloads = feeds.feed_observations(parsed.checkpoint(), with_lacking=True)
+    landed = _observation_tables(spark, tables_dir)
+    return landing.land_new_observations(spark, downloads, landed, added_dir or _state_for(spark, "added_observations", tables_dir))
+
+
 # --------------------------------------------------------------------------- runs and streams
 
 

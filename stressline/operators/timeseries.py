@@ -65,6 +65,28 @@ def monthly_mean(df: DataFrame, keys: Sequence[str], day: str, value: str, count
     return months.select(*keys, "date", mean.alias(value), *counted)
 
 
+def without_season(df: DataFrame, keys: Sequence[str], value: str, date: str = "date") -> DataFrame:
+    """Adds ``seasonal_factor`` and ``adjusted_value`` by classical additive decomposition of monthly series.
+
+    ``df`` has one row per series and month. The trend is the mean of the twelve months centred on a month; it needs
+    all 13 months around it. A calendar month's factor is its mean distance from the trend, less the mean of all twelve,
+    so a series' factors add up to 0. Series that lack any calendar month's factor give no rows.
+    """
+    month = F.year(date) * 12 + F.month(date)
+    rows = _window(keys, "_month")
+    year = rows.rangeBetween(-6, 6)
+    ends = (F.first(value).over(year) + F.last(value).over(year)) / 2
+    trend = F.when(F.count(value).over(year) == 13, (F.sum(value).over(rows.rangeBetween(-5, 5)) + ends) / 12)
+    apart = df.withColumn("_month", month).withColumn("_apart", F.col(value) - trend)
+    whole = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    raw = F.array(*[F.avg(F.when(F.month(date) == m, F.col("_apart"))).over(whole) for m in range(1, 13)])
+    mean = F.aggregate("_raw", F.lit(0.0), lambda total, f: total + f) / 12
+    factors = apart.withColumn("_raw", raw).withColumn("seasonal_factor", F.get("_raw", F.month(date) - 1) - mean)
+    return factors.where(F.col("seasonal_factor").isNotNull()).select(
+        *df.columns, "seasonal_factor", (F.col(value) - F.col("seasonal_factor")).alias("adjusted_value")
+    )
+
+
 def densify_months(df: DataFrame, keys: Sequence[str], fill: dict | None = None, date: str = "date") -> DataFrame:
     """Adds a row for every absent month between each entity's first and last month.
 

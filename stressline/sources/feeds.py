@@ -81,12 +81,24 @@ def field(names: tuple[str, ...]) -> Column:
     return F.nullif(F.get("fields", F.get(places, 0).cast("int") - 1), F.lit(""))
 
 
-def feed_observations(parsed: DataFrame) -> dict[str, DataFrame]:
+def series_name(table: str) -> Column:
+    """The columns that name a series within an entity as one text; NULL counts as empty."""
+    return F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in SERIES_COLUMNS[table]])
+
+
+def lacking_columns(table: str) -> Column:
+    """The columns of a landed table for which a statistical file's header has no name."""
+    absent = [F.when(~F.arrays_overlap("header", F.array(*map(F.lit, header_names(table, c)))), F.lit(c)) for c in TABLE_COLUMNS[table][:-1]]
+    return F.array_compact(F.array(*absent))
+
+
+def feed_observations(parsed: DataFrame, with_lacking: bool = False) -> dict[str, DataFrame]:
     """Parsed records as rows of the five landed tables, each led by ``dataset`` and ``row_no``.
 
     ``parsed`` holds the records of ``ingest_landed_payloads`` (dataset, fetched_at, row_no, header, fields). Absent
     columns are NULL. Market files give one row per record and series. GDP rows also tell in ``has_estimates``
-    whether their file has that column at all. No text is trimmed or recased.
+    whether their file has that column at all. ``with_lacking`` adds ``lacking``, the landed columns that a row's file
+    does not have. No text is trimmed or recased.
     """
     table_of = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for pair in TABLE_OF_FEED.items() for x in pair]), feed_of()), F.lit(MARKET_TABLE))
     rows = parsed.withColumn("_table", table_of)
@@ -94,6 +106,8 @@ def feed_observations(parsed: DataFrame) -> dict[str, DataFrame]:
     for table in TABLE_OF_FEED.values():
         *columns, published = TABLE_COLUMNS[table]
         extra = [F.array_contains("header", header_names(table, "estimates")[1]).alias("has_estimates")] if table == "gdp_industry_obs" else []
+        if with_lacking:
+            extra.append(lacking_columns(table).alias("lacking"))
         found[table] = rows.where(F.col("_table") == table).select(
             "dataset", "row_no", *[field(header_names(table, c)).alias(c) for c in columns], F.col("fetched_at").alias(published), *extra
         )
@@ -109,6 +123,7 @@ def feed_observations(parsed: DataFrame) -> dict[str, DataFrame]:
         .select(
             "dataset", "row_no", F.expr("substr(dataset, instr(dataset, '/') + 1)").alias("market"), "obs_date", F.col("s.name").alias("series_id"),
             F.nullif(F.get("fields", F.col("s.at")), F.lit("")).alias("value"), F.col("fetched_at").alias("loaded_at"),
+            *([F.array().cast("array<string>").alias("lacking")] if with_lacking else []),
         )
     )
     return found
@@ -119,9 +134,8 @@ def long_observations(tables: Mapping[str, DataFrame], *ids: str) -> DataFrame:
     parts = []
     for table, rows in tables.items():
         entity, period, value = ROLES[table]
-        series = F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in SERIES_COLUMNS[table]])
         parts.append(rows.select(
-            *ids, F.lit(table).alias("table_name"), F.col(entity).alias("entity"), series.alias("series"),
+            *ids, F.lit(table).alias("table_name"), F.col(entity).alias("entity"), series_name(table).alias("series"),
             F.col(period).alias("period_text"), F.col(value).alias("value_text"), F.col(TABLE_COLUMNS[table][-1]).alias("published"),
         ))
     whole = parts[0]

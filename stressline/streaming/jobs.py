@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stressline.functions import parse_day
 from stressline.operators.timeseries import monthly_last
 from stressline.plans.revisions import UPSERT_KEYS, VERSION_COLUMNS, current_table
-from stressline.sources.tables import read_table
+from stressline.sources.tables import added_path, read_table
 from stressline.streaming.store import (
     PARTITION,
     combine_versions,
@@ -51,7 +51,7 @@ def landed_stream(spark: SparkSession, tables_dir: str, table: str, max_files_pe
     """A landed table read as a stream of its Parquet files.
 
     ``tables_dir/<table>.parquet`` may be a folder of files (new files are new batches, however old their dates are)
-    or a single file inside ``tables_dir``.
+    or a single file inside ``tables_dir``. Rows that downloads added are read too if the session names their folder.
     """
     path = os.path.join(tables_dir, f"{table}.parquet")
     schema = spark.read.parquet(path).schema
@@ -59,9 +59,13 @@ def landed_stream(spark: SparkSession, tables_dir: str, table: str, max_files_pe
     reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    added = added_path(spark, table)
+    extra = reader.load(added) if added else None
     if _landed_file(spark, path) is None:
-        return reader.load(path)
-    return reader.option("pathGlobFilter", f"{table}.parquet").load(tables_dir)
+        landed = reader.load(path)
+    else:
+        landed = reader.option("pathGlobFilter", f"{table}.parquet").load(tables_dir)
+    return landed if extra is None else landed.unionByName(extra)
 
 
 def _run(stream: DataFrame, checkpoint: str, handler) -> None:
@@ -80,6 +84,9 @@ def _state_of(spark: SparkSession, name: str, tables_dir: str, table: str, state
     if not state_dir:
         tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
         state_dir = os.path.join(state_root(spark, name), tag)
+    added = added_path(spark, table)
+    if added:  # a stream cannot go on from the progress of one with other sources
+        state_dir = os.path.join(state_dir, f"added-{hashlib.sha1(added.encode()).hexdigest()[:12]}")
     version = _landed_file(spark, os.path.join(tables_dir, f"{table}.parquet"))
     return os.path.join(state_dir, version) if version else state_dir
 
