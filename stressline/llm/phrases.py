@@ -1,27 +1,29 @@
 """Finding benchmark passages in training text with positional inverted indexes.
 
-Every task indexes its own documents: for each benchmark word, the sorted list of its positions. A
-passage is looked up from its rarest word: that list, shifted by the word's place in the passage,
-gives the possible starts, which the shifted lists of the other words then cut down.
+The index is a stored table with the sorted positions of every word of the training text. A passage is
+looked up from its rarest word: that list, shifted by the word's place in the passage, gives the possible
+starts, which the shifted lists of the other words then cut down. Another benchmark is searched for in the
+same table, without reading the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stressline.llm.storage import stored
 from stressline.llm.text_rows import text_groups
 from stressline.sources.tables import read_table
 
 WINDOW = 13
 # Words that a near match may be away from their place in the passage.
 SLOP = 2
-# Benchmark text searched for in one pass over the documents; more text takes more passes.
+# Benchmark text searched for in one pass over the index; more text takes more passes.
 PASS_BYTES = 16_000_000
 
 # Words are runs of 0-9, a-z and non-ASCII characters, after A-Z are lower-cased.
@@ -54,16 +56,15 @@ class Passages:
 
 
 class PositionIndex:
-    """The positions of each term in a run of documents, one list after the other."""
-
-    def __init__(self, terms: np.ndarray, n_terms: int):
-        at = np.flatnonzero(terms >= 0)
-        found = terms[at]
-        self.size = len(terms) + 1
-        order = np.argsort(found, kind="stable")
-        self.positions = at[order]
-        self.keys = found[order].astype(np.int64) * self.size + self.positions
-        self.counts = np.bincount(found, minlength=n_terms)
+    """The positions of each term in a segment of documents, one list after the other."""
+
+    def __init__(self, terms: np.ndarray, positions: np.ndarray, size: int, n_terms: int):
+        """``positions`` below ``size``, ascending for each term, and the term found at each."""
+        self.size = size
+        order = np.argsort(terms, kind="stable")
+        self.positions = positions[order]
+        self.keys = terms[order] * size + self.positions
+        self.counts = np.bincount(terms, minlength=n_terms)
         self.firsts = np.cumsum(self.counts) - self.counts
 
     def nearest(self, terms: np.ndarray, wanted: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,10 +80,11 @@ class PositionIndex:
         """(window, start, exact) of every near match, exact ones included."""
         real = passages.windows >= 0
         counts = np.where(real, self.counts[passages.windows], np.iinfo(np.int64).max)
-        rarity = np.argsort(counts, axis=1, kind="stable")
+        rows = np.flatnonzero(counts.min(axis=1) > 0)
+        rarity = np.zeros(counts.shape, np.int64)
+        rarity[rows] = np.argsort(counts[rows], axis=1, kind="stable")
         rarest = rarity[:, 0]
-        rows = np.arange(len(rarest))
-        terms = passages.windows[rows, rarest]
+        terms = passages.windows[rows, rarest[rows]]
         n = self.counts[terms]
         window = np.repeat(rows, n)
         place = np.repeat(self.firsts[terms] - np.cumsum(n) + n, n) + np.arange(n.sum())
@@ -99,25 +101,62 @@ class PositionIndex:
         return window, start, exact
 
 
-def _search(texts: list[bytes], passages: Passages, slop: int) -> list[tuple[int, list[tuple[int, int]], list[int], list[int]]]:
-    """Per text: its word count, the covered runs of words, and the items matched exactly and nearly."""
-    width = passages.windows.shape[1]
-    gap = np.full(width + slop, -1)  # keeps a match from crossing into the next text
-    parts, counts = [gap], []
-    get = passages.terms.get
-    for text in texts:
-        found = words(text)
-        counts.append(len(found))
-        parts += [np.fromiter(map(get, found, repeat(-1)), np.int64, len(found)), gap]
-    terms = np.concatenate(parts)
-    counts = np.array(counts)
-    begins = np.cumsum(counts + len(gap)) - counts
-    result = [(int(n), [], [], []) for n in counts]
-    if not len(passages.windows) or not (terms >= 0).any():
+def _postings(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, how often each occurs, where, and the texts' lengths in words.
+
+    Positions count through all texts, word by word and ascending; each is given as its distance from the one before.
+    """
+    found = [words(t) for t in texts]
+    terms = sorted(set().union(*found))
+    number = dict(zip(terms, range(len(terms))))
+    lengths = np.array([len(f) for f in found], np.int64)
+    numbers = np.fromiter(map(number.__getitem__, chain.from_iterable(found)), np.int64, lengths.sum())
+    steps = np.diff(np.argsort(numbers, kind="stable"), prepend=0)
+    return terms, np.bincount(numbers, minlength=len(terms)), steps, lengths
+
+
+def index_words(docs: DataFrame) -> DataFrame:
+    """The positional inverted index of ``docs`` (doc_id, text), to be stored and searched for any number of benchmarks.
+
+    One row is a segment: the index of a run of about 4 MB of text, with its documents (doc_ids, lengths) and its
+    postings (terms, counts, steps), see ``_postings``. A document's words are all in one segment, so segments are built
+    and searched apart from each other, without moving postings between tasks. NULL texts have no words.
+    """
+    key_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in text_groups(batch.column(1)):
+                terms, *numbers = _postings(texts)
+                ids = batch.column(0).slice(first, len(texts))
+                one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+                columns = [one(ids), one(pa.array(terms, pa.binary())), *[one(pa.array(n.astype(np.int32))) for n in numbers]]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_ids", "terms", "counts", "steps", "lengths"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        index, f"doc_ids array<{key_type}>, terms array<binary>, counts array<int>, steps array<int>, lengths array<int>"
+    )
+
+
+def _search(
+    terms: list[bytes], counts: np.ndarray, steps: np.ndarray, lengths: np.ndarray, passages: Passages, slop: int
+) -> list[tuple[int, list[tuple[int, int]], list[int], list[int]]]:
+    """Per document of a segment: its word count, the covered runs of words, and the items matched exactly and nearly."""
+    result = [(int(n), [], [], []) for n in lengths]
+    numbers = np.fromiter(map(passages.terms.get, terms, repeat(-1)), np.int64, len(terms))
+    if not (numbers >= 0).any():
         return result
-    window, start, exact = PositionIndex(terms, len(passages.terms)).find(passages, slop)
+    gap = passages.windows.shape[1] + slop  # keeps a match from crossing into the next document
+    ends = np.cumsum(lengths)
+    begins = ends - lengths + gap * np.arange(1, len(lengths) + 1)
+    known = np.repeat(numbers, counts)
+    positions = np.cumsum(steps, dtype=np.int64)[known >= 0]
+    positions += gap * (np.searchsorted(ends, positions, "right") + 1)
+    size = int(ends[-1]) + gap * (len(lengths) + 1) + 1
+    index = PositionIndex(known[known >= 0], positions, size, len(passages.terms))
+    window, start, exact = index.find(passages, slop)
     doc = np.searchsorted(begins, np.maximum(start, begins[0]), "right") - 1
-    cover = np.zeros(len(terms) + 1, np.int64)
+    cover = np.zeros(size, np.int64)
     np.add.at(cover, start[exact], 1)
     np.add.at(cover, start[exact] + passages.lengths[window[exact]], -1)
     edges = np.flatnonzero(np.diff(np.cumsum(cover) > 0, prepend=False))
@@ -132,8 +171,8 @@ def _search(texts: list[bytes], passages: Passages, slop: int) -> list[tuple[int
     return result
 
 
-def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW, slop: int = SLOP, pass_bytes: int = PASS_BYTES) -> DataFrame:
-    """(doc_id, n_words, spans, items, near_items) for each document.
+def search_index(index: DataFrame, items: DataFrame, width: int = WINDOW, slop: int = SLOP, pass_bytes: int = PASS_BYTES) -> DataFrame:
+    """(doc_id, n_words, spans, items, near_items) for each document of an index made by ``index_words``.
 
     A passage is ``width`` consecutive words of an item (item_id, text), or the whole item if it is
     shorter. ``spans`` are the runs of words, counted from 0, that occurrences of passages cover;
@@ -142,14 +181,14 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW, slop:
     Rows that share a doc_id are merged: the most words, and the matches of all.
 
     Items are searched for in blocks of about ``pass_bytes`` of text, the only data sent to all tasks,
-    with one pass over the documents for each.
+    with one pass over the index for each.
     """
-    spark = docs.sparkSession
+    spark = index.sparkSession
     items = items.select("item_id", "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = 1 + size // pass_bytes
     item_type = items.schema["item_id"].dataType.simpleString()
-    key_type = docs.schema["doc_id"].dataType.simpleString()
+    key_type = index.schema["doc_ids"].dataType.elementType.simpleString()
     arrow_items = pa.list_(items.select("item_id").limit(0).toArrow().schema[0].type)
 
     def one_pass(number: int) -> DataFrame:
@@ -159,12 +198,13 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW, slop:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             passages = sent.value
             for batch in batches:
-                for first, texts in text_groups(batch.column(1)):
-                    found = _search(texts, passages, slop)
+                for segment in range(batch.num_rows):
+                    doc_ids, terms, *numbers = [column[segment].values for column in batch.columns]
+                    found = _search(terms.to_pylist(), *[n.to_numpy() for n in numbers], passages, slop)
                     ids = [[[passages.ids[i] for i in sorted(set(r[c]))] for r in found] for c in (2, 3)]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            batch.column(0).slice(first, len(texts)),
+                            doc_ids,
                             pa.array([r[0] for r in found], pa.int64()),
                             pa.array([[{"start": a, "end": b} for a, b in r[1]] for r in found], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                             pa.array(ids[0], arrow_items), pa.array(ids[1], arrow_items),
@@ -172,7 +212,7 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW, slop:
                         ["doc_id", "n_words", "spans", "items", "near_items"],
                     )
 
-        return docs.select("doc_id", "text").mapInArrow(
+        return index.mapInArrow(
             search,
             f"doc_id {key_type}, n_words bigint, spans array<struct<start:bigint,end:bigint>>, items array<{item_type}>, near_items array<{item_type}>",
         )
@@ -187,6 +227,11 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW, slop:
     ).withColumn("near_items", F.array_except("near_items", "items"))
 
 
+def find_passages(docs: DataFrame, items: DataFrame, **options: int) -> DataFrame:
+    """Indexes ``docs`` (doc_id, text), stores the index and searches it for the passages of ``items``, see ``search_index``."""
+    return search_index(stored(index_words(docs)), items, **options)
+
+
 def with_contamination(found: DataFrame, share: int = 20) -> DataFrame:
     """Adds ``n_hit``, the words inside passages, and ``contaminated``: at least one word in ``share`` is hit."""
     n_hit = F.expr(

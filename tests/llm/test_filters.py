@@ -56,6 +56,10 @@ def test_passages_equal_brute_force(spark):
         assert {r.doc_id: (r.n_words, r.n_hit, sorted(r["items"]), r.contaminated) for r in rows} == expected
         near = next(r for r in rows if r.doc_id == 104)
         assert near.near_items == [20] and near["items"] == []
+    stored = phrases.index_words(frames[0]).checkpoint()  # one index serves any benchmark
+    for i in (3, 20):
+        found = phrases.search_index(stored, frames[1].where(f"item_id = {i}")).where("size(items) > 0").collect()
+        assert {r.doc_id for r in found} == {d for d, e in expected.items() if i in e[2]}
     assert phrases.find_passages(frames[0], frames[1].limit(0)).where("size(items) > 0").count() == 0
     assert phrases.find_passages(frames[0].limit(0), frames[1]).count() == 0
 
