@@ -25,6 +25,8 @@ WINDOW = 13
 SLOP = 2
 # Benchmark text searched for in one pass over the index; more text takes more passes.
 PASS_BYTES = 16_000_000
+# Segments of the index in one file, which a task may hold in memory all at once.
+FILE_SEGMENTS = 8
 
 # Words are runs of 0-9, a-z and non-ASCII characters, after A-Z are lower-cased.
 WORD_BYTES = bytes(
@@ -229,7 +231,7 @@ def search_index(index: DataFrame, items: DataFrame, width: int = WINDOW, slop:
 
 def find_passages(docs: DataFrame, items: DataFrame, **options: int) -> DataFrame:
     """Indexes ``docs`` (doc_id, text), stores the index and searches it for the passages of ``items``, see ``search_index``."""
-    return search_index(stored(index_words(docs)), items, **options)
+    return search_index(stored(index_words(docs), FILE_SEGMENTS), items, **options)
 
 
 def with_contamination(found: DataFrame, share: int = 20) -> DataFrame:

@@ -29,9 +29,13 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet under the checkpoint folder and read back."""
+def stored(df: DataFrame, file_rows: int = 0) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint folder and read back.
+
+    Tasks hold many rows of a file at once, whatever their size. ``file_rows`` bounds the rows of a file, for tables
+    whose rows take megabytes each.
+    """
     spark = df.sparkSession
     path = f"{checkpoint_folder(spark)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", file_rows).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

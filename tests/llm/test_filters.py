@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from stressline.llm import phrases, secrets, urls
+from stressline.llm.storage import stored
 
 JUDGED = [
     ("http://a.EXAMPLE.org/es/1?x#y", "a.example.org", "/es/1", "example.org/es/", "block"),
@@ -111,3 +113,11 @@ def test_masking_keeps_rows_and_columns(spark):
     rows = secrets.mask_secrets(docs).orderBy("doc_id").collect()
     assert [tuple(r) for r in rows] == [(1, "a <entropy removed> b", "s"), (2, None, None), (3, "", "s"), (3, "", "s")]
     assert secrets.find_secrets(docs.limit(0)).count() == 0
+
+
+def test_index_of_long_texts_is_read_in_small_files(spark):
+    """A task reads as many rows at once as a file has, and each row of the index takes megabytes."""
+    docs = spark.createDataFrame([(i, "word " * 800_000) for i in range(10)], "doc_id long, text string").coalesce(1)
+    index = stored(phrases.index_words(docs), phrases.FILE_SEGMENTS)
+    files = index.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in files) == [2, 8]
