@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stressline.functions import is_monthly_period, parse_day, parse_number
 from stressline.functions.scalars import DECIMAL_PATTERN
+from stressline.operators.versions import row_digest
 from stressline.plans import indicators as I
 
 # Dimension columns profiled per table, and the column naming the place.
@@ -169,7 +170,10 @@ def observation_quarantine(tables: Mapping[str, DataFrame]) -> DataFrame:
         rules = df.select(base.alias("_r"), F.explode(reasons).alias("reason")).select("_r.*", "reason")
         # Copies are counted before they move. A count is then expanded in chunks that are dealt over all tasks,
         # so even a row that fills a third of the table is written out by many.
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+        # Columns that the report doesn't show move as a digest.
+        shown = [place, period, value, published]
+        others = row_digest([c for c in df.columns if c not in shown]).alias("_others")
+        copies = df.groupBy(*shown, others).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
         chunks = copies.select(base.alias("_r"), F.col("_copies"), F.explode(F.expr(f"sequence(1L, _copies - 1, {CHUNK}L)")).alias("_from"))
         last = F.least(F.col("_from") + CHUNK, F.col("_copies")) - 1
         repeats = chunks.select("_r", "_from", last.alias("_to")).repartition("_r", "_from").select(
