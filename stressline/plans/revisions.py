@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stressline.functions import month_floor, parse_number
-from stressline.operators.versions import current_versions
+from stressline.operators.versions import current_versions, row_digest
 from stressline.plans.indicators import SDMX_REVISABLE, STATISTICAL_REVISABLE
 
 # Identifying columns of each landed observation table (everything its releases never revise).
@@ -90,14 +90,18 @@ def cpi_revision_history(price_obs: DataFrame) -> DataFrame:
 
 
 def release_composition(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table and release month: rows that were first publications, revisions or repeats."""
+    """Per table and release month: rows that were first publications, revisions or repeats.
+
+    What identifies an observation is only compared, so it moves as a digest.
+    """
     parts = []
     for name in STATISTICAL_TABLES:
         df = tables[name]
         revisable = SDMX_REVISABLE if name == "sdmx_obs" else STATISTICAL_REVISABLE
         group = [c for c in df.columns if c not in set(revisable)]
-        distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        earliest = F.min("released_at").over(Window.partitionBy(*group))
+        revised = [c for c in df.columns if c not in set(group)]
+        distinct_rows = df.groupBy(row_digest(group).alias("_observation"), *revised).agg(F.count(F.lit(1)).alias("_copies"))
+        earliest = F.min("released_at").over(Window.partitionBy("_observation"))
         flagged = distinct_rows.withColumn("_first", (F.col("released_at") == earliest).cast("long"))
         parts.append(
             flagged.groupBy(month_floor("released_at").alias("release_month")).agg(
