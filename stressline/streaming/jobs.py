@@ -104,13 +104,14 @@ def merge_current_versions(batch: DataFrame, table: str, table_path: str, stagin
     value, status, published = VERSION_COLUMNS[table]
     keys = list(UPSERT_KEYS[table])
     cur = current_table(table, batch, mergeable=True)
-    cur = cur.withColumn(PARTITION, period_partition(PERIOD_COLUMN[table]))
+    partition = period_partition(PERIOD_COLUMN[table]).alias(PARTITION)
+    cur = cur.withColumn(PARTITION, partition)
 
     def rebuild(stored):
         parts = [cur] if stored is None else [cur, stored]
         return combine_versions(parts, keys, published, value, status)
 
-    merge_partitions(spark, table_path, staging_path, cur.select(PARTITION), rebuild)
+    merge_partitions(spark, table_path, staging_path, batch.select(partition), rebuild)
 
 
 def stream_upsert(

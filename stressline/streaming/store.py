@@ -78,10 +78,9 @@ def merge_partitions(
         if stored is not None:
             stored = stored.where(F.col(PARTITION).isin(keys) & F.col(LIVE)).drop(LIVE)
         fresh = rebuild(stored).withColumn(LIVE, F.lit(True))
-        # A touched partition left without rows keeps one placeholder row, so that the
-        # overwrite below still replaces (and so empties) it.
-        empty = touched.select(PARTITION).distinct().join(fresh.select(PARTITION).distinct(), PARTITION, "left_anti")
-        holders = empty.select(
+        # Every touched partition gets one placeholder row, so that the overwrite below replaces (and so
+        # empties) it even if no row is left. Telling which need one would mean building the new content twice.
+        holders = touched.select(PARTITION).distinct().select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in fresh.schema.fields if f.name not in (PARTITION, LIVE)],
             PARTITION,
             F.lit(False).alias(LIVE),
@@ -90,7 +89,7 @@ def merge_partitions(
         _clustered(staged_rows).write.mode("overwrite").partitionBy(PARTITION).parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     (
-        _clustered(staged)
+        staged  # its files are clustered already
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
@@ -127,7 +126,7 @@ def combine_versions(
 ) -> DataFrame:
     """Combines partial current-version tables: the winner by version order, counts added, and the range of
     value texts widened where the tables carry it."""
-    from stressline.operators.versions import version_order_key
+    from stressline.operators.versions import newest_version
 
     u = parts[0]
     for p in parts[1:]:
@@ -136,7 +135,7 @@ def combine_versions(
     ranges = {c: widen(c).alias(c) for c, widen in ranges.items() if c in u.columns}
     carried = [c for c in u.columns if c not in set(keys) | set(extra_sums) | set(ranges) | {PARTITION}]
     out = u.groupBy(*keys, PARTITION).agg(
-        F.min_by(F.struct(*[F.col(c) for c in carried]), version_order_key(published, "number", value, status)).alias("_w"),
+        newest_version({c: t for c, t in u.dtypes if c in carried}, published, value, status).alias("_w"),
         *[F.sum(c).alias(c) for c in extra_sums],
         *ranges.values(),
     )

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from stressline import jobs
 from stressline.functions import is_monthly_period, parse_day, parse_month, parse_number
 from stressline.operators.stats import lead_lag
+from stressline.operators.versions import current_versions, row_digest
 from stressline.plans import composite as C
+from stressline.plans import indicators
 from tests.conftest import data_dir
 
 
@@ -111,3 +113,31 @@ def test_missing_indicators_strict_mode_fails(spark):
     assert D.missing_indicators(geo, series).count() > 0
     with pytest.raises(D.MissingIndicatorError):
         D.missing_indicators(geo, series, strict=True)
+
+
+def test_identifying_digests_tell_missing_from_text_and_columns_apart(spark):
+    rows = [(None, "a"), ("a", None), ("null", "a"), ("", "a"), ("a", ""), ("a", "a"), ("a", "a")]
+    digests = [r[0] for r in spark.createDataFrame(rows, "x string, y string").select(row_digest(["x", "y"])).collect()]
+    assert len(set(digests)) == 6 and digests[-1] == digests[-2]
+
+
+def test_current_version_keeps_time_number_and_texts(spark):
+    rows = [
+        ("a", "1.5", None, "2020-01-01 00:00:00.000001"), ("a", " 2", "A", "2020-01-01 00:00:00.000001"), ("a", "9", "A", "2019-01-01 00:00:00"),
+        ("b", None, "B", "2020-01-01 00:00:00"), ("b", "x", "A", "2020-01-01 00:00:00"), ("b", "x", None, "2020-01-01 00:00:00"),
+        ("c", "0", None, "2020-01-01 00:00:00"), ("c", "..", None, "2020-01-01 00:00:00"),
+    ]
+    df = spark.createDataFrame(rows, "k string, value string, status string, t string").withColumn("released_at", F.to_timestamp("t"))
+    found = current_versions(df, ["k"], "released_at", "value", "status").orderBy("k").collect()
+    assert [(r["value"], r["status"], r["number"], r["t"]) for r in found] == [
+        (" 2", "A", 2.0, rows[1][3]), ("x", None, None, rows[5][3]), ("0", None, 0.0, rows[6][3]),
+    ]
+    assert found[0]["released_at"].microsecond == 1
+
+
+def test_price_changes_move_each_month_once(spark):
+    columns = "ref_date geo products_and_product_groups uom vector value status symbol released_at".split()
+    row = ("2020-01", "a", "All-items", "2002=100", "v1", "1.0", None, None, datetime(2020, 2, 1))
+    prices = spark.createDataFrame([row], ", ".join(f"{c} {'timestamp' if c == 'released_at' else 'string'}" for c in columns))
+    plan = indicators.price_yoy_all_series(prices)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2

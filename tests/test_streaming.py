@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -120,3 +121,14 @@ def test_a_table_file_that_has_grown_is_merged_anew(spark, tmp_path):
         (tmp_path / "landed" / "market_daily_obs.parquet").write_bytes(part.read_bytes())
         merged = S.stream_upsert(spark, str(tmp_path / "landed"), "market_daily_obs", str(tmp_path / "state"))
         assert merged.count() == len(days)
+
+
+def test_merged_batches_leave_no_placeholder_rows(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "market string, obs_date string, series_id string, value string, loaded_at timestamp"
+    for day, value in ((1, "1.0"), (2, "2.0")):
+        rows = [("a", "2020-01-01", "s", value, datetime(2020, 3, day)), ("a", f"2020-0{day}-05", "s", "5", datetime(2020, 3, day))]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/market_daily_obs.parquet")
+    current = S.stream_upsert(spark, folder, "market_daily_obs", os.path.join(folder, "state"), max_files_per_trigger=1)
+    found = sorted((r["obs_date"], r["value"], r["versions"], r["corrected"]) for r in current.collect())
+    assert found == [("2020-01-01", "2.0", 2, True), ("2020-01-05", "5", 1, False), ("2020-02-05", "5", 1, False)]
