@@ -17,13 +17,17 @@ from stressline.sources.tables import read_table
 # Whole texts go to Python in batches of so many documents; Spark's default of 10,000 holds tens of megabytes at
 # once in the executor and again in each of its Python workers.
 BATCH_DOCUMENTS = 1000
+# Batches also end at so many bytes: long texts and rows of the passage index take megabytes each, and tasks that read
+# large files would gather dozens of them.
+BATCH_BYTES = 4_000_000
 
 
 def with_small_batches(spark: SparkSession) -> None:
-    """Lowers the session's Arrow batches to ``BATCH_DOCUMENTS`` rows; a smaller setting stays."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(setting)) <= BATCH_DOCUMENTS:
-        spark.conf.set(setting, BATCH_DOCUMENTS)
+    """Lowers the session's Arrow batches to ``BATCH_DOCUMENTS`` rows and ``BATCH_BYTES``; smaller settings stay."""
+    for name, most in (("maxRecordsPerBatch", BATCH_DOCUMENTS), ("maxBytesPerBatch", BATCH_BYTES)):
+        setting = f"spark.sql.execution.arrow.{name}"
+        if not 0 < int(spark.conf.get(setting).removesuffix("b")) <= most:
+            spark.conf.set(setting, most)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

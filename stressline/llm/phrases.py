@@ -27,6 +27,10 @@ SLOP = 2
 PASS_BYTES = 16_000_000
 # Segments of the index in one file, which a task may hold in memory all at once.
 FILE_SEGMENTS = 8
+# Windows looked up at once in a segment, and the possible starts followed at once. Both bound a task's memory: a large
+# benchmark of common words has many possible starts for each of its windows.
+WINDOWS_AT_ONCE = 50_000
+STARTS_AT_ONCE = 500_000
 
 # Words are runs of 0-9, a-z and non-ASCII characters, after A-Z are lower-cased.
 WORD_BYTES = bytes(
@@ -80,22 +84,31 @@ class PositionIndex:
 
     def find(self, passages: Passages, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(window, start, exact) of every near match, exact ones included."""
-        real = passages.windows >= 0
-        counts = np.where(real, self.counts[passages.windows], np.iinfo(np.int64).max)
-        rows = np.flatnonzero(counts.min(axis=1) > 0)
-        rarity = np.zeros(counts.shape, np.int64)
-        rarity[rows] = np.argsort(counts[rows], axis=1, kind="stable")
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool))]
+        for first in range(0, len(passages.windows), WINDOWS_AT_ONCE):
+            windows = passages.windows[first : first + WINDOWS_AT_ONCE]
+            counts = np.where(windows >= 0, self.counts[windows], np.iinfo(np.int64).max)
+            rarest = counts.min(axis=1)
+            rows = np.flatnonzero(rarest)
+            runs = np.cumsum(rarest[rows]) // STARTS_AT_ONCE
+            for some in np.split(rows, np.flatnonzero(np.diff(runs)) + 1):
+                window, start, exact = self._find(windows[some], np.argsort(counts[some], axis=1, kind="stable"), slop)
+                found.append((first + some[window], start, exact))
+        return tuple(np.concatenate(column) for column in zip(*found))
+
+    def _find(self, windows: np.ndarray, rarity: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The near matches of some windows, of which ``rarity`` gives the places of the words from the rarest on."""
         rarest = rarity[:, 0]
-        terms = passages.windows[rows, rarest[rows]]
+        terms = windows[np.arange(len(windows)), rarest]
         n = self.counts[terms]
-        window = np.repeat(rows, n)
+        window = np.repeat(np.arange(len(windows)), n)
         place = np.repeat(self.firsts[terms] - np.cumsum(n) + n, n) + np.arange(n.sum())
         start = self.positions[place] - rarest[window]
         exact = np.ones(len(start), bool)
         window, start, exact = window[start >= 0], start[start >= 0], exact[start >= 0]
-        for k in range(1, passages.windows.shape[1]):
+        for k in range(1, windows.shape[1]):
             offset = rarity[window, k]
-            term = passages.windows[window, offset]
+            term = windows[window, offset]
             near, there = self.nearest(term, start + offset, slop)
             past = term < 0  # the window is shorter
             keep = near | past

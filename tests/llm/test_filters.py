@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stressline.llm import phrases, secrets, urls
 from stressline.llm.storage import stored
 
@@ -121,3 +124,35 @@ def test_index_of_long_texts_is_read_in_small_files(spark):
     index = stored(phrases.index_words(docs), phrases.FILE_SEGMENTS)
     files = index.groupBy(F.input_file_name()).count().collect()
     assert sorted(r["count"] for r in files) == [2, 8]
+
+
+def test_common_words_are_looked_up_in_bounded_memory():
+    random = np.random.default_rng(5)
+    text = " ".join(random.choice(["a", "b", "c"], 30_000)).encode()
+    items = [(i, " ".join(random.choice(["a", "b", "c"], 13))) for i in range(400)]
+    items.append((400, " ".join(text.decode().split()[500:513])))
+    postings, passages = phrases._postings([text]), phrases.Passages(items)
+    tracemalloc.start()
+    found = phrases._search(*postings, passages, 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert 400 in found[0][2] and (500, 513) in [(max(a, 500), min(b, 513)) for a, b in found[0][1]]
+    assert peak < 100_000_000
+
+
+def test_stages_send_large_rows_in_small_batches(spark):
+    settings = [f"spark.sql.execution.arrow.{name}" for name in ("maxRecordsPerBatch", "maxBytesPerBatch")]
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        corpus_pipeline.with_small_batches(spark)
+        rows = spark.range(0, 24, 1, 1).select(F.expr("repeat(cast(id % 10 as string), 1000000)").alias("text"))
+
+        def sizes(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+        found = [r["size"] for r in rows.mapInArrow(sizes, "size bigint").collect()]
+        assert sum(found) >= 24_000_000 and max(found) < corpus_pipeline.BATCH_BYTES + 2_000_000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
