@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stressline.operators.vintages import Vintages
 from stressline.plans import composite as C
-from stressline.plans import indicators as I
+from stressline.plans.histories import panel_histories
 from stressline.sources.tables import OBSERVATION_TABLES
 
 # Months that a geography's panel needs before its index counts.
@@ -27,13 +27,17 @@ def monthly_vintages(tables) -> Vintages:
     return Vintages.monthly(getattr(tables, name).select(time) for name, time in times.items())
 
 
+def vintage_panels(tables, vintages: Vintages) -> DataFrame:
+    return C.vintage_panels(tables.geo_units, panel_histories(tables, vintages), vintages)
+
+
 def indicator_vintage_panel(tables) -> DataFrame:
     """The indicator panel as it stood at the end of each month in which rows landed: (vintage_month, geo_id, date, ...).
 
     Every vintage makes all choices of base, labels, tier and series from the rows known then, so later rows never
     change it, and the last vintage is the panel of today. The result has a whole history for each vintage.
     """
-    panels = C.vintage_panels(tables.geo_units, I.panel_series(tables, monthly_vintages(tables)))
+    panels = vintage_panels(tables, monthly_vintages(tables))
     return panels.withColumnRenamed("vintage", "vintage_month")
 
 
@@ -104,7 +108,7 @@ def stress_index_diff_report(tables, before: str, after: str) -> DataFrame:
     Both panels come from one plan over the rows published up to and including each timestamp. ``change`` is
     'added' or 'removed' for months that only one panel has, else 'changed'. Equal moments give no rows.
     """
-    panels = C.vintage_panels(tables.geo_units, I.panel_series(tables, Vintages.at([before, after])))
+    panels = vintage_panels(tables, Vintages.at([before, after]))
     of = lambda moment: panels["vintage"] == F.lit(moment).cast("timestamp")
     values = lambda moment: F.max(F.when(of(moment), F.struct(*C.PANEL_COLUMNS)))
     both = panels.groupBy("geo_id", "date").agg(values(before).alias("_b"), values(after).alias("_a"))
@@ -128,7 +132,7 @@ def stress_change_attribution(tables, before: str, after: str) -> DataFrame:
     the new mean and deviation of the history did to the new value. Over the seven indicators both add up to
     ``index_change``. Only months with an overall index at both moments count; equal moments give zeros.
     """
-    panels = C.vintage_panels(tables.geo_units, I.panel_series(tables, Vintages.at([before, after])))
+    panels = vintage_panels(tables, Vintages.at([before, after]))
     keys = ["vintage", "geo_id"]
     history = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     moments = {f"_mean_{s}": F.avg(s).over(history) for s in C.STRESS_COLUMNS} | {f"_sd_{s}": F.stddev_pop(s).over(history) for s in C.STRESS_COLUMNS}

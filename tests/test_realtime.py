@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stressline import jobs
+from stressline.operators.vintages import change_by_rows
 from stressline.plans import composite as C
 from stressline.plans import indicators as I
 from stressline.plans import realtime as R
+from stressline.plans.histories import panel_histories
 from stressline.sources.tables import OBSERVATION_TABLES, LandedTables
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
@@ -92,3 +94,20 @@ def test_skill_equals_a_count_of_pairs(spark):
         for k, auc in ((1, r.realtime_auc), (2, r.final_auc)):
             pairs = [(p[k] > n[k]) + 0.5 * (p[k] == n[k]) for p in yes for n in no]
             assert auc == pytest.approx(sum(pairs) / len(pairs)) if pairs else auc is None
+
+
+def test_values_are_kept_by_spans_of_moments(spark):
+    """A value that holds for many moments is one row until the panel is returned."""
+    tables = LandedTables(spark, data_dir("sf0.001"))
+    for series in panel_histories(tables, R.monthly_vintages(tables)):
+        entity, *_ = series.columns
+        rows, moments, keys = series.agg(F.count("*"), F.sum(F.col("until") - F.col("since")), F.count_distinct(entity, "date")).first()
+        assert 0 < keys <= rows < moments / 5
+
+
+def test_changes_skip_months_without_a_value():
+    nan = float("nan")
+    table = np.array([[1.0, nan, 0.0], [nan, 2.0, 1.0], [2.0, 3.0, nan], [4.0, nan, 2.0]])
+    expected = np.array([[nan, nan, nan], [nan, nan, nan], [100.0, 50.0, nan], [100.0, nan, 100.0]])
+    assert np.array_equal(change_by_rows(table, 1), expected, equal_nan=True)
+    assert np.isnan(change_by_rows(table, 12)).all()
