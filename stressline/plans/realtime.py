@@ -49,13 +49,19 @@ def realtime_stress_index(vintage_panel: DataFrame, final: DataFrame, min_months
     month is ``final_index``, or NULL.
     """
     keys = ["vintage_month", "geo_id"]
-    newest = C.stress_frame(vintage_panel, keys).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_months"),
-        F.max_by(F.struct("date", "overall_stress_index"), F.when(F.col("overall_stress_index").isNotNull(), F.col("date"))).alias("_newest"),
-    )
-    known = newest.where((F.col("_months") >= min_months) & F.col("_newest").isNotNull()).select(
-        *keys, F.col("_newest.date").alias("date"), F.col("_newest.overall_stress_index").alias("realtime_index")
+    # Only the newest month's scores are needed, so one aggregation gives its values and the moments of the history.
+    complete = F.lit(True)
+    for c in C.STRESS_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    complete = F.when(complete, F.col("date"))
+    newest = C.oriented(vintage_panel).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_months"), F.max(complete).alias("date"),
+        *[f(c).alias(f"_{name}_{c}") for c in C.STRESS_COLUMNS for name, f in (("mean", F.avg), ("sd", F.stddev_pop))],
+        *[F.max_by(c, complete).alias(c) for c in C.STRESS_COLUMNS],
     )
+    scores = {f"z_{c}": F.when(F.col(f"_sd_{c}") != 0, F.try_divide(F.col(c) - F.col(f"_mean_{c}"), F.col(f"_sd_{c}"))) for c in C.STRESS_COLUMNS}
+    known = C.with_indices(newest.where(F.col("_months") >= min_months).withColumns(scores)).where("overall_stress_index is not null")
+    known = known.select(*keys, "date", F.col("overall_stress_index").alias("realtime_index"))
     today = final.select("geo_id", "date", F.col("overall_stress_index").alias("final_index"))
     return known.join(today, ["geo_id", "date"], "left").select(*keys, "date", "realtime_index", "final_index")
 

@@ -105,6 +105,12 @@ def test_values_are_kept_by_spans_of_moments(spark):
         assert 0 < keys <= rows < moments / 5
 
 
+def test_newest_index_is_found_without_sorting_histories(spark, vintages, capsys):
+    R.realtime_stress_index(vintages, jobs.overall_stress_index(spark, data_dir("sf0.001")).localCheckpoint()).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Window" not in plan and "SortAggregate" not in plan
+
+
 def test_changes_skip_months_without_a_value():
     nan = float("nan")
     table = np.array([[1.0, nan, 0.0], [nan, 2.0, 1.0], [2.0, 3.0, nan], [4.0, nan, 2.0]])
