@@ -68,7 +68,6 @@ def _seasonal_columns(labour_obs: DataFrame, vintages: Vintages) -> tuple[list[s
 def unemployment(labour_obs: DataFrame, vintages: Vintages) -> DataFrame:
     size = len(vintages.moments)
     seasonal, used = _seasonal_columns(labour_obs, vintages)
-    labels = [c for c, _, _ in I.UNEMPLOYMENT_LABEL_RULES]
     moments = np.arange(size)
 
     def label(values: list[str], code: np.ndarray, fits: np.ndarray, preferred: tuple[str, ...], held: np.ndarray) -> np.ndarray:
@@ -100,7 +99,7 @@ def unemployment(labour_obs: DataFrame, vintages: Vintages) -> DataFrame:
         ]
         return _one_value(months, np.where((~np.isnan(tiers[0])).any(axis=0), *tiers))
 
-    current = I.unemployment_current(labour_obs, vintages.versions("geo", *dict.fromkeys(["ref_date", *labels, *seasonal])))
+    current = I.unemployment_current(labour_obs, vintages.versions("geo", *I.unemployment_columns(labour_obs)))
     flags = {f"_fits_{c}": contains_ci(c, pattern) for c, _, pattern in I.UNEMPLOYMENT_LABEL_RULES}
     flags |= {f"_adjusted_{c}": contains_ci(c, "Seasonally adjusted") for c in seasonal} | {"_adult": contains_ci("age_group", "15 years")}
     return each_history(current.withColumns(flags).drop("ref_date"), "geo", ["unemployment_rate_sa_pct"], compute)

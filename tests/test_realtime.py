@@ -117,3 +117,10 @@ def test_changes_skip_months_without_a_value():
     expected = np.array([[nan, nan, nan], [nan, nan, nan], [100.0, 50.0, nan], [100.0, nan, 100.0]])
     assert np.array_equal(change_by_rows(table, 1), expected, equal_nan=True)
     assert np.isnan(change_by_rows(table, 12)).all()
+
+
+def test_rows_are_moved_once_for_a_series(spark, capsys):
+    tables = LandedTables(spark, data_dir("sf0.001"))
+    for series in (I.gdp_growth_mom(tables.gdp_industry_obs), I.policy_rate_monthly(tables.market_daily_obs)):
+        series.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
