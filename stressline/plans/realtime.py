@@ -28,7 +28,7 @@ def monthly_vintages(tables) -> Vintages:
 
 
 def vintage_panels(tables, vintages: Vintages) -> DataFrame:
-    return C.vintage_panels(tables.geo_units, panel_histories(tables, vintages), vintages)
+    return C.vintage_panels(C.panel_spans(tables.geo_units, panel_histories(tables, vintages)), vintages)
 
 
 def indicator_vintage_panel(tables) -> DataFrame:
@@ -66,6 +66,21 @@ def realtime_stress_index(vintage_panel: DataFrame, final: DataFrame, min_months
     return known.join(today, ["geo_id", "date"], "left").select(*keys, "date", "realtime_index", "final_index")
 
 
+def landed_realtime_index(tables) -> DataFrame:
+    """``realtime_stress_index`` of the landed tables.
+
+    Today's index comes from the rows that hold at the last moment, so the tables are read once for past and present.
+    """
+    vintages = monthly_vintages(tables)
+    spans = C.panel_spans(tables.geo_units, panel_histories(tables, vintages))
+    # Other rows get no values instead of being filtered out, so that both uses share the aligned panel.
+    last = len(vintages.moments) - 1
+    holds = (F.col("since") <= last) & (F.col("until") > last)
+    today = spans.select("geo_id", "date", *[F.when(holds, F.col(c)).alias(c) for c in C.PANEL_COLUMNS])
+    panels = C.vintage_panels(spans, vintages).withColumnRenamed("vintage", "vintage_month")
+    return realtime_stress_index(panels, C.overall_stress_index(C.stress_frame(today)))
+
+
 def _auc(index: str) -> Column:
     """The share of (positive, negative) pairs in which the positive has the larger value, ties counting half.
 

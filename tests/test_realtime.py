@@ -55,6 +55,16 @@ def test_realtime_index_ends_at_the_final_one(spark, vintages):
     assert len(index) <= months
 
 
+def test_past_and_present_index_read_the_tables_once(spark, vintages, capsys):
+    index = jobs.realtime_stress_index(spark, data_dir("sf0.001"))
+    expected = R.realtime_stress_index(vintages, jobs.overall_stress_index(spark, data_dir("sf0.001")))
+    assert_same_rows(rows_of(index.collect()), rows_of(expected.collect()))
+    index.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert plan.count("FlatMapGroupsInArrow") == len(OBSERVATION_TABLES)
+    assert plan.count("FileScan") == len(OBSERVATION_TABLES) + 2  # geographies by name and by code
+
+
 def test_report_of_two_moments(spark):
     tables = LandedTables(spark, data_dir("sf0.001"))
     before, after = "2025-09-10 12:00:00", "2026-07-01 00:00:00"
