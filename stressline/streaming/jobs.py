@@ -108,8 +108,7 @@ def merge_current_versions(batch: DataFrame, table: str, table_path: str, stagin
     cur = cur.withColumn(PARTITION, partition)
 
     def rebuild(stored):
-        parts = [cur] if stored is None else [cur, stored]
-        return combine_versions(parts, keys, published, value, status)
+        return cur if stored is None else combine_versions([cur, stored], keys, published, value, status)
 
     merge_partitions(spark, table_path, staging_path, batch.select(partition), rebuild)
 

@@ -80,7 +80,7 @@ def merge_partitions(
         fresh = rebuild(stored).withColumn(LIVE, F.lit(True))
         # Every touched partition gets one placeholder row, so that the overwrite below replaces (and so
         # empties) it even if no row is left. Telling which need one would mean building the new content twice.
-        holders = touched.select(PARTITION).distinct().select(
+        holders = spark.createDataFrame([(k,) for k in keys], f"{PARTITION} string").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in fresh.schema.fields if f.name not in (PARTITION, LIVE)],
             PARTITION,
             F.lit(False).alias(LIVE),

@@ -43,6 +43,16 @@ def test_price_upsert_stream_equals_batch_for_shuffled_batches(spark):
     _same(streamed, jobs.price_index_upsert(spark, landed))
 
 
+def test_a_first_batch_is_stored_without_combining_it_again(spark, monkeypatch):
+    def unexpected(*args):
+        raise AssertionError("nothing is stored yet that the batch could be combined with")
+
+    monkeypatch.setattr(S, "combine_versions", unexpected)
+    for table in ("labour_force_obs", "market_daily_obs"):
+        streamed = S.stream_upsert(spark, data_dir("sf0.001"), table, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        _same(streamed, C.current_table(table, spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{table}.parquet"))))
+
+
 def test_price_upsert_stream_resumes_after_a_failed_batch(spark):
     landed = _split_copy("price_index_obs", 3, seed=11)
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
