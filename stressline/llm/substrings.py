@@ -59,6 +59,15 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return text[first], (least[first] & ~np.uint64(63)).view(np.int64), start[first] - begins, strings + LENGTH - 1
 
 
+def short_keys(keys: np.ndarray) -> np.ndarray:
+    """40 bits of each anchor's key, which are enough to tell whether other documents have it.
+
+    Keys are the smallest of many, so their first bits tell least and are left out. The other bits are zeros, which cost
+    next to nothing in a compressed exchange. Anchors that agree by chance are told apart by their passages.
+    """
+    return keys << 5 & -(1 << 24)
+
+
 def quicksort_groups(words: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows in the order of their first ``SHALLOW`` words, and whether each begins a group that differs from
     the one before: three-way partitioning around a pivot, going on to the next word only among equals."""
@@ -224,6 +233,7 @@ def remove_repeats(docs: DataFrame, sort_bytes: int = SORT_BYTES) -> DataFrame:
             for first, texts in text_groups(batch.column(1)):
                 if any(len(t) >= LENGTH for t in texts):
                     text, key, _, _ = anchors(texts)
+                    key = short_keys(key)
                     by = np.lexsort((key, text))
                     text, key = text[by], key[by]
                     new = (np.diff(text, prepend=-1) != 0) | (key != np.roll(key, 1))
@@ -239,7 +249,7 @@ def remove_repeats(docs: DataFrame, sort_bytes: int = SORT_BYTES) -> DataFrame:
                 texts = [t if k else b"" for t, k in zip(texts, keys.is_valid().to_pylist())]
                 doc, key, start, length = anchors(texts)
                 ends = np.searchsorted(doc, np.arange(len(texts) + 1))
-                shared, high = np.zeros(len(doc), bool), (key >> 32).astype(np.int32)
+                shared, high = np.zeros(len(doc), bool), (short_keys(key) >> 32).astype(np.int32)
                 for i in np.flatnonzero(np.diff(ends)):
                     shared[ends[i] : ends[i + 1]] = np.isin(high[ends[i] : ends[i + 1]], keys[i].values.to_numpy())
                 # By anchor, equal passages lie side by side and shrink when the exchange compresses them.

@@ -138,6 +138,14 @@ def test_repeated_passages_equal_brute_force(spark):
     assert substrings.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_documents_are_compared_by_short_keys():
+    random = np.random.default_rng(8)
+    _, keys, _, _ = substrings.anchors([random.bytes(200_000)])
+    short = substrings.short_keys(keys)
+    assert not (short & 0xFFFFFF).any()
+    assert len(np.unique(short)) == len(np.unique(keys)) > 5000
+
+
 def test_deep_shallow_sort_groups_equal_strings():
     random = np.random.default_rng(8)
     words = random.integers(0, 2, (20_000, substrings.DEEP)).astype(np.uint64)
