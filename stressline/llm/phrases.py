@@ -9,10 +9,10 @@ same table, without reading the texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,14 +46,15 @@ class Passages:
     """Distinct windows of benchmark items as rows of term numbers, and the items that hold each."""
 
     def __init__(self, items: list[tuple[object, str | None]], width: int = WINDOW):
-        self.terms: dict[bytes, int] = {}
+        terms: dict[bytes, int] = {}
         self.ids = []
         windows: dict[tuple[int, ...], set[int]] = {}
         for item_id, text in items:
-            found = [self.terms.setdefault(w, len(self.terms)) for w in words((text or "").encode())]
+            found = [terms.setdefault(w, len(terms)) for w in words((text or "").encode())]
             for i in range(max(1, len(found) - width + 1) if found else 0):
                 windows.setdefault(tuple(found[i : i + width]), set()).add(len(self.ids))
             self.ids.append(item_id)
+        self.words = pa.array(terms, pa.binary())  # a term's number is its place
         self.lengths = np.array([len(w) for w in windows], np.int64)
         self.windows = np.array([w + (-1,) * (width - len(w)) for w in windows], np.int64).reshape(-1, width)
         holders = list(windows.values())
@@ -116,18 +117,27 @@ class PositionIndex:
         return window, start, exact
 
 
-def _postings(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+def _postings(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words of some texts, how often each occurs, where, and the texts' lengths in words.
 
     Positions count through all texts, word by word and ascending; each is given as its distance from the one before.
+    Words stay in one buffer, cut at its offsets, so none becomes a Python object.
     """
-    found = [words(t) for t in texts]
-    terms = sorted(set().union(*found))
-    number = dict(zip(terms, range(len(terms))))
-    lengths = np.array([len(f) for f in found], np.int64)
-    numbers = np.fromiter(map(number.__getitem__, chain.from_iterable(found)), np.int64, lengths.sum())
-    steps = np.diff(np.argsort(numbers, kind="stable"), prepend=0)
-    return terms, np.bincount(numbers, minlength=len(terms)), steps, lengths
+    data = np.frombuffer(b" ".join([b"", *texts, b""]).translate(WORD_BYTES), np.uint8)
+    letters = data != 32
+    edges = np.flatnonzero(letters[1:] != letters[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[letters])]
+    found = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    numbers = found.indices.to_numpy()
+    # Stable sorts of 16-bit numbers take time in proportion to their length.
+    order = np.argsort(numbers.astype(np.uint16), kind="stable")
+    order = order[np.argsort((numbers >> 16).astype(np.uint16)[order], kind="stable")]
+    text_ends = np.cumsum([len(t) + 1 for t in texts])
+    lengths = np.diff(np.searchsorted(starts, text_ends), prepend=0)
+    terms = found.dictionary.cast(pa.binary())
+    return terms, np.bincount(numbers, minlength=len(terms)), np.diff(order, prepend=0), lengths
 
 
 def index_words(docs: DataFrame) -> DataFrame:
@@ -145,7 +155,7 @@ def index_words(docs: DataFrame) -> DataFrame:
                 terms, *numbers = _postings(texts)
                 ids = batch.column(0).slice(first, len(texts))
                 one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-                columns = [one(ids), one(pa.array(terms, pa.binary())), *[one(pa.array(n.astype(np.int32))) for n in numbers]]
+                columns = [one(ids), one(terms), *[one(pa.array(n.astype(np.int32))) for n in numbers]]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_ids", "terms", "counts", "steps", "lengths"])
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -154,11 +164,11 @@ def index_words(docs: DataFrame) -> DataFrame:
 
 
 def _search(
-    terms: list[bytes], counts: np.ndarray, steps: np.ndarray, lengths: np.ndarray, passages: Passages, slop: int
+    terms: pa.Array, counts: np.ndarray, steps: np.ndarray, lengths: np.ndarray, passages: Passages, slop: int
 ) -> list[tuple[int, list[tuple[int, int]], list[int], list[int]]]:
     """Per document of a segment: its word count, the covered runs of words, and the items matched exactly and nearly."""
     result = [(int(n), [], [], []) for n in lengths]
-    numbers = np.fromiter(map(passages.terms.get, terms, repeat(-1)), np.int64, len(terms))
+    numbers = pc.fill_null(pc.index_in(terms, passages.words), -1).to_numpy().astype(np.int64)
     if not (numbers >= 0).any():
         return result
     gap = passages.windows.shape[1] + slop  # keeps a match from crossing into the next document
@@ -168,7 +178,7 @@ def _search(
     positions = np.cumsum(steps, dtype=np.int64)[known >= 0]
     positions += gap * (np.searchsorted(ends, positions, "right") + 1)
     size = int(ends[-1]) + gap * (len(lengths) + 1) + 1
-    index = PositionIndex(known[known >= 0], positions, size, len(passages.terms))
+    index = PositionIndex(known[known >= 0], positions, size, len(passages.words))
     window, start, exact = index.find(passages, slop)
     doc = np.searchsorted(begins, np.maximum(start, begins[0]), "right") - 1
     cover = np.zeros(size, np.int64)
@@ -215,7 +225,7 @@ def search_index(index: DataFrame, items: DataFrame, width: int = WINDOW, slop:
             for batch in batches:
                 for segment in range(batch.num_rows):
                     doc_ids, terms, *numbers = [column[segment].values for column in batch.columns]
-                    found = _search(terms.to_pylist(), *[n.to_numpy() for n in numbers], passages, slop)
+                    found = _search(terms, *[n.to_numpy() for n in numbers], passages, slop)
                     ids = [[[passages.ids[i] for i in sorted(set(r[c]))] for r in found] for c in (2, 3)]
                     yield pa.RecordBatch.from_arrays(
                         [

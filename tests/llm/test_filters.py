@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 import tracemalloc
 
 import numpy as np
@@ -156,3 +157,26 @@ def test_stages_send_large_rows_in_small_batches(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_words_are_indexed_all_at_once():
+    """Where each word stands is found in less time than it takes to go through the words one by one to list them."""
+    random = np.random.default_rng(6)
+    texts = [" ".join(f"Word{n}," for n in random.integers(0, 100_000, 20_000)).encode() for _ in range(20)] + [b"", b" ! "]
+
+    def seconds(work) -> float:
+        times = []
+        for _ in range(5):
+            began = time.process_time()
+            work(texts)
+            times.append(time.process_time() - began)
+        return min(times)
+
+    assert seconds(phrases._postings) < seconds(lambda texts: sorted(set().union(*map(phrases.words, texts))))
+    terms, counts, steps, lengths = phrases._postings(texts)
+    places = np.split(np.cumsum(steps), np.cumsum(counts)[:-1])
+    expected: dict[bytes, list[int]] = {}
+    for i, word in enumerate(w for t in texts for w in phrases.words(t)):
+        expected.setdefault(word, []).append(i)
+    assert {word: found.tolist() for word, found in zip(terms.to_pylist(), places)} == expected
+    assert lengths.tolist() == [20_000] * 20 + [0, 0]
