@@ -6,6 +6,7 @@ remaining gap add up to least. That keeps the gaps varied, so later pieces find
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 from collections.abc import Iterator
@@ -104,6 +105,18 @@ def word_tokens(tokenizer_json: str) -> WordTokens:
     return WordTokens(tokenizer_json)
 
 
+def forget_words() -> None:
+    """Frees the Python worker's tokenizer and returns its memory to the system.
+
+    By itself, the C library keeps most of what many small objects took, for as long as the worker lives.
+    """
+    if word_tokens.cache_info().currsize:
+        word_tokens.cache_clear()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+
 def tokenize(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Documents as pieces of at most ``capacity`` tokens: (key, piece, start, length, token_ids).
 
@@ -177,7 +190,7 @@ def pack(pieces: DataFrame, key: str = "doc_id", capacity: int = SEQUENCE_TOKENS
     schema = f"`{key}` {pieces.schema[key].dataType.simpleString()}, {PIECE}, sequence_id bigint, offset bigint"
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_tokens.cache_clear()  # all texts are tokenised by now, and the worker lives on
+        forget_words()  # all texts are tokenised by now, and the worker lives on
         sequences = OpenSequences(capacity, TaskContext.get().partitionId() << 40)
         for batch in batches:
             places = [sequences.place(n) for n in batch.column("length").to_pylist()]

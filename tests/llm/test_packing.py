@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -54,3 +57,26 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert {r.doc_id for r in packed} == {i for i, *_ in clean} | {104}
     ids = Tokenizer.from_str(packing.read_tokenizer()).encode("<hex removed>", add_special_tokens=False).ids
     assert np.frombuffer(next(r.token_ids for r in packed if r.doc_id == 104), "<u4").tolist()[-len(ids) - 1 :] == [*ids, 0]
+
+
+MEMORY = """
+from stressline.llm import packing
+
+def resident():
+    with open("/proc/self/statm") as file:
+        return int(file.read().split()[1])
+
+before = resident()
+tokens = packing.word_tokens(packing.read_tokenizer())
+for first in range(0, 400_000, 20_000):
+    tokens.encode([" ".join(f"word{n:x}" for n in range(first, first + 20_000)).encode()])
+most = resident()
+del tokens
+packing.forget_words()
+print((most - resident()) / (most - before))
+"""
+
+
+def test_memory_of_the_words_is_returned():
+    """A Python worker lives on after packing; what the words took must not stay with it."""
+    assert float(subprocess.run([sys.executable, "-c", MEMORY], capture_output=True, text=True, check=True).stdout) > 0.4
